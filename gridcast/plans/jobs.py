@@ -167,3 +167,240 @@ def latest_issue_per_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return latest_issue_per_feed(solar(spark, data_dir), met(spark, data_dir),
                                  routes(spark, data_dir))
+
+
+# -- grid ----------------------------------------------------------------------
+
+class GridInputs:
+    """The shared stages of the grid jobs, built once per job as lazy plans.
+
+    The current solar forecast feeds several stages (knots, stations,
+    completeness, coverage); identical sub-plans share their shuffle output
+    (Spark reuses the exchange), so the archive is aggregated once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        from gridcast.plans import grid
+
+        self.spark = spark
+        self.route_points = routes(spark, data_dir)
+        self.requests = requests(spark, data_dir)
+        self.solar = solar(spark, data_dir)
+        self.current = cur.current_solar_forecast(self.solar, self.route_points)
+        self.resolved, self.quarantine = grid.resolve_grid_requests(
+            self.requests, grid.known_zones(spark))
+        self.coverage = grid.coverage_extent(self.current, self.route_points)
+        self.params = grid.spine_params(self.resolved, self.coverage)
+        self.sites = grid.sample_route_sites(self.route_points, self.requests)
+        self.scaffold = grid.grid_scaffold(self.sites, self.params)
+
+
+def resolve_grid_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    resolved, _ = grid.resolve_grid_requests(requests(spark, data_dir), grid.known_zones(spark))
+    return resolved.drop("start_local")
+
+
+def grid_request_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    _, quarantine = grid.resolve_grid_requests(requests(spark, data_dir), grid.known_zones(spark))
+    return quarantine
+
+
+def sample_route_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    return grid.sample_route_sites(routes(spark, data_dir), requests(spark, data_dir))
+
+
+def coverage_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    return grid.coverage_extent(cur.current_solar_forecast(solar(spark, data_dir), r), r)
+
+
+def grid_time_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    return grid.grid_time_spine(GridInputs(spark, data_dir).params)
+
+
+def grid_scaffold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return GridInputs(spark, data_dir).scaffold
+
+
+def complete_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    return grid.complete_slices(cur.current_solar_forecast(solar(spark, data_dir), r))
+
+
+def regrid_direct_irradiance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    out = grid.regrid(g.current, g.scaffold, g.params, measures={"dni": ("dni", F.col("dni"))})
+    return out.select(*grid.GRID_KEY, "dni")
+
+
+def regrid_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    measures = {k: v for k, v in grid._grid_measure_exprs().items() if k in grid.SCALAR_MEASURES}
+    out = grid.regrid(g.current, g.scaffold, g.params, measures=measures)
+    return out.select(*grid.GRID_KEY, *grid.SCALAR_MEASURES)
+
+
+def regrid_wind_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    measures = {k: v for k, v in grid._grid_measure_exprs().items() if k in ("wind_x", "wind_y")}
+    out = grid.with_wind_direction(grid.regrid(g.current, g.scaffold, g.params, measures=measures))
+    return out.select(*grid.GRID_KEY, "wind_dir_deg")
+
+
+def sun_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    return grid.sun_position(GridInputs(spark, data_dir).scaffold)
+
+
+def weather_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    return grid.weather_grid(g.current, g.scaffold, g.params, g.route_points)
+
+
+def grid_manifest_job(spark: SparkSession, data_dir: str, generated_at=None) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    generated_at = generated_at or newest_issue(spark, data_dir, feeds=("solar", "met"))
+    issues = latest_issue_per_feed(g.solar, met(spark, data_dir), g.route_points)
+    return grid.grid_manifest(g.scaffold, g.resolved, issues, generated_at)
+
+
+AUDIT_COLUMNS = ["dni", "dhi", "air_temp_c", "pressure_pa", "wind_ms", "wind_dir_deg",
+                 "dni10", "dni90", "dhi10", "dhi90"]
+
+
+def missing_value_audit(grid_rows: DataFrame, checked: list[str] = AUDIT_COLUMNS) -> DataFrame:
+    """Grid rows with at least one empty checked cell: how many and which."""
+    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in checked]))
+    return grid_rows.select(
+        "route_id", "distance_km", "valid_time", names.alias("missing_columns")
+    ).where(F.size("missing_columns") > 0).select(
+        "route_id", "distance_km", "valid_time",
+        F.size("missing_columns").cast("int").alias("n_missing"), "missing_columns",
+    )
+
+
+def log_missing_totals(audit: DataFrame) -> None:
+    """Warn with the missing-cell total of each route (one row per route)."""
+    import logging
+
+    log = logging.getLogger("gridcast.audit")
+    for row in audit.groupBy("route_id").agg(F.sum("n_missing").alias("cells")).collect():
+        log.warning("route %s: %d missing values in the weather grid", row.route_id, row.cells)
+
+
+def missing_value_audit_job(spark: SparkSession, data_dir: str, log: bool = True) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    g = GridInputs(spark, data_dir)
+    rows = grid.with_wind_direction(grid.regrid(g.current, g.scaffold, g.params))
+    audit = missing_value_audit(rows)
+    if log:
+        log_missing_totals(audit)
+    return audit
+
+
+def pad_station_ends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    current = cur.current_solar_forecast(solar(spark, data_dir), r).select(
+        "route_id", "distance_km", "period_end", "dni", "dhi", "air_temp_c",
+        "pressure_hpa", "wind_10m_ms", "wind_dir_deg",
+    )
+    padded = grid.pad_route_ends(current, r, track_source=True)
+    return padded.select(
+        "route_id", "distance_km", "period_end", "source_km", "padded", "dni", "dhi",
+        "air_temp_c", "pressure_hpa", "wind_10m_ms", "wind_dir_deg",
+    )
+
+
+def forecast_grid_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    current = cur.current_solar_forecast(solar(spark, data_dir), r)
+    pairs = current.groupBy("route_id", "distance_km", "period_end").agg(
+        F.count(F.lit(1)).alias("_c"))
+    shape = pairs.groupBy("route_id").agg(
+        F.count_distinct("distance_km").alias("nj"),
+        F.count_distinct("period_end").alias("n_times"),
+        F.sum("_c").alias("n_rows"),
+        F.max("_c").alias("_max_c"),
+    )
+    return shape.select(
+        "route_id", "nj", "n_times", F.col("n_rows").cast("long").alias("n_rows"),
+        (F.col("n_rows") / F.col("nj")).alias("ni"),
+        ((F.col("_max_c") == 1) & (F.col("n_rows") == F.col("nj") * F.col("n_times")))
+        .alias("rectangular"),
+    )
+
+
+def dense_station_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-by-time table of dni with explicit empty cells.
+
+    Per route, every station is paired with every time of the route: the
+    times are exploded per station row from the route's sorted time list, so
+    the pairing is spread over stations instead of joined on the route key.
+    """
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    current = cur.current_solar_forecast(solar(spark, data_dir), r)
+    times = current.select("route_id", "period_end").distinct()
+    stations = current.select("route_id", "distance_km").distinct()
+    cells = stations.join(times, "route_id")
+    values = current.select("route_id", "distance_km", "period_end", "dni",
+                            F.lit(True).alias("present"))
+    return cells.join(values, ["route_id", "distance_km", "period_end"], "left").select(
+        "route_id", "period_end", "distance_km", "dni",
+        F.coalesce("present", F.lit(False)).alias("present"),
+    )
+
+
+def plan_fetch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import grid
+
+    session.prepare(spark)
+    sites = grid.sample_route_sites(routes(spark, data_dir), requests(spark, data_dir))
+    # The endpoint list is a fixed, tiny dimension: broadcasting it is bounded.
+    eps = F.broadcast(endpoints(spark, data_dir))
+    return sites.crossJoin(eps).select(
+        "route_id", "target_index", "site_name", "latitude", "longitude",
+        "endpoint", "hours", "period", "max_attempts",
+    )

@@ -161,3 +161,215 @@ def _latest_issue(feed: str, table: str) -> str:
 
 LATEST_ISSUE_PER_FEED = f"{_latest_issue('solar', 'solar_feed')} UNION ALL {_latest_issue('met', 'met_feed')}"
 LATEST_ISSUE_PER_FEED_SQL = LATEST_ISSUE_PER_FEED
+
+
+# -- grid ----------------------------------------------------------------------
+
+def _minutes(period: str) -> str:
+    """Minutes of a PT{n}M / PT{n}H period, NULL otherwise."""
+    return (
+        f"(CASE WHEN regexp_full_match({period}, 'PT[0-9]+[MH]') "
+        f"AND CAST(regexp_extract({period}, '[0-9]+') AS BIGINT) > 0 THEN "
+        f"CAST(regexp_extract({period}, '[0-9]+') AS BIGINT) * "
+        f"(CASE WHEN right({period}, 1) = 'H' THEN 60 ELSE 1 END) END)"
+    )
+
+
+def _centre(period_end: str, period: str) -> str:
+    return f"make_timestamptz(epoch_us({period_end}) - {_minutes(period)} * 30000000)"
+
+
+NEWEST_REQUEST = """
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY route_id
+                                   ORDER BY requested_at DESC, request_id DESC) AS rn
+      FROM grid_requests) WHERE rn = 1"""
+
+RESOLVED_REQUESTS = f"""
+    SELECT route_id, request_id, zone_id,
+           timezone(zone_id, start_local) AS start_utc,
+           timezone(zone_id, end_local) AS end_utc,
+           CAST(coalesce(step_minutes, 15) AS INTEGER) AS step_minutes,
+           CAST(coalesce(n_sites, 300) AS INTEGER) AS n_sites,
+           start_local
+    FROM ({NEWEST_REQUEST}) q
+    WHERE zone_id IS NOT NULL
+      AND zone_id IN (SELECT name FROM pg_timezone_names())
+      AND end_local >= start_local"""
+
+SITES = f"""
+    SELECT route_id, target_index, target_km, distance_km, seq, latitude, longitude,
+           route_id || '_' || CAST(distance_km AS VARCHAR) || 'km' AS site_name
+    FROM (
+      SELECT t.route_id, t.target_index, t.target_km, v.distance_km, v.seq, v.latitude,
+             v.longitude,
+             row_number() OVER (PARTITION BY t.route_id, t.target_index
+                                ORDER BY abs(v.distance_km - t.target_km), v.seq) AS rn
+      FROM (
+        SELECT r.route_id, CAST(i AS INTEGER) AS target_index,
+               CASE WHEN r.n = 1 THEN 0.0 WHEN i = r.n - 1 THEN r.len
+                    ELSE r.len * i / (r.n - 1) END AS target_km
+        FROM (
+          SELECT p.route_id, max(p.distance_km) AS len,
+                 CAST(coalesce(any_value(q.n_sites), 300) AS BIGINT) AS n
+          FROM route_points p LEFT JOIN ({NEWEST_REQUEST}) q ON q.route_id = p.route_id
+          GROUP BY p.route_id) r,
+        generate_series(0, r.n - 1) g(i)
+        WHERE r.n > 0
+      ) t JOIN route_points v ON v.route_id = t.route_id
+    ) WHERE rn = 1"""
+
+CURRENT_CENTRED = f"""
+    SELECT *, {_centre('period_end', 'period')} AS valid_time FROM ({CURRENT_SOLAR})"""
+
+COVERAGE = f"""
+    SELECT c.route_id, min(c.valid_time) AS first_valid_time,
+           max(c.valid_time) AS last_valid_time,
+           count(DISTINCT c.distance_km) AS n_stations,
+           min(c.distance_km) AS min_station_km, max(c.distance_km) AS max_station_km,
+           any_value(e.route_end_km) AS route_end_km,
+           min(c.distance_km) = 0 AS has_start,
+           max(c.distance_km) = any_value(e.route_end_km) AS has_end
+    FROM ({CURRENT_CENTRED}) c
+    LEFT JOIN (SELECT route_id, max(distance_km) AS route_end_km FROM route_points GROUP BY 1) e
+      ON e.route_id = c.route_id
+    GROUP BY c.route_id"""
+
+SPINE_PARAMS = f"""
+    SELECT q.route_id, q.zone_id, q.start_local, q.start_utc, q.step_minutes,
+           CASE WHEN q.step_minutes > 0
+                 AND epoch_us(least(q.end_utc, c.last_valid_time)) >= epoch_us(q.start_utc)
+                THEN CAST(floor((epoch_us(least(q.end_utc, c.last_valid_time))
+                                 - epoch_us(q.start_utc)) / (q.step_minutes * 60000000.0)) AS BIGINT) + 1
+                ELSE 0 END AS n_ticks
+    FROM ({RESOLVED_REQUESTS}) q JOIN ({COVERAGE}) c ON c.route_id = q.route_id"""
+
+SPINE = f"""
+    SELECT route_id, tick_index, valid_time, local_time,
+           CAST(date_diff('day', CAST(start_local AS DATE), CAST(local_time AS DATE)) + 1 AS INTEGER) AS day,
+           CAST(hour(local_time) * 100 + minute(local_time) AS INTEGER) AS time_hhmm
+    FROM (
+      SELECT p.route_id, CAST(k AS INTEGER) AS tick_index, p.start_local,
+             make_timestamptz(epoch_us(p.start_utc) + k * p.step_minutes * 60000000) AS valid_time,
+             timezone(p.zone_id, make_timestamptz(epoch_us(p.start_utc) + k * p.step_minutes * 60000000)) AS local_time
+      FROM ({SPINE_PARAMS}) p, generate_series(0, p.n_ticks - 1) g(k)
+      WHERE p.n_ticks > 0)"""
+
+SCAFFOLD = f"""
+    SELECT s.route_id, s.distance_km, t.valid_time, s.latitude, s.longitude, t.day, t.time_hhmm
+    FROM (SELECT route_id, distance_km, any_value(latitude) AS latitude,
+                 any_value(longitude) AS longitude
+          FROM ({SITES}) GROUP BY route_id, distance_km) s
+    JOIN ({SPINE}) t ON t.route_id = s.route_id"""
+
+RESOLVE_GRID_REQUESTS_SQL = f"""
+SELECT route_id, request_id, zone_id, start_utc, end_utc, step_minutes, n_sites
+FROM ({RESOLVED_REQUESTS})"""
+SAMPLE_ROUTE_SITES_SQL = SITES
+COVERAGE_EXTENT_SQL = COVERAGE
+GRID_TIME_SPINE_SQL = SPINE
+GRID_SCAFFOLD_SQL = SCAFFOLD
+
+COMPLETE_MEASURES = ["dni", "dhi", "dni10", "dni90", "dhi10", "dhi90",
+                     "air_temp_c", "pressure_hpa", "wind_10m_ms", "wind_dir_deg"]
+
+COMPLETE_SLICES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT c.route_id, '{m}' AS measure, c.valid_time, any_value(n.n) AS n_stations
+    FROM ({CURRENT_CENTRED}) c
+    JOIN (SELECT route_id, count(DISTINCT distance_km) AS n FROM ({CURRENT_SOLAR}) GROUP BY 1) n
+      ON n.route_id = c.route_id
+    GROUP BY c.route_id, c.valid_time
+    HAVING count(c.{m}) = any_value(n.n)"""
+    for m in COMPLETE_MEASURES
+)
+
+WIND_FACTOR = "(ln(1 / 0.03) / ln(10 / 0.03))"
+# Grid measure -> (source column deciding complete times, value expression).
+GRID_MEASURES = {
+    "dni": ("dni", "dni"),
+    "dhi": ("dhi", "dhi"),
+    "air_temp_c": ("air_temp_c", "air_temp_c"),
+    "pressure_pa": ("pressure_hpa", "pressure_hpa * 100.0"),
+    "wind_ms": ("wind_10m_ms", f"wind_10m_ms * {WIND_FACTOR}"),
+    "dni10": ("dni10", "dni10"),
+    "dni90": ("dni90", "dni90"),
+    "dhi10": ("dhi10", "dhi10"),
+    "dhi90": ("dhi90", "dhi90"),
+    "wind_x": ("wind_dir_deg", "sin(radians(wind_dir_deg))"),
+    "wind_y": ("wind_dir_deg", "cos(radians(wind_dir_deg))"),
+}
+
+
+def _lerp(p0, v0, p1, v1, x) -> str:
+    return (f"(CASE WHEN {p0} IS NULL THEN {v1} WHEN {p1} IS NULL THEN {v0} "
+            f"WHEN {p0} = {p1} THEN {v0} "
+            f"ELSE {v0} + ({v1} - {v0}) * CAST({x} - {p0} AS DOUBLE) / CAST({p1} - {p0} AS DOUBLE) END)")
+
+
+def regrid_ctes(names: list[str]) -> str:
+    """CTEs computing each named grid measure on the scaffold (g_<name>)."""
+    parts = [
+        f"cur AS ({CURRENT_CENTRED})",
+        "nst AS (SELECT route_id, count(DISTINCT distance_km) AS n FROM cur GROUP BY 1)",
+        f"params AS ({SPINE_PARAMS})",
+        f"spine AS ({SPINE})",
+        f"scaffold AS ({SCAFFOLD})",
+        "stations AS (SELECT DISTINCT route_id, distance_km FROM cur)",
+        "st_ticks AS (SELECT s.route_id, s.distance_km, epoch_us(t.valid_time) AS t "
+        "FROM stations s JOIN spine t ON t.route_id = s.route_id)",
+    ]
+    for name in names:
+        src, expr = GRID_MEASURES[name]
+        parts.append(f"""k_{name} AS (
+          SELECT c.route_id, c.distance_km, epoch_us(c.valid_time) AS t, {expr} AS v
+          FROM cur c JOIN (
+            SELECT c2.route_id, c2.valid_time FROM cur c2 JOIN nst ON nst.route_id = c2.route_id
+            GROUP BY c2.route_id, c2.valid_time HAVING count(c2.{src}) = any_value(nst.n)
+          ) ok ON ok.route_id = c.route_id AND ok.valid_time = c.valid_time
+          WHERE {expr} IS NOT NULL)""")
+        parts.append(f"""t_{name} AS (
+          SELECT st.route_id, st.distance_km AS d, st.t,
+                 {_lerp('lo.t', 'lo.v', 'hi.t', 'hi.v', 'st.t')} AS v
+          FROM st_ticks st
+          ASOF LEFT JOIN k_{name} lo
+            ON lo.route_id = st.route_id AND lo.distance_km = st.distance_km AND lo.t <= st.t
+          ASOF LEFT JOIN k_{name} hi
+            ON hi.route_id = st.route_id AND hi.distance_km = st.distance_km AND hi.t >= st.t)""")
+        parts.append(f"""g_{name} AS (
+          SELECT sc.route_id, sc.distance_km, sc.valid_time,
+                 {_lerp('lo.d', 'lo.v', 'hi.d', 'hi.v', 'sc.distance_km')} AS v
+          FROM (SELECT *, epoch_us(valid_time) AS t FROM scaffold) sc
+          ASOF LEFT JOIN (SELECT * FROM t_{name} WHERE v IS NOT NULL) lo
+            ON lo.route_id = sc.route_id AND lo.t = sc.t AND lo.d <= sc.distance_km
+          ASOF LEFT JOIN (SELECT * FROM t_{name} WHERE v IS NOT NULL) hi
+            ON hi.route_id = sc.route_id AND hi.t = sc.t AND hi.d >= sc.distance_km)""")
+    return "WITH " + ",\n".join(parts)
+
+
+def _measures_select(names: list[str]) -> str:
+    cols = ", ".join(f"g_{n}.v AS {n}" for n in names)
+    joins = " ".join(
+        f"LEFT JOIN g_{n} ON g_{n}.route_id = sc.route_id AND g_{n}.distance_km = sc.distance_km "
+        f"AND g_{n}.valid_time = sc.valid_time" for n in names
+    )
+    return f"SELECT sc.*, {cols} FROM scaffold sc {joins}"
+
+
+SCALARS = ["dni", "dhi", "air_temp_c", "pressure_pa", "wind_ms", "dni10", "dni90", "dhi10", "dhi90"]
+
+REGRID_DIRECT_IRRADIANCE_SQL = f"""
+{regrid_ctes(['dni'])}
+SELECT route_id, distance_km, valid_time, dni FROM ({_measures_select(['dni'])})"""
+
+REGRID_MEASURES_SQL = f"""
+{regrid_ctes(SCALARS)}
+SELECT route_id, distance_km, valid_time, {', '.join(SCALARS)} FROM ({_measures_select(SCALARS)})"""
+
+_WIND_DIR = ("CASE WHEN wind_x IS NOT NULL AND wind_y IS NOT NULL THEN "
+             "((degrees(atan2(wind_x, wind_y)) % 360) + 360) % 360 END")
+
+REGRID_WIND_DIRECTION_SQL = f"""
+{regrid_ctes(['wind_x', 'wind_y'])}
+SELECT route_id, distance_km, valid_time, {_WIND_DIR} AS wind_dir_deg
+FROM ({_measures_select(['wind_x', 'wind_y'])})"""
