@@ -404,3 +404,195 @@ def plan_fetch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "route_id", "target_index", "site_name", "latitude", "longitude",
         "endpoint", "hours", "period", "max_attempts",
     )
+
+
+# -- reports ---------------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table exactly as stored (NaN kept)."""
+    return read_table(spark, data_dir, name)
+
+
+def sites_per_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.sites_per_run(solar(spark, data_dir))
+
+
+def run_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.run_completeness(solar(spark, data_dir))
+
+
+def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.late_arrivals(solar(spark, data_dir))
+
+
+def duplicate_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.duplicate_rows_report(_raw(spark, data_dir, "solar_feed"), "solar").unionByName(
+        reports.duplicate_rows_report(_raw(spark, data_dir, "met_feed"), "met"))
+
+
+def validate_archive_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    checked = reports.validate_archive_rows(_raw(spark, data_dir, "solar_feed"))
+    return checked.where(F.size("reasons") > 0).select(
+        "ingest_seq", "route_id", "prediction_date", "reasons")
+
+
+def stale_routes_job(spark: SparkSession, data_dir: str, now=None,
+                     lookback: str = "2 hours") -> DataFrame:
+    session.prepare(spark)
+    now = now or newest_issue(spark, data_dir, feeds=("solar", "met"))
+    issues = latest_issue_per_feed(solar(spark, data_dir), met(spark, data_dir),
+                                   routes(spark, data_dir))
+    per_route = issues.groupBy("route_id").agg(
+        F.max(F.when(F.col("feed") == "solar", F.col("latest_issue"))).alias("latest_solar_issue"),
+        F.max(F.when(F.col("feed") == "met", F.col("latest_issue"))).alias("latest_met_issue"),
+    )
+    requested = requests(spark, data_dir).select("route_id").distinct()
+    cutoff = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {lookback}")
+    joined = requested.join(per_route, "route_id", "left")
+    return joined.select(
+        "route_id", "latest_solar_issue", "latest_met_issue",
+        F.coalesce(~(F.col("latest_solar_issue") > cutoff), F.lit(True)).alias("solar_stale"),
+        F.coalesce(~(F.col("latest_met_issue") > cutoff), F.lit(True)).alias("met_stale"),
+    )
+
+
+def forecast_revision_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.forecast_revision_spread(solar(spark, data_dir), routes(spark, data_dir))
+
+
+def latest_two_issues_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.latest_two_issues_change(solar(spark, data_dir), routes(spark, data_dir))
+
+
+def lead_time_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.lead_time_error(reports.forecast_observation_pairs(solar(spark, data_dir)))
+
+
+def percentile_band_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.percentile_band_coverage(
+        reports.forecast_observation_pairs(solar(spark, data_dir)))
+
+
+def dni_bias_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.dni_bias_correction(reports.forecast_observation_pairs(solar(spark, data_dir)))
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cur.current_solar_forecast(solar(spark, data_dir), routes(spark, data_dir))
+
+
+def valid_time_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.valid_time_gaps(_current(spark, data_dir))
+
+
+def irradiance_daily_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.irradiance_daily_energy(_current(spark, data_dir))
+
+
+def route_daily_wind_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.route_daily_wind_summary(_current(spark, data_dir))
+
+
+def met_solar_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    return reports.met_solar_agreement(
+        cur.current_solar_forecast(solar(spark, data_dir), r),
+        cur.current_met_forecast(met(spark, data_dir), r))
+
+
+def blend_solar_met_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    r = routes(spark, data_dir)
+    return reports.blend_solar_met(
+        cur.current_solar_forecast(solar(spark, data_dir), r),
+        cur.current_met_forecast(met(spark, data_dir), r))
+
+
+def centred_solar_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.functions.columns import centre_time
+
+    session.prepare(spark)
+    return solar(spark, data_dir).select(
+        "ingest_seq", "route_id", "period_end", "period",
+        centre_time("period_end", "period").alias("valid_time"))
+
+
+def harmonise_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.harmonise_feeds(solar(spark, data_dir), met(spark, data_dir))
+
+
+def route_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.route_quality_report(routes(spark, data_dir))
+
+
+def archive_partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.archive_partition_stats(solar(spark, data_dir), "solar").unionByName(
+        reports.archive_partition_stats(met(spark, data_dir), "met"))
+
+
+def approx_distinct_spots_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.approx_distinct_spots_per_day(solar(spark, data_dir), "solar").unionByName(
+        reports.approx_distinct_spots_per_day(met(spark, data_dir), "met"))
+
+
+def approx_dni_quantiles_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans import reports
+
+    session.prepare(spark)
+    return reports.approx_dni_quantiles_by_hour(solar(spark, data_dir))

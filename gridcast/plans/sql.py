@@ -373,3 +373,272 @@ REGRID_WIND_DIRECTION_SQL = f"""
 {regrid_ctes(['wind_x', 'wind_y'])}
 SELECT route_id, distance_km, valid_time, {_WIND_DIR} AS wind_dir_deg
 FROM ({_measures_select(['wind_x', 'wind_y'])})"""
+
+
+# -- reports ---------------------------------------------------------------------
+
+SITES_PER_RUN_SQL = """
+SELECT route_id, prediction_date, count(DISTINCT (latitude, longitude)) AS n_spots,
+       count(*) AS n_rows, count(*) FILTER (WHERE is_live) AS n_live_rows,
+       min(period_end) AS first_period_end, max(period_end) AS last_period_end
+FROM solar_feed GROUP BY route_id, prediction_date"""
+
+RUN_COMPLETENESS_SQL = """
+WITH spots AS (SELECT DISTINCT route_id, latitude, longitude FROM solar_feed),
+runs AS (SELECT DISTINCT route_id, prediction_date FROM solar_feed),
+present AS (SELECT DISTINCT route_id, prediction_date, latitude, longitude FROM solar_feed),
+missing AS (
+  SELECT r.route_id, r.prediction_date, s.latitude, s.longitude
+  FROM runs r JOIN spots s ON s.route_id = r.route_id
+  ANTI JOIN present p ON p.route_id = r.route_id AND p.prediction_date = r.prediction_date
+   AND p.latitude = s.latitude AND p.longitude = s.longitude)
+SELECT r.route_id, r.prediction_date,
+       (SELECT count(*) FROM spots s WHERE s.route_id = r.route_id) AS expected_spots,
+       (SELECT count(*) FROM present p WHERE p.route_id = r.route_id
+          AND p.prediction_date = r.prediction_date) AS present_spots,
+       coalesce((SELECT list({'latitude': m.latitude, 'longitude': m.longitude}
+                             ORDER BY m.latitude, m.longitude)
+                 FROM missing m WHERE m.route_id = r.route_id
+                   AND m.prediction_date = r.prediction_date), []) AS missing_spots,
+       NOT EXISTS (SELECT 1 FROM missing m WHERE m.route_id = r.route_id
+                   AND m.prediction_date = r.prediction_date) AS complete
+FROM runs r"""
+
+LATE_ARRIVALS_SQL = """
+WITH runs AS (SELECT route_id, prediction_date, min(ingest_seq) AS first_seq
+              FROM solar_feed GROUP BY 1, 2)
+SELECT a.route_id, a.prediction_date, a.first_seq, count(*) AS newer_before
+FROM runs a JOIN runs b ON b.route_id = a.route_id
+ AND b.prediction_date > a.prediction_date AND b.first_seq < a.first_seq
+GROUP BY a.route_id, a.prediction_date, a.first_seq"""
+
+
+def _dup_report(feed: str, table: str, columns: list[str]) -> str:
+    content = ", ".join(c for c in columns if c != "ingest_seq")
+    return f"""
+    SELECT '{feed}' AS feed, n.route_id, n.prediction_date, n.n_rows,
+           n.n_rows - e.k AS exact_copies, n.n_rows - c.k AS content_copies
+    FROM (SELECT route_id, prediction_date, count(*) AS n_rows FROM {table} GROUP BY 1, 2) n
+    JOIN (SELECT route_id, prediction_date, count(*) AS k
+          FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1, 2) e
+      ON e.route_id = n.route_id AND e.prediction_date = n.prediction_date
+    JOIN (SELECT route_id, prediction_date, count(*) AS k
+          FROM (SELECT DISTINCT {content} FROM {table}) GROUP BY 1, 2) c
+      ON c.route_id = n.route_id AND c.prediction_date = n.prediction_date"""
+
+
+DUPLICATE_ROWS_REPORT_SQL = (
+    _dup_report("solar", "solar_feed", SOLAR_COLUMNS) + " UNION ALL "
+    + _dup_report("met", "met_feed", MET_COLUMNS)
+)
+
+
+def _nan(c: str) -> str:
+    return f"coalesce(isnan({c}), false)"
+
+
+def _neg(c: str) -> str:
+    return f"coalesce({c} < 0 AND NOT isnan({c}), false)"
+
+
+def _gt(a: str, b: str) -> str:
+    return f"coalesce({a} > {b} AND NOT isnan({a}) AND NOT isnan({b}), false)"
+
+
+VALIDATE_ARCHIVE_ROWS_SQL = f"""
+SELECT ingest_seq, route_id, prediction_date, reasons FROM (
+  SELECT ingest_seq, route_id, prediction_date, list_filter([
+    CASE WHEN {_minutes('period')} IS NULL THEN 'period' END,
+    CASE WHEN {' OR '.join(_nan(c) for c in SOLAR_DOUBLES)} THEN 'nan' END,
+    CASE WHEN {' OR '.join(_neg(c) for c in ['dni', 'dhi', 'dni10', 'dni90', 'dhi10', 'dhi90'])}
+         THEN 'negative_irradiance' END,
+    CASE WHEN {_gt('dni10', 'dni90')} OR {_gt('dhi10', 'dhi90')} THEN 'percentile_order' END,
+    CASE WHEN wind_dir_deg IS NOT NULL AND (isnan(wind_dir_deg) OR wind_dir_deg < 0
+              OR wind_dir_deg > 360) THEN 'direction' END,
+    CASE WHEN is_live AND (dni10 IS NOT NULL OR dni90 IS NOT NULL OR dhi10 IS NOT NULL
+              OR dhi90 IS NOT NULL) THEN 'live_percentile' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM solar_feed) WHERE len(reasons) > 0"""
+
+NEWEST_ISSUE_BOTH = (
+    "(SELECT max(p) FROM (SELECT max(prediction_date) AS p FROM solar_feed "
+    "UNION ALL SELECT max(prediction_date) FROM met_feed))"
+)
+
+STALE_ROUTES_SQL = f"""
+WITH li AS ({LATEST_ISSUE_PER_FEED}),
+per AS (SELECT route_id,
+               max(latest_issue) FILTER (WHERE feed = 'solar') AS latest_solar_issue,
+               max(latest_issue) FILTER (WHERE feed = 'met') AS latest_met_issue
+        FROM li GROUP BY 1)
+SELECT r.route_id, p.latest_solar_issue, p.latest_met_issue,
+       coalesce(NOT (p.latest_solar_issue > {NEWEST_ISSUE_BOTH} - INTERVAL 2 HOURS), true) AS solar_stale,
+       coalesce(NOT (p.latest_met_issue > {NEWEST_ISSUE_BOTH} - INTERVAL 2 HOURS), true) AS met_stale
+FROM (SELECT DISTINCT route_id FROM grid_requests) r LEFT JOIN per p ON p.route_id = r.route_id"""
+
+FORECAST_ROWS_ON_ROUTE = f"""
+    SELECT r.*, sn.distance_km FROM ({SOLAR_CLEAN}) r
+    JOIN ({_snapped('solar_feed')}) sn
+      ON sn.route_id = r.route_id AND sn.latitude = r.latitude
+     AND sn.longitude = r.longitude AND sn.on_route
+    WHERE NOT r.is_live"""
+
+FORECAST_REVISION_SPREAD_SQL = f"""
+SELECT route_id, distance_km, period_end, count(DISTINCT prediction_date) AS n_issues,
+       min(prediction_date) AS first_issue, max(prediction_date) AS last_issue,
+       min(dni) AS min_dni, max(dni) AS max_dni, max(dni) - min(dni) AS dni_range
+FROM ({FORECAST_ROWS_ON_ROUTE}) GROUP BY route_id, distance_km, period_end"""
+
+LATEST_TWO_ISSUES_CHANGE_SQL = f"""
+WITH per_issue AS (
+  SELECT * FROM (
+    SELECT route_id, distance_km, period_end, prediction_date, dni,
+           row_number() OVER (PARTITION BY route_id, distance_km, period_end, prediction_date
+                              ORDER BY ingest_seq DESC) AS rn
+    FROM ({FORECAST_ROWS_ON_ROUTE})) WHERE rn = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY route_id, distance_km, period_end
+                               ORDER BY prediction_date DESC) AS k,
+         count(*) OVER (PARTITION BY route_id, distance_km, period_end) AS n
+  FROM per_issue)
+SELECT route_id, distance_km, period_end, any_value(n) AS n_issues,
+       max(prediction_date) FILTER (WHERE k = 1) AS newest_issue,
+       max(prediction_date) FILTER (WHERE k = 2) AS second_issue,
+       max(dni) FILTER (WHERE k = 1) - max(dni) FILTER (WHERE k = 2) AS dni_change
+FROM ranked WHERE n >= 2 AND k <= 2 GROUP BY route_id, distance_km, period_end"""
+
+PAIRS = f"""
+    SELECT f.*, o.dni AS observed,
+           CAST(floor((epoch_us(f.period_end) - epoch_us(f.prediction_date)) / 3600000000.0) AS INTEGER) AS lead_hours
+    FROM (SELECT DISTINCT * FROM ({SOLAR_CLEAN}) WHERE NOT is_live AND dni IS NOT NULL) f
+    JOIN (
+      SELECT * FROM (
+        SELECT route_id, latitude, longitude, period_end, dni,
+               row_number() OVER (PARTITION BY route_id, latitude, longitude, period_end
+                                  ORDER BY prediction_date DESC, ingest_seq DESC) AS rn
+        FROM ({SOLAR_CLEAN}) WHERE is_live AND dni IS NOT NULL) WHERE rn = 1) o
+      ON o.route_id = f.route_id AND o.latitude = f.latitude AND o.longitude = f.longitude
+     AND o.period_end = f.period_end
+    WHERE epoch_us(f.period_end) >= epoch_us(f.prediction_date)"""
+
+LEAD_TIME_ERROR_SQL = f"""
+SELECT route_id, lead_hours, count(*) AS n_pairs, avg(abs(dni - observed)) AS mae,
+       avg(dni - observed) AS bias
+FROM ({PAIRS}) GROUP BY route_id, lead_hours"""
+
+PERCENTILE_BAND_COVERAGE_SQL = f"""
+SELECT route_id, lead_hours, count(*) AS n_pairs,
+       avg(CASE WHEN dni10 <= observed AND observed <= dni90 THEN 1.0 ELSE 0.0 END) AS coverage
+FROM ({PAIRS}) WHERE dni10 IS NOT NULL AND dni90 IS NOT NULL GROUP BY route_id, lead_hours"""
+
+DNI_BIAS_CORRECTION_SQL = f"""
+SELECT route_id, count(*) AS n_pairs,
+       CASE WHEN var_pop(dni) = 0 THEN avg(observed)
+            ELSE avg(observed) - regr_slope(observed, dni) * avg(dni) END AS intercept,
+       CASE WHEN var_pop(dni) = 0 THEN NULL ELSE regr_slope(observed, dni) END AS slope
+FROM ({PAIRS}) GROUP BY route_id"""
+
+VALID_TIME_GAPS_SQL = f"""
+SELECT route_id, distance_km, period_end AS gap_after, nxt AS gap_before,
+       CAST(floor((epoch_us(nxt) - epoch_us(period_end)) / (m * 60000000.0)) - 1 AS BIGINT) AS missing_periods
+FROM (SELECT route_id, distance_km, period_end, {_minutes('period')} AS m,
+             lead(period_end) OVER (PARTITION BY route_id, distance_km ORDER BY period_end) AS nxt
+      FROM ({CURRENT_SOLAR}))
+WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(period_end) > m * 60000000"""
+
+IRRADIANCE_DAILY_ENERGY_SQL = f"""
+SELECT route_id, distance_km, CAST({_centre('period_end', 'period')} AS DATE) AS day,
+       sum(dni * {_minutes('period')} / 60.0) AS energy_wh_m2, count(*) AS n_periods
+FROM ({CURRENT_SOLAR}) WHERE dni IS NOT NULL GROUP BY ALL"""
+
+ROUTE_DAILY_WIND_SUMMARY_SQL = f"""
+SELECT route_id, day, n_rows, mean_speed_ms,
+       CASE WHEN sqrt(x * x + y * y) >= 1e-9 THEN ((degrees(atan2(x, y)) % 360) + 360) % 360 END AS mean_dir_deg
+FROM (SELECT route_id, CAST(period_end AS DATE) AS day, count(*) AS n_rows,
+             avg(wind_10m_ms) AS mean_speed_ms, avg(sin(radians(wind_dir_deg))) AS x,
+             avg(cos(radians(wind_dir_deg))) AS y
+      FROM ({CURRENT_SOLAR}) GROUP BY ALL)"""
+
+
+def _angle(a: str, b: str) -> str:
+    d = f"(((({a}) - ({b})) % 360 + 360) % 360)"
+    return f"least({d}, 360 - {d})"
+
+
+MET_SOLAR_AGREEMENT_SQL = f"""
+SELECT s.route_id, count(*) AS n_pairs,
+       avg(abs(s.air_temp_c - m.air_temp_c)) AS mean_abs_temp_diff,
+       avg(abs(s.pressure_hpa - m.pressure_hpa)) AS mean_abs_pressure_diff,
+       avg(abs(s.wind_10m_ms - m.wind_10m_ms)) AS mean_abs_wind_diff,
+       avg({_angle('s.wind_dir_deg', 'm.wind_dir_deg')}) AS mean_abs_dir_diff
+FROM ({CURRENT_SOLAR}) s JOIN ({CURRENT_MET}) m
+  ON m.route_id = s.route_id AND m.distance_km = s.distance_km AND m.period_end = s.period_end
+GROUP BY s.route_id"""
+
+
+def _fill(m: str) -> str:
+    lo = f"(SELECT (epoch_us(b.valid_time), b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time <= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time DESC LIMIT 1)"
+    hi = f"(SELECT (epoch_us(b.valid_time), b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time >= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time ASC LIMIT 1)"
+    return f"coalesce(a.{m}, (SELECT {_lerp('l[1]', 'l[2]', 'h[1]', 'h[2]', 'epoch_us(a.valid_time)')} FROM (SELECT {lo} AS l, {hi} AS h)))"
+
+
+BLEND_SOLAR_MET_SQL = f"""
+WITH s AS (SELECT route_id, distance_km, {_centre('period_end', 'period')} AS valid_time, *
+           FROM ({CURRENT_SOLAR})),
+m AS ({CURRENT_MET}),
+merged AS (
+  SELECT coalesce(s.route_id, m.route_id) AS route_id,
+         coalesce(s.distance_km, m.distance_km) AS distance_km,
+         coalesce(s.valid_time, m.period_end) AS valid_time,
+         CASE WHEN s.route_id IS NOT NULL AND m.route_id IS NOT NULL THEN 'both'
+              WHEN s.route_id IS NOT NULL THEN 'solar' ELSE 'met' END AS source,
+         s.dni, s.dhi,
+         coalesce(s.air_temp_c, m.air_temp_c) AS air_temp_c,
+         coalesce(s.pressure_hpa, m.pressure_hpa) AS pressure_hpa,
+         coalesce(s.wind_10m_ms, m.wind_10m_ms) AS wind_10m_ms,
+         coalesce(s.wind_dir_deg, m.wind_dir_deg) AS wind_dir_deg
+  FROM s FULL JOIN m ON m.route_id = s.route_id AND m.distance_km = s.distance_km
+   AND m.period_end = s.valid_time)
+SELECT a.route_id, a.distance_km, a.valid_time, a.source, a.dni, a.dhi,
+       {_fill('air_temp_c')} AS air_temp_c, {_fill('pressure_hpa')} AS pressure_hpa,
+       {_fill('wind_10m_ms')} AS wind_10m_ms, a.wind_dir_deg
+FROM merged a"""
+
+CENTRED_SOLAR_TIMES_SQL = f"""
+SELECT ingest_seq, route_id, period_end, period, {_centre('period_end', 'period')} AS valid_time
+FROM solar_feed"""
+
+HARMONISE_FEEDS_SQL = f"""
+SELECT 'solar' AS feed, route_id, period_end, prediction_date, latitude, longitude, dni, dhi,
+       air_temp_c, pressure_hpa * 100.0 AS pressure_pa, wind_10m_ms * {WIND_FACTOR} AS wind_ms,
+       wind_dir_deg, is_live, ingest_seq
+FROM ({SOLAR_CLEAN})
+UNION ALL
+SELECT 'met', route_id, period_end, prediction_date, latitude, longitude, NULL, NULL,
+       air_temp_c, pressure_hpa * 100.0, wind_10m_ms * {WIND_FACTOR}, wind_dir_deg, NULL, ingest_seq
+FROM ({MET_CLEAN})"""
+
+ROUTE_QUALITY_REPORT_SQL = """
+SELECT route_id, count(*) AS n_vertices, max(distance_km) AS length_km,
+       arg_min(distance_km, seq) AS first_km,
+       count(*) FILTER (WHERE distance_km = pd AND latitude = plat AND longitude = plon) AS n_repeated,
+       count(*) FILTER (WHERE distance_km < pd) AS n_decreasing,
+       max(distance_km - pd) AS max_step_km
+FROM (SELECT *, lag(distance_km) OVER w AS pd, lag(latitude) OVER w AS plat,
+             lag(longitude) OVER w AS plon
+      FROM route_points WINDOW w AS (PARTITION BY route_id ORDER BY seq))
+GROUP BY route_id"""
+
+
+def _partition_stats(feed: str, table: str) -> str:
+    return f"""
+    SELECT '{feed}' AS feed, prediction_date, count(*) AS n_rows,
+           count(DISTINCT route_id) AS n_routes,
+           count(DISTINCT (route_id, latitude, longitude)) AS n_spots,
+           min(period_end) AS first_period_end, max(period_end) AS last_period_end
+    FROM {table} GROUP BY prediction_date"""
+
+
+ARCHIVE_PARTITION_STATS_SQL = (
+    _partition_stats("solar", "solar_feed") + " UNION ALL " + _partition_stats("met", "met_feed")
+)

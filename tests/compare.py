@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -38,18 +39,22 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object:
-            out[c] = s.map(_plain)
+        else:
+            out[c] = s.astype(object).map(_plain)
     return out
 
 
 def _plain(v):
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_plain(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _plain(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
+    if v is pd.NA:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     return v
