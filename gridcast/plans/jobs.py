@@ -596,3 +596,92 @@ def approx_dni_quantiles_by_hour_job(spark: SparkSession, data_dir: str) -> Data
 
     session.prepare(spark)
     return reports.approx_dni_quantiles_by_hour(solar(spark, data_dir))
+
+
+# -- collectors and raw responses ------------------------------------------------------
+
+FLAT_COLUMNS = ["request_id", "endpoint", "ordinal", "period_end", "period"]
+
+
+def flatten_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.sources import payloads as pl
+
+    session.prepare(spark)
+    flat = pl.flatten(payloads(spark, data_dir))
+    return flat.select(*FLAT_COLUMNS, *[F.col(f).alias(f.lower()) for f in pl.NUMERIC_FIELDS])
+
+
+def fetch_attempt_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.sources import payloads as pl
+
+    session.prepare(spark)
+    return pl.attempt_outcomes(payloads(spark, data_dir), endpoints(spark, data_dir))
+
+
+def payload_quarantine_job(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:
+    """Quarantined status-200 responses with reasons; they are also written to
+    a side table (under the shared checkpoint folder unless a path is given)."""
+    from gridcast.sources import payloads as pl
+    from gridcast.sources.sinks import write_table
+    from gridcast.sources.tables import read_declared
+
+    session.prepare(spark)
+    _, quarantined = pl.split_payloads(payloads(spark, data_dir))
+    out = quarantined.select("request_id", "route_id", "endpoint", "status", "reasons")
+    target = side_table or session.scratch_path(spark, "payload-quarantine")
+    write_table(out, target)
+    return read_declared(spark, target, out.schema)
+
+
+def _collect(spark: SparkSession, data_dir: str, rows: DataFrame, no_rows: DataFrame,
+             archive: str | None, name: str, schema) -> DataFrame:
+    from gridcast.sources.sinks import append_archive, write_table
+    from gridcast.sources.tables import read_declared
+
+    archive = archive or session.scratch_path(spark, f"{name}-archive")
+    append_archive(rows, archive)
+    write_table(no_rows, f"{archive}-requests-without-rows")
+    return read_declared(spark, archive, schema)
+
+
+def collect_solar_forecast_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Archive rows from solar forecast and live responses, appended to a solar
+    archive partitioned by issue time; requests that gave nothing are written
+    beside it. Returns the archive as written."""
+    from gridcast import schemas
+    from gridcast.sources import payloads as pl
+
+    session.prepare(spark)
+    raw = payloads(spark, data_dir)
+    return _collect(spark, data_dir, pl.solar_archive_rows(raw),
+                    pl.requests_without_rows(raw, pl.SOLAR_ENDPOINTS), archive,
+                    "solar", schemas.SOLAR_FEED)
+
+
+def collect_solar_live_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    from gridcast import schemas
+    from gridcast.sources import payloads as pl
+
+    session.prepare(spark)
+    raw = payloads(spark, data_dir)
+    return _collect(spark, data_dir, pl.solar_archive_rows(raw, ["solar_live"]),
+                    pl.requests_without_rows(raw, ["solar_live"]), archive,
+                    "solar-live", schemas.SOLAR_FEED)
+
+
+def collect_met_forecast_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    from gridcast import schemas
+    from gridcast.sources import payloads as pl
+
+    session.prepare(spark)
+    raw = payloads(spark, data_dir)
+    return _collect(spark, data_dir, pl.met_archive_rows(raw),
+                    pl.requests_without_rows(raw, pl.MET_ENDPOINTS), archive,
+                    "met", schemas.MET_FEED)
+
+
+def parse_route_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.sources.route_files import parse_route_files
+
+    session.prepare(spark)
+    return parse_route_files(read_table(spark, data_dir, "route_files"))

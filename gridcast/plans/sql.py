@@ -642,3 +642,133 @@ def _partition_stats(feed: str, table: str) -> str:
 ARCHIVE_PARTITION_STATS_SQL = (
     _partition_stats("solar", "solar_feed") + " UNION ALL " + _partition_stats("met", "met_feed")
 )
+
+
+# -- raw responses ---------------------------------------------------------------------
+
+PAYLOAD_NUMERIC = [
+    "dni", "dhi", "dni10", "dni90", "dhi10", "dhi90", "air_temp", "surface_pressure",
+    "wind_speed_10m", "wind_direction_10m", "azimuth", "zenith",
+    "temperature", "pressureSurfaceLevel", "windSpeed", "windDirection",
+]
+
+
+def _field(name: str) -> str:
+    return f"TRY_CAST(json_extract_string(e, '$.{name}') AS DOUBLE)"
+
+
+def _flat(source: str) -> str:
+    """Elements of every payload of ``source`` that is a JSON array."""
+    fields = ", ".join(f"{_field(f)} AS {f.lower()}" for f in PAYLOAD_NUMERIC)
+    return f"""
+    SELECT p.*, CAST(u.i - 1 AS INTEGER) AS ordinal,
+           TRY_CAST(json_extract_string(u.e, '$.period_end') AS TIMESTAMPTZ) AS pe,
+           json_extract_string(u.e, '$.period') AS pd, {fields.replace('(e,', '(u.e,')}
+    FROM (SELECT * FROM {source}
+          WHERE json_valid(payload) AND json_type(payload) = 'ARRAY') p,
+    LATERAL (SELECT e, i FROM unnest(CAST(json_extract(p.payload, '$[*]') AS JSON[]))
+             WITH ORDINALITY AS t(e, i)) u"""
+
+
+FLATTEN_PAYLOADS_SQL = f"""
+SELECT request_id, endpoint, ordinal, pe AS period_end, pd AS period,
+       {', '.join(f.lower() for f in PAYLOAD_NUMERIC)}
+FROM ({_flat('fetch_payloads')})"""
+
+
+def _first_copy(where: str, key: str) -> str:
+    return f"""
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY request_id) AS rn0
+                   FROM fetch_payloads WHERE {where}) WHERE rn0 = 1"""
+
+
+REQ_KEY = "route_id, endpoint, site_name, latitude, longitude, issued_at"
+
+FETCH_ATTEMPT_OUTCOMES_SQL = f"""
+SELECT f.route_id, f.endpoint, f.site_name, f.latitude, f.longitude, f.issued_at, f.request_id,
+       f.status, f.attempts,
+       f.status = 200 AND coalesce(n.n, 0) > 0 AS ok,
+       CAST(coalesce(n.n, 0) AS INTEGER) AS n_periods,
+       coalesce(NOT (f.status = 200 AND coalesce(n.n, 0) > 0) AND f.attempts >= e.max_attempts, false) AS exhausted,
+       CAST(c.copies AS INTEGER) AS copies
+FROM ({_first_copy('TRUE', REQ_KEY)}) f
+LEFT JOIN (SELECT request_id, json_array_length(payload) AS n FROM fetch_payloads
+           WHERE json_valid(payload) AND json_type(payload) = 'ARRAY') n ON n.request_id = f.request_id
+LEFT JOIN feed_endpoints e ON e.endpoint = f.endpoint
+JOIN (SELECT {REQ_KEY}, count(*) AS copies FROM fetch_payloads GROUP BY ALL) c
+  ON c.route_id = f.route_id AND c.endpoint = f.endpoint AND c.site_name = f.site_name
+ AND c.latitude = f.latitude AND c.longitude = f.longitude AND c.issued_at = f.issued_at"""
+
+PAYLOAD_QUARANTINE_SQL = """
+SELECT request_id, route_id, endpoint, status, reasons FROM (
+  SELECT request_id, route_id, endpoint, status, list_filter([
+      CASE WHEN payload IS NULL THEN 'null_payload' END,
+      CASE WHEN payload IS NOT NULL AND NOT coalesce(json_valid(payload) AND json_type(payload) = 'ARRAY', false)
+           THEN 'unparsable' END,
+      CASE WHEN ok AND n = 0 THEN 'empty' END,
+      CASE WHEN ok AND n_missing > 0 THEN 'missing_period_end' END,
+      CASE WHEN ok AND n_known > n_distinct THEN 'duplicate_period' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM (
+    SELECT p.*, coalesce(json_valid(payload) AND json_type(payload) = 'ARRAY', false) AS ok,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN json_array_length(payload) END AS n,
+           (SELECT count(*) FILTER (WHERE t IS NULL) FROM (
+              SELECT TRY_CAST(json_extract_string(e, '$.period_end') AS TIMESTAMPTZ) AS t
+              FROM unnest(CAST(json_extract(CASE WHEN json_valid(p.payload) AND json_type(p.payload) = 'ARRAY' THEN p.payload END, '$[*]') AS JSON[])) AS u(e))) AS n_missing,
+           (SELECT count(t) FROM (
+              SELECT TRY_CAST(json_extract_string(e, '$.period_end') AS TIMESTAMPTZ) AS t
+              FROM unnest(CAST(json_extract(CASE WHEN json_valid(p.payload) AND json_type(p.payload) = 'ARRAY' THEN p.payload END, '$[*]') AS JSON[])) AS u(e))) AS n_known,
+           (SELECT count(DISTINCT t) FROM (
+              SELECT TRY_CAST(json_extract_string(e, '$.period_end') AS TIMESTAMPTZ) AS t
+              FROM unnest(CAST(json_extract(CASE WHEN json_valid(p.payload) AND json_type(p.payload) = 'ARRAY' THEN p.payload END, '$[*]') AS JSON[])) AS u(e))) AS n_distinct
+    FROM fetch_payloads p WHERE status = 200)
+) WHERE len(reasons) > 0"""
+
+
+def _solar_rows(endpoints: str) -> str:
+    live = "endpoint = 'solar_live'"
+    src = f"(SELECT * FROM ({_first_copy(f'endpoint IN ({endpoints})', REQ_KEY)}) WHERE status = 200)"
+    return f"""
+    SELECT route_id, pe AS period_end, issued_at AS prediction_date, pd AS period, latitude,
+           longitude, site_name, dni, dhi,
+           CASE WHEN {live} THEN NULL ELSE dni10 END AS dni10,
+           CASE WHEN {live} THEN NULL ELSE dni90 END AS dni90,
+           CASE WHEN {live} THEN NULL ELSE dhi10 END AS dhi10,
+           CASE WHEN {live} THEN NULL ELSE dhi90 END AS dhi90,
+           air_temp AS air_temp_c, surface_pressure AS pressure_hpa,
+           wind_speed_10m AS wind_10m_ms, wind_direction_10m AS wind_dir_deg, azimuth, zenith,
+           {live} AS is_live, request_id * 1000000 + ordinal AS ingest_seq
+    FROM ({_flat(src)}) WHERE pe IS NOT NULL"""
+
+
+COLLECT_SOLAR_FORECAST_SQL = _solar_rows("'solar_forecast', 'solar_live'")
+COLLECT_SOLAR_LIVE_SQL = _solar_rows("'solar_live'")
+
+_MET_SRC = ("(SELECT * FROM (" + _first_copy("endpoint = 'met_forecast'",
+            "route_id, site_name, latitude, longitude, issued_at") + ") WHERE status = 200)")
+COLLECT_MET_FORECAST_SQL = f"""
+SELECT route_id, pe AS period_end, issued_at AS prediction_date, latitude, longitude, site_name,
+       temperature AS air_temp_c, pressuresurfacelevel AS pressure_hpa, windspeed AS wind_10m_ms,
+       winddirection AS wind_dir_deg, request_id * 1000000 + ordinal AS ingest_seq
+FROM ({_flat(_MET_SRC)}) WHERE pe IS NOT NULL"""
+
+PARSE_ROUTE_FILES_SQL = r"""
+WITH newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY route_id
+                                              ORDER BY uploaded_at DESC, file_id DESC) AS rn
+                 FROM route_files) WHERE rn = 1),
+lines AS (
+  SELECT n.route_id, n.file_id, l.i,
+         string_split_regex(regexp_replace(regexp_replace(l.line, '\r$', ''),
+                                           '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f
+  FROM newest n, LATERAL (SELECT line, i FROM unnest(string_split(n.content, chr(10)))
+                          WITH ORDINALITY AS t(line, i)) l),
+vertices AS (
+  SELECT * FROM lines
+  WHERE len(f) = 3
+    AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       AND isfinite(TRY_CAST(x AS DOUBLE)))))
+SELECT route_id, CAST(row_number() OVER (PARTITION BY route_id ORDER BY i) - 1 AS BIGINT) AS seq,
+       CAST(f[1] AS DOUBLE) AS distance_km, CAST(f[2] AS DOUBLE) AS latitude,
+       CAST(f[3] AS DOUBLE) AS longitude, file_id
+FROM vertices"""
