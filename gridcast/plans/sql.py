@@ -772,3 +772,140 @@ SELECT route_id, CAST(row_number() OVER (PARTITION BY route_id ORDER BY i) - 1 A
        CAST(f[1] AS DOUBLE) AS distance_km, CAST(f[2] AS DOUBLE) AS latitude,
        CAST(f[3] AS DOUBLE) AS longitude, file_id
 FROM vertices"""
+
+
+# -- sun position, full grid, manifest -----------------------------------------------------
+
+def _pmod(x: str) -> str:
+    return f"((({x}) % 360.0 + 360.0) % 360.0)"
+
+
+def _sun(source: str) -> str:
+    """Adds sun_azimuth_deg (signed) and sun_elevation_deg to ``source``
+    (which has valid_time, latitude, longitude)."""
+    k = (1013.25 / 1010.0) * (283.0 / (273.0 + 12.0)) * 1.02
+    return f"""
+    SELECT * EXCLUDE (n, t, l0, m, om, c, lam, eps, r, ra, dec, gst, h, e0, e, az),
+           CASE WHEN az < 180 THEN az ELSE az - 360 END AS sun_azimuth_deg,
+           CASE WHEN e >= -{0.26667 + 0.5667} THEN e + {k} / (60.0 * tan(radians(e + 10.3 / (e + 5.11))))
+                ELSE e END AS sun_elevation_deg
+    FROM (SELECT *, e0 - (8.794 / 3600.0 / r) * cos(radians(e0)) AS e,
+                 {_pmod('degrees(atan2(sin(radians(h)), cos(radians(h)) * sin(radians(latitude)) - tan(radians(dec)) * cos(radians(latitude)))) + 180.0')} AS az
+    FROM (SELECT *, degrees(asin(least(1.0, greatest(-1.0,
+                   sin(radians(latitude)) * sin(radians(dec))
+                   + cos(radians(latitude)) * cos(radians(dec)) * cos(radians(h)))))) AS e0
+    FROM (SELECT *, {_pmod('gst + longitude - ra')} AS h
+    FROM (SELECT *, degrees(atan2(cos(radians(eps)) * sin(radians(lam)), cos(radians(lam)))) AS ra,
+                 degrees(asin(sin(radians(eps)) * sin(radians(lam)))) AS dec,
+                 280.46061837 + n * 360.98564736629 + t * t * 0.000387933
+                   - 0.00478 * sin(radians(om)) * cos(radians(eps)) AS gst
+    FROM (SELECT *, l0 + c - 0.00569 - 0.00478 * sin(radians(om)) AS lam,
+                 23.439291111 - t * 0.0130041667 + 0.00256 * cos(radians(om)) AS eps,
+                 1.000001018 * (1 - pow(0.016708634 - t * 0.000042037, 2))
+                   / (1 + (0.016708634 - t * 0.000042037) * cos(radians(m + c))) AS r
+    FROM (SELECT *, (1.914602 - t * 0.004817 - t * t * 0.000014) * sin(radians(m))
+                    + (0.019993 - t * 0.000101) * sin(radians(m * 2))
+                    + 0.000289 * sin(radians(m * 3)) AS c
+    FROM (SELECT *, {_pmod('280.46646 + t * 36000.76983 + t * t * 0.0003032')} AS l0,
+                 {_pmod('357.52911 + t * 35999.05029 - t * t * 0.0001537')} AS m,
+                 125.04 - t * 1934.136 AS om
+    FROM (SELECT *, (n + 69.0 / 86400.0) / 36525.0 AS t
+    FROM (SELECT *, epoch_us(valid_time) / 86400000000.0 - 10957.5 AS n
+    FROM ({source}))))))))))"""
+
+
+SUN_POSITION_SQL = f"""
+WITH scaffold AS ({SCAFFOLD})
+SELECT route_id, distance_km, valid_time, sun_azimuth_deg, sun_elevation_deg
+FROM ({_sun('SELECT * FROM scaffold')})"""
+
+ALL_MEASURES = SCALARS + ["wind_x", "wind_y"]
+
+WEATHER_GRID_SQL = f"""
+{regrid_ctes(ALL_MEASURES)},
+measured AS ({_measures_select(ALL_MEASURES)}),
+grid AS (
+  SELECT route_id, distance_km, valid_time, day, time_hhmm, dni, dhi, sun_azimuth_deg,
+         sun_elevation_deg, air_temp_c, pressure_pa, wind_ms, {_WIND_DIR} AS wind_dir_deg,
+         dni10, dni90, dhi10, dhi90, latitude, longitude
+  FROM ({_sun('SELECT * FROM measured')})),
+b AS (SELECT g.route_id, min(g.distance_km) AS lo, max(g.distance_km) AS hi, any_value(e.l) AS l
+      FROM grid g JOIN (SELECT route_id, max(distance_km) AS l FROM route_points GROUP BY 1) e
+        ON e.route_id = g.route_id GROUP BY g.route_id)
+SELECT * FROM grid
+UNION ALL
+SELECT g.* REPLACE (0.0 AS distance_km) FROM grid g JOIN b ON b.route_id = g.route_id
+WHERE g.distance_km = b.lo AND b.lo > 0
+UNION ALL
+SELECT g.* REPLACE (b.l AS distance_km) FROM grid g JOIN b ON b.route_id = g.route_id
+WHERE g.distance_km = b.hi AND b.hi < b.l"""
+
+AUDIT = ["dni", "dhi", "air_temp_c", "pressure_pa", "wind_ms", "wind_dir_deg",
+         "dni10", "dni90", "dhi10", "dhi90"]
+
+MISSING_VALUE_AUDIT_SQL = f"""
+{regrid_ctes(ALL_MEASURES)},
+measured AS (SELECT *, {_WIND_DIR} AS wind_dir_deg FROM ({_measures_select(ALL_MEASURES)}))
+SELECT route_id, distance_km, valid_time, CAST(len(m) AS INTEGER) AS n_missing, m AS missing_columns
+FROM (SELECT route_id, distance_km, valid_time,
+             list_filter([{', '.join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in AUDIT)}],
+                         lambda x: x IS NOT NULL) AS m
+      FROM measured) WHERE len(m) > 0"""
+
+GRID_MANIFEST_SQL = f"""
+WITH scaffold AS ({SCAFFOLD}),
+shape AS (SELECT route_id, count(*) AS n, count(DISTINCT distance_km) AS nj FROM scaffold GROUP BY 1),
+li AS ({LATEST_ISSUE_PER_FEED}),
+iss AS (SELECT route_id, max(latest_issue) FILTER (WHERE feed = 'solar') AS s,
+               max(latest_issue) FILTER (WHERE feed = 'met') AS m FROM li GROUP BY 1),
+q AS ({RESOLVED_REQUESTS}),
+gen AS (SELECT {NEWEST_ISSUE_BOTH} AS g)
+SELECT sh.route_id,
+       'forecast starting at ' || strftime(q.start_local, '%Y-%m-%d') || ' localised to UTC'
+       || CASE WHEN o.h < 0 THEN '-' ELSE '+' END || CAST(abs(o.h) AS VARCHAR)
+       || ', solar forecast from ' || coalesce(strftime(iss.s, '%Y-%m-%dT%H:%M:%S.%fZ'), 'none')
+       || ', met forecast from ' || coalesce(strftime(iss.m, '%Y-%m-%dT%H:%M:%S.%fZ'), 'none')
+       || ', generated at ' || strftime(gen.g, '%Y-%m-%dT%H:%M:%S.%fZ') AS title,
+       CAST(sh.n / sh.nj AS BIGINT) AS ni, sh.nj, iss.s AS solar_issued_at, iss.m AS met_issued_at,
+       gen.g AS generated_at
+FROM shape sh JOIN q ON q.route_id = sh.route_id
+JOIN (SELECT route_id, (epoch_us(start_local) - epoch_us(start_utc)) / 3600000000.0 AS h
+      FROM q) o ON o.route_id = sh.route_id
+LEFT JOIN iss ON iss.route_id = sh.route_id, gen"""
+
+PAD_STATION_ENDS_SQL = f"""
+WITH c AS (SELECT route_id, distance_km, period_end, dni, dhi, air_temp_c, pressure_hpa,
+                  wind_10m_ms, wind_dir_deg FROM ({CURRENT_SOLAR})),
+b AS (SELECT c.route_id, min(c.distance_km) AS lo, max(c.distance_km) AS hi, any_value(e.l) AS l
+      FROM c JOIN (SELECT route_id, max(distance_km) AS l FROM route_points GROUP BY 1) e
+        ON e.route_id = c.route_id GROUP BY c.route_id)
+SELECT route_id, distance_km, period_end, distance_km AS source_km, false AS padded,
+       dni, dhi, air_temp_c, pressure_hpa, wind_10m_ms, wind_dir_deg FROM c
+UNION ALL
+SELECT c.route_id, 0.0, c.period_end, c.distance_km, true, c.dni, c.dhi, c.air_temp_c,
+       c.pressure_hpa, c.wind_10m_ms, c.wind_dir_deg
+FROM c JOIN b ON b.route_id = c.route_id WHERE c.distance_km = b.lo AND b.lo > 0
+UNION ALL
+SELECT c.route_id, b.l, c.period_end, c.distance_km, true, c.dni, c.dhi, c.air_temp_c,
+       c.pressure_hpa, c.wind_10m_ms, c.wind_dir_deg
+FROM c JOIN b ON b.route_id = c.route_id WHERE c.distance_km = b.hi AND b.hi < b.l"""
+
+FORECAST_GRID_SHAPE_SQL = f"""
+SELECT route_id, count(DISTINCT distance_km) AS nj, count(DISTINCT period_end) AS n_times,
+       count(*) AS n_rows, count(*) / count(DISTINCT distance_km) AS ni,
+       count(*) = count(DISTINCT (distance_km, period_end))
+         AND count(*) = count(DISTINCT distance_km) * count(DISTINCT period_end) AS rectangular
+FROM ({CURRENT_SOLAR}) GROUP BY route_id"""
+
+DENSE_STATION_SERIES_SQL = f"""
+WITH c AS ({CURRENT_SOLAR})
+SELECT t.route_id, t.period_end, s.distance_km, c.dni, c.route_id IS NOT NULL AS present
+FROM (SELECT DISTINCT route_id, period_end FROM c) t
+JOIN (SELECT DISTINCT route_id, distance_km FROM c) s ON s.route_id = t.route_id
+LEFT JOIN c ON c.route_id = t.route_id AND c.distance_km = s.distance_km
+ AND c.period_end = t.period_end"""
+
+PLAN_FETCH_REQUESTS_SQL = f"""
+SELECT s.route_id, s.target_index, s.site_name, s.latitude, s.longitude, e.endpoint, e.hours,
+       e.period, e.max_attempts
+FROM ({SITES}) s, feed_endpoints e"""
