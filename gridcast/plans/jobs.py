@@ -179,13 +179,22 @@ class GridInputs:
     (Spark reuses the exchange), so the archive is aggregated once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, only_routes: list | None = None,
+                 now=None, lookback: str = "2 hours"):
         from gridcast.plans import grid
+        from gridcast.sources.tables import recent_runs
+
+        def keep(df: DataFrame) -> DataFrame:
+            return df if only_routes is None else df.where(F.col("route_id").isin(only_routes))
 
         self.spark = spark
-        self.route_points = routes(spark, data_dir)
-        self.requests = requests(spark, data_dir)
-        self.solar = solar(spark, data_dir)
+        self.route_points = keep(routes(spark, data_dir))
+        self.requests = keep(requests(spark, data_dir))
+        self.solar = keep(solar(spark, data_dir))
+        self.met = keep(met(spark, data_dir))
+        if now is not None:
+            self.solar = recent_runs(self.solar, now, lookback)
+            self.met = recent_runs(self.met, now, lookback)
         self.current = cur.current_solar_forecast(self.solar, self.route_points)
         self.resolved, self.quarantine = grid.resolve_grid_requests(
             self.requests, grid.known_zones(spark))
@@ -685,3 +694,249 @@ def parse_route_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     session.prepare(spark)
     return parse_route_files(read_table(spark, data_dir, "route_files"))
+
+
+# -- archive maintenance, streams and publishing -----------------------------------------
+
+def _stage_archive(spark: SparkSession, data_dir: str, name: str, schema, path: str) -> None:
+    """Lay a stored table out as an archive partitioned by issue time."""
+    from gridcast.sources.sinks import append_archive
+
+    append_archive(read_table(spark, data_dir, name), path)
+
+
+def compact_archive(spark: SparkSession, path: str, schema) -> None:
+    """Rewrite an issue-time partitioned archive without rows stored twice.
+
+    Copies share their ``ingest_seq`` and their issue time, so de-duplication
+    is keyed by (prediction_date, ingest_seq) and never moves a row between
+    partitions. The result is checkpointed, then each partition is replaced
+    as a whole by dynamic partition overwrite; partitions without copies are
+    rewritten with identical content.
+    """
+    from gridcast.sources.sinks import overwrite_partitions
+    from gridcast.sources.tables import read_declared
+
+    archive = read_declared(spark, path, schema)
+    distinct = archive.dropDuplicates(["prediction_date", "ingest_seq"])
+    overwrite_partitions(session.cut_lineage(distinct), path, ["prediction_date"])
+
+
+def archive_dedupe_compaction_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Compact the solar archive in place. Without an ``archive`` path the
+    stored table is first laid out as a partitioned archive in the shared
+    checkpoint folder. Returns the compacted archive as stored (NaN kept)."""
+    from gridcast import schemas
+    from gridcast.sources.tables import read_declared
+
+    session.prepare(spark)
+    if archive is None:
+        archive = session.scratch_path(spark, "solar-archive")
+        _stage_archive(spark, data_dir, "solar_feed", schemas.SOLAR_FEED, archive)
+    compact_archive(spark, archive, schemas.SOLAR_FEED)
+    return read_declared(spark, archive, schemas.SOLAR_FEED).select(
+        *[f.name for f in schemas.SOLAR_FEED.fields])
+
+
+def merge_latest_by_spot_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the archive's runs into a per-spot current table: the newer half
+    of the issue range first, then the older runs (arriving late), then the
+    newer half again (a replay). Returns the final table."""
+    from gridcast import schemas
+    from gridcast.streaming.incremental import merge_latest_by_spot, read_current
+
+    session.prepare(spark)
+    target = target or session.scratch_path(spark, "current-by-spot")
+    rows = _raw(spark, data_dir, "solar_feed")
+    middle = F.lit(issue_midpoint(spark, data_dir)).cast("timestamp")
+    newer = rows.where(F.col("prediction_date") >= middle)
+    older = rows.where(F.col("prediction_date") < middle)
+    for batch in (newer, older, newer):
+        merge_latest_by_spot(spark, batch, target)
+    return read_current(spark, target, [f.name for f in schemas.SOLAR_FEED.fields],
+                        schemas.SOLAR_FEED)
+
+
+def ingest_payload_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the raw responses into archives; returns the solar archive rows
+    with their endpoint."""
+    from gridcast.streaming.incremental import ingest_payload_stream, read_ingested_solar
+
+    session.prepare(spark)
+    root = root or session.scratch_path(spark, "ingest")
+    ingest_payload_stream(spark, data_dir, root, file_glob="fetch_payloads.parquet")
+    return read_ingested_solar(spark, root)
+
+
+def stream_run_monitor_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from gridcast.streaming.incremental import read_run_tally, stream_run_monitor
+
+    session.prepare(spark)
+    root = root or session.scratch_path(spark, "run-monitor")
+    stream_run_monitor(spark, data_dir, root, file_glob="solar_feed.parquet")
+    return read_run_tally(spark, root)
+
+
+def stream_current_forecast_upsert_job(spark: SparkSession, data_dir: str,
+                                       root: str | None = None) -> DataFrame:
+    from gridcast import schemas
+    from gridcast.streaming.incremental import read_current, stream_current_forecast_upsert
+
+    session.prepare(spark)
+    root = root or session.scratch_path(spark, "current-upsert")
+    stream_current_forecast_upsert(spark, data_dir, routes(spark, data_dir), root,
+                                   file_glob="solar_feed.parquet")
+    return read_current(spark, f"{root}/current", schemas.CURRENT_SOLAR_COLUMNS,
+                        schemas.CURRENT_SOLAR)
+
+
+def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
+                         generated_at=None, now=None, lookback: str = "2 hours",
+                         only_routes: list | None = None) -> dict[str, str]:
+    """The whole combine job for every route with a usable request.
+
+    Reads both archives (only runs issued within ``lookback`` before ``now``
+    when ``now`` is given), builds the weather grid, logs its missing cells,
+    writes the manifest, the ordered text export and the published versions
+    under ``out_root``. The grid is materialised once in the shared checkpoint
+    folder because four outputs read it. Returns the output locations.
+    """
+    from gridcast.plans import grid as gp
+    from gridcast.sources.sinks import publish_grid, write_grid_text, write_table
+
+    session.prepare(spark)
+    generated_at = generated_at or newest_issue(spark, data_dir, feeds=("solar", "met"))
+    g = GridInputs(spark, data_dir, only_routes=only_routes, now=now, lookback=lookback)
+    grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
+    log_missing_totals(missing_value_audit(grid))
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points)
+    manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
+    out = {
+        "manifest": f"{out_root}/manifest",
+        "text": f"{out_root}/text",
+        "published": f"{out_root}/published",
+        "quarantine": f"{out_root}/request_quarantine",
+    }
+    write_table(manifest, out["manifest"])
+    write_table(g.quarantine, out["quarantine"])
+    write_grid_text(grid, manifest, out["text"])
+    publish_grid(grid, out["published"], generated_at)
+    return out
+
+
+def read_published_latest(spark: SparkSession, published: str) -> DataFrame:
+    from pyspark.sql.types import StructField, StructType, TimestampType
+
+    from gridcast.plans import grid as gp
+    from gridcast.sources.tables import read_declared
+
+    schema = StructType([
+        *[f for f in _grid_schema().fields], StructField("generated_at", TimestampType()),
+    ])
+    return read_declared(spark, f"{published}/latest", schema).select(
+        *gp.WEATHER_GRID_COLUMNS, "generated_at")
+
+
+def _grid_schema():
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+
+    from gridcast.plans import grid as gp
+
+    types = {"route_id": StringType(), "valid_time": TimestampType(), "day": IntegerType(),
+             "time_hhmm": IntegerType()}
+    return StructType([StructField(c, types.get(c, DoubleType())) for c in gp.WEATHER_GRID_COLUMNS])
+
+
+def combine_weather_grid_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the combine job over the whole archive; returns the published
+    latest grids."""
+    session.prepare(spark)
+    out_root = out_root or session.scratch_path(spark, "combine")
+    out = combine_weather_grid(spark, data_dir, out_root)
+    return read_published_latest(spark, out["published"])
+
+
+def grid_text_export_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write each route's grid as an ordered text file; returns the files'
+    lines with their route and line number (as read back per file)."""
+    from gridcast.plans import grid as gp
+    from gridcast.sources.sinks import write_grid_text
+
+    session.prepare(spark)
+    out_root = out_root or session.scratch_path(spark, "grid-text")
+    g = GridInputs(spark, data_dir)
+    grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points)
+    generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
+    manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
+    write_grid_text(grid, manifest, out_root)
+    lines = spark.read.text(out_root).select(
+        "route_id", F.input_file_name().alias("_file"), F.col("value").alias("line"))
+    return lines.select("route_id", "line")
+
+
+def publish_grid_versions_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish each route's grid twice with the same generation time (a
+    replay); returns the latest copies, which the replay leaves unchanged."""
+    from gridcast.plans import grid as gp
+    from gridcast.sources.sinks import publish_grid
+
+    session.prepare(spark)
+    out_root = out_root or session.scratch_path(spark, "published")
+    g = GridInputs(spark, data_dir)
+    grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
+    generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
+    publish_grid(grid, out_root, generated_at)
+    publish_grid(grid, out_root, generated_at)
+    return read_published_latest(spark, out_root)
+
+
+def refresh_grid_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the solar archive; each batch republishes the grids of the
+    routes it touches, computed from the whole archive."""
+    from gridcast.plans import grid as gp
+    from gridcast.streaming.incremental import refresh_grid_stream
+
+    session.prepare(spark)
+    out_root = out_root or session.scratch_path(spark, "refresh")
+    generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
+
+    def build(route_ids: list) -> DataFrame:
+        g = GridInputs(spark, data_dir, only_routes=route_ids)
+        return gp.weather_grid(g.current, g.scaffold, g.params, g.route_points)
+
+    refresh_grid_stream(spark, data_dir, build, out_root, generated_at,
+                        file_glob="solar_feed.parquet")
+    return read_published_latest(spark, out_root)
+
+
+def measure_matrix(current_solar: DataFrame, measure: str = "dni") -> DataFrame:
+    """Wide view of one measure: per route and valid time, a map from every
+    station distance of the route to the value there (NULL where absent).
+
+    A map keeps routes with different stations in one table; use
+    ``route_matrix`` for real columns of a single route.
+    """
+    times = current_solar.select("route_id", "period_end").distinct()
+    stations = current_solar.select("route_id", "distance_km").distinct()
+    cells = stations.join(times, "route_id").join(
+        current_solar.select("route_id", "distance_km", "period_end", F.col(measure).alias("_v")),
+        ["route_id", "distance_km", "period_end"], "left")
+    return cells.groupBy("route_id", "period_end").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("distance_km", "_v"))))
+        .alias(measure)
+    )
+
+
+def route_matrix(current_solar: DataFrame, route_id: str, measure: str = "dni") -> DataFrame:
+    """One route's measure as a table: a row per valid time, a column per
+    station distance (named by the distance). The station list is one
+    route's, so it is small enough to hand to ``pivot`` explicitly."""
+    one = current_solar.where(F.col("route_id") == route_id)
+    stations = sorted(r[0] for r in one.select("distance_km").distinct().collect())
+    return one.groupBy("period_end").pivot("distance_km", stations).agg(F.first(measure))
+
+
+def measure_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return measure_matrix(_current(spark, data_dir), "dni")

@@ -909,3 +909,33 @@ PLAN_FETCH_REQUESTS_SQL = f"""
 SELECT s.route_id, s.target_index, s.site_name, s.latitude, s.longitude, e.endpoint, e.hours,
        e.period, e.max_attempts
 FROM ({SITES}) s, feed_endpoints e"""
+
+
+# -- maintenance and streams (final states) -------------------------------------------------
+
+ARCHIVE_DEDUPE_COMPACTION_SQL = f"SELECT DISTINCT {', '.join(SOLAR_COLUMNS)} FROM solar_feed"
+
+MERGE_LATEST_BY_SPOT_SQL = f"""
+SELECT {', '.join(SOLAR_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY route_id, latitude, longitude, period_end
+                               ORDER BY prediction_date DESC, is_live DESC, ingest_seq DESC) AS rn
+  FROM ({SOLAR_CLEAN})) WHERE rn = 1"""
+
+
+def _solar_rows_with_endpoint() -> str:
+    base = _solar_rows("'solar_forecast', 'solar_live'")
+    return f"""
+    SELECT CASE WHEN is_live THEN 'solar_live' ELSE 'solar_forecast' END AS endpoint, *
+    FROM ({base})"""
+
+
+INGEST_PAYLOAD_STREAM_SQL = _solar_rows_with_endpoint()
+
+STREAM_RUN_MONITOR_SQL = """
+SELECT route_id, prediction_date, count(*) AS n_rows,
+       count(DISTINCT (latitude, longitude)) AS n_spots,
+       count(*) FILTER (WHERE is_live) AS n_live_rows,
+       min(ingest_seq) AS first_seq, max(ingest_seq) AS last_seq
+FROM solar_feed GROUP BY route_id, prediction_date"""
+
+STREAM_CURRENT_FORECAST_UPSERT_SQL = CURRENT_SOLAR

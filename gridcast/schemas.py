@@ -133,6 +133,11 @@ CURRENT_SOLAR_COLUMNS = [
     "latitude", "longitude", *SOLAR_MEASURES, "is_live", "ingest_seq",
 ]
 
+CURRENT_SOLAR = StructType([
+    StructField("distance_km", DoubleType(), True) if c == "distance_km" else SOLAR_FEED[c]
+    for c in CURRENT_SOLAR_COLUMNS
+])
+
 CURRENT_MET_COLUMNS = [
     "route_id", "distance_km", "period_end", "prediction_date",
     "latitude", "longitude", *MET_MEASURES, "ingest_seq",
