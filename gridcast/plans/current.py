@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast import schemas
+from gridcast.session import cut_lineage
 from gridcast.operators.latest import latest_by
 from gridcast.operators.snap import MAX_OFFSET_DEG, nearest_vertex
 
@@ -30,11 +31,13 @@ def snap_spots(feed: DataFrame, route_points: DataFrame,
                max_offset_deg: float = MAX_OFFSET_DEG) -> DataFrame:
     """Every distinct spot of ``feed`` with its nearest vertex, offset and
     ``on_route`` flag (offset strictly below ``max_offset_deg``)."""
-    spots = feed.select(*SPOT).distinct()
+    # The spot list is small (one row per fetched place) and the search reads
+    # it several times, so it and the result are materialised once.
+    spots = cut_lineage(feed.select(*SPOT).distinct())
     snapped = nearest_vertex(spots, route_vertices(route_points))
-    return snapped.withColumn(
+    return cut_lineage(snapped.withColumn(
         "on_route", F.coalesce(F.col("offset_deg") < F.lit(max_offset_deg), F.lit(False))
-    )
+    ))
 
 
 def on_route_rows(feed: DataFrame, route_points: DataFrame,

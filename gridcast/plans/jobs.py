@@ -195,12 +195,16 @@ class GridInputs:
         if now is not None:
             self.solar = recent_runs(self.solar, now, lookback)
             self.met = recent_runs(self.met, now, lookback)
-        self.current = cur.current_solar_forecast(self.solar, self.route_points)
+        # Every grid stage reads the current forecast; it is materialised once
+        # in the shared checkpoint folder. So are the small per-route tables.
+        self.current = session.cut_lineage(
+            cur.current_solar_forecast(self.solar, self.route_points))
         self.resolved, self.quarantine = grid.resolve_grid_requests(
             self.requests, grid.known_zones(spark))
+        self.resolved = session.cut_lineage(self.resolved)
         self.coverage = grid.coverage_extent(self.current, self.route_points)
-        self.params = grid.spine_params(self.resolved, self.coverage)
-        self.sites = grid.sample_route_sites(self.route_points, self.requests)
+        self.params = session.cut_lineage(grid.spine_params(self.resolved, self.coverage))
+        self.sites = session.cut_lineage(grid.sample_route_sites(self.route_points, self.requests))
         self.scaffold = grid.grid_scaffold(self.sites, self.params)
 
 
