@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast import schemas
-from gridcast.session import cut_lineage
+from gridcast.session import broadcast_if_small, cut_lineage
 from gridcast.operators.latest import latest_by
 from gridcast.operators.snap import MAX_OFFSET_DEG, nearest_vertex
 
@@ -44,12 +44,14 @@ def on_route_rows(feed: DataFrame, route_points: DataFrame,
                   max_offset_deg: float = MAX_OFFSET_DEG) -> DataFrame:
     """Rows of spots within ``max_offset_deg`` of their route, each carrying
     its station's ``distance_km``. Rows of other spots are dropped."""
-    stations = (
+    stations = cut_lineage(
         snap_spots(feed, route_points, max_offset_deg)
         .where("on_route")
         .select(*SPOT, "distance_km")
     )
-    return feed.join(stations, SPOT)
+    # One row per usable spot: broadcast when the checked count allows, so
+    # the archive rows are not shuffled just to pick up their station.
+    return feed.join(broadcast_if_small(stations), SPOT)
 
 
 def current_solar_forecast(solar: DataFrame, route_points: DataFrame,

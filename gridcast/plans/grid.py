@@ -334,29 +334,38 @@ def with_wind_direction(grid: DataFrame) -> DataFrame:
     )
 
 
-def pad_route_ends(grid: DataFrame, route_points: DataFrame,
-                   position: str = "distance_km", track_source: bool = False) -> DataFrame:
+def route_bounds(rows: DataFrame, route_points: DataFrame,
+                 position: str = "distance_km") -> DataFrame:
+    """Per route: least and greatest ``position`` among ``rows`` and the
+    route's end (greatest vertex distance). One small row per route."""
+    return rows.groupBy("route_id").agg(
+        F.min(position).alias("_lo"), F.max(position).alias("_hi")
+    ).join(route_points.groupBy("route_id").agg(F.max("distance_km").alias("_end")), "route_id")
+
+
+def pad_route_ends(rows: DataFrame, route_points: DataFrame, position: str = "distance_km",
+                   track_source: bool = False, bounds: DataFrame | None = None) -> DataFrame:
     """Copy the outermost rows of each route to its start (0) and end (the
     route's greatest distance) when no row lies there. Copies keep all other
     values. With ``track_source`` the output also has ``source_km`` (the
-    distance a row was copied from) and ``padded``."""
-    bounds = grid.groupBy("route_id").agg(
-        F.min(position).alias("_lo"), F.max(position).alias("_hi")
-    ).join(
-        route_points.groupBy("route_id").agg(F.max("distance_km").alias("_end")), "route_id"
-    )
+    distance a row was copied from) and ``padded``.
+
+    One pass: each row is joined to its route's bounds (``bounds``, or
+    computed from ``rows``) and exploded into itself plus any end copies.
+    """
+    bounds = bounds if bounds is not None else route_bounds(rows, route_points, position)
     pos, lo, hi, end = F.col(position), F.col("_lo"), F.col("_hi"), F.col("_end")
-    edge = grid.join(bounds, "route_id").where(
-        ((pos == lo) & (lo > 0)) | ((pos == hi) & (hi < end))
-    ).withColumn("source_km", pos)
-    start = edge.where((pos == lo) & (lo > 0)).withColumn(position, F.lit(0.0))
-    stop = edge.where((pos == hi) & (hi < end)).withColumn(position, end)
-    cols = grid.columns
-    if not track_source:
-        return grid.unionByName(start.select(*cols)).unionByName(stop.select(*cols))
-    base = grid.withColumns({"source_km": pos, "padded": F.lit(False)})
-    copies = start.unionByName(stop).withColumn("padded", F.lit(True))
-    return base.unionByName(copies.select(*cols, "source_km", "padded"))
+    versions = F.array_compact(F.array(
+        F.struct(pos.alias("d"), F.lit(False).alias("padded")),
+        F.when((pos == lo) & (lo > 0), F.struct(F.lit(0.0).alias("d"), F.lit(True).alias("padded"))),
+        F.when((pos == hi) & (hi < end), F.struct(end.alias("d"), F.lit(True).alias("padded"))),
+    ))
+    cols = rows.columns
+    exploded = rows.join(bounds, "route_id", "left").select(
+        *cols, F.explode(versions).alias("_v"))
+    extra = [pos.alias("source_km"), F.col("_v.padded").alias("padded")] if track_source else []
+    return exploded.select(
+        *[F.col("_v.d").alias(c) if c == position else F.col(c) for c in cols], *extra)
 
 
 WEATHER_GRID_COLUMNS = [
@@ -374,7 +383,8 @@ def weather_grid(current_solar: DataFrame, scaffold: DataFrame, params: DataFram
     grid = with_wind_direction(grid)
     grid = with_sun_position(grid)
     grid = grid.withColumn("sun_azimuth_deg", fc.signed_azimuth("sun_azimuth_deg"))
-    return pad_route_ends(grid.select(*WEATHER_GRID_COLUMNS), route_points)
+    bounds = route_bounds(scaffold, route_points)
+    return pad_route_ends(grid.select(*WEATHER_GRID_COLUMNS), route_points, bounds=bounds)
 
 
 def sun_position(scaffold: DataFrame) -> DataFrame:

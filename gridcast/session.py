@@ -12,11 +12,11 @@ losing data another stage still needs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,10 +80,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be listed from Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
+# Row bound under which a materialised lookup table is broadcast to every
+# task; above it the join shuffles both sides instead.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after checking its size.
+
+    ``df`` should be materialised (see ``cut_lineage``) so counting it is a
+    cheap scan. Tables over ``max_rows`` are returned as they are and joined
+    by shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
