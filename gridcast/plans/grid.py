@@ -22,10 +22,11 @@ from __future__ import annotations
 
 import zoneinfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import columns as fc
+from gridcast.session import broadcast_if_small, cut_lineage
 from gridcast.functions.sun import with_sun_position
 from gridcast.operators.interpolate import interpolate_targets
 from gridcast.operators.latest import latest_by
@@ -68,7 +69,8 @@ def known_zones(spark: SparkSession) -> DataFrame:
     """IANA zone ids known to the runtime, as a one-column table (a few
     hundred rows, a fixed bound, so it is safe to broadcast)."""
     zones = sorted(zoneinfo.available_timezones())
-    return spark.createDataFrame([(z,) for z in zones], "zone_id string")
+    # Built from literals so the table is planned in the JVM, not in Python.
+    return spark.range(1).select(F.explode(F.array(*[F.lit(z) for z in zones])).alias("zone_id"))
 
 
 def newest_requests(requests: DataFrame) -> DataFrame:
@@ -229,11 +231,33 @@ def grid_scaffold(sites: DataFrame, params: DataFrame) -> DataFrame:
 
 # -- completeness and regridding ------------------------------------------------
 
+def station_counts(current_solar: DataFrame) -> DataFrame:
+    """Stations (distinct distance_km) per route: one small row per route,
+    materialised and broadcast only after its size is checked."""
+    counts = current_solar.groupBy("route_id").agg(
+        F.count_distinct("distance_km").alias("n_stations"))
+    return broadcast_if_small(cut_lineage(counts, "station-counts"))
+
+
+def with_completeness(current_solar: DataFrame) -> DataFrame:
+    """Current rows with ``valid_time``, ``n_stations`` and one flag per
+    source measure: true when every station of the route has a value at
+    that valid time. Counting runs over a window per (route, valid_time), so
+    the rows are not joined back to an aggregate of themselves."""
+    cur = with_valid_time(current_solar)
+    at_time = Window.partitionBy("route_id", "valid_time")
+    counted = cur.join(station_counts(current_solar), "route_id").withColumns({
+        f"ok_{m}": F.count(m).over(at_time) == F.col("n_stations")
+        for m in COMPLETE_SLICE_MEASURES
+    })
+    return counted
+
+
 def complete_times(current_solar: DataFrame) -> DataFrame:
     """Per (route, valid_time): one flag per source measure, true when every
     station of the route has a value then."""
     cur = with_valid_time(current_solar)
-    stations = cur.groupBy("route_id").agg(F.count_distinct("distance_km").alias("n_stations"))
+    stations = station_counts(current_solar)
     per_time = cur.groupBy("route_id", "valid_time").agg(
         *[F.count(m).alias(f"_n_{m}") for m in COMPLETE_SLICE_MEASURES]
     )
@@ -263,19 +287,16 @@ def knots(current_solar: DataFrame, measures: dict[str, tuple[str, object]],
           use_complete_slices: bool = True) -> DataFrame:
     """Station knots: (route, station, valid_time) with each measure kept only
     at that measure's complete times (or everywhere when disabled)."""
-    cur = with_valid_time(current_solar)
-    values = cur.select(
-        "route_id", "distance_km", "valid_time",
-        *[expr.alias(name) for name, (_, expr) in measures.items()],
-    )
     if not use_complete_slices:
-        return values
-    flags = complete_times(current_solar)
-    joined = values.join(flags, ["route_id", "valid_time"])
-    return joined.select(
+        return with_valid_time(current_solar).select(
+            "route_id", "distance_km", "valid_time",
+            *[expr.alias(name) for name, (_, expr) in measures.items()],
+        )
+    flagged = with_completeness(current_solar)
+    return flagged.select(
         "route_id", "distance_km", "valid_time",
-        *[F.when(F.col(f"ok_{src}"), F.col(name)).alias(name)
-          for name, (src, _) in measures.items()],
+        *[F.when(F.col(f"ok_{src}"), expr).alias(name)
+          for name, (src, expr) in measures.items()],
     )
 
 

@@ -60,8 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -70,14 +68,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and continue from that table.
 
-    Used where a plan reads and then rewrites the same files, or where an
-    iterative plan would otherwise grow without bound.
+    Used where a plan reads and then rewrites the same files, where one
+    intermediate feeds several later stages, or where a plan would otherwise
+    grow without bound. A written table survives executor loss (unlike a
+    cached or locally checkpointed one), is columnar and compressed, and
+    carries size statistics for later join planning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Row bound under which a materialised lookup table is broadcast to every
