@@ -122,3 +122,18 @@ def clock_hhmm(local_time) -> Column:
     """Clock time as hour * 100 + minute."""
     t = _c(local_time)
     return (F.hour(t) * 100 + F.minute(t)).cast("int")
+
+
+def run_stamp(ts) -> Column:
+    """Issue time of a collector run: its start truncated to the minute."""
+    return F.date_trunc("minute", _c(ts))
+
+
+def version_stamp(ts) -> Column:
+    """Version label of a published grid: the UTC instant to the microsecond."""
+    return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def month_stamp(ts) -> Column:
+    """Month folder of a published grid version."""
+    return F.date_format(_c(ts), "yyyy-MM")

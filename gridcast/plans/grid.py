@@ -375,6 +375,9 @@ def pad_route_ends(rows: DataFrame, route_points: DataFrame, position: str = "di
     computed from ``rows``) and exploded into itself plus any end copies.
     """
     bounds = bounds if bounds is not None else route_bounds(rows, route_points, position)
+    # One row per route: materialised, then broadcast after a size check, so
+    # the grid is never shuffled by route (a busy route would be one task).
+    bounds = broadcast_if_small(cut_lineage(bounds, "route-bounds"))
     pos, lo, hi, end = F.col(position), F.col("_lo"), F.col("_hi"), F.col("_end")
     versions = F.array_compact(F.array(
         F.struct(pos.alias("d"), F.lit(False).alias("padded")),

@@ -941,6 +941,15 @@ def route_matrix(current_solar: DataFrame, route_id: str, measure: str = "dni")
     return one.groupBy("period_end").pivot("distance_km", stations).agg(F.first(measure))
 
 
+def from_matrix(matrix: DataFrame, measure: str = "dni") -> DataFrame:
+    """Back from a one-route wide table (``route_matrix``) to long rows of
+    (period_end, distance_km, measure), keeping empty cells as NULL."""
+    stations = [c for c in matrix.columns if c != "period_end"]
+    long = matrix.unpivot(["period_end"], [F.col(f"`{c}`").alias(c) for c in stations],
+                          "distance_km", measure)
+    return long.withColumn("distance_km", F.col("distance_km").cast("double"))
+
+
 def measure_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return measure_matrix(_current(spark, data_dir), "dni")

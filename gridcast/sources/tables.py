@@ -60,3 +60,12 @@ def recent_runs(df: DataFrame, now, lookback: str = "2 hours") -> DataFrame:
     """
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     return df.where(F.col("prediction_date") > now_col - F.expr(f"INTERVAL {lookback}"))
+
+
+def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Project ``df`` to ``columns``, failing with the names that are missing
+    instead of silently producing NULL columns."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise KeyError(f"missing columns: {', '.join(missing)}")
+    return df.select(*columns)

@@ -138,3 +138,37 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(df.where(F.col("route_id") == "r"))
     assert "ReadSchema: struct<route_id:string,dni:double>" in plan
     assert "PushedFilters: [IsNotNull(route_id), EqualTo(route_id,r)]" in plan
+
+
+def test_fetch_retries_and_keeps_failures(spark):
+    from gridcast.sources.fetch import fetch_requests
+
+    # A made-up fetch: site "a" is rate limited once, site "b" always fails.
+    def fake_fetch(req):
+        if req["site_name"] == "a":
+            return (200, "[]", None) if req["_try"] else (429, None, 0.0)
+        return 500, None, None
+
+    calls = {}
+
+    def fetch(req):
+        n = calls.get(req["site_name"], 0)
+        calls[req["site_name"]] = n + 1
+        return fake_fetch({**req, "_try": n})
+
+    reqs = spark.createDataFrame([("a", 3), ("b", 3)], "site_name string, max_attempts int")
+    got = {r.site_name: (r.status, r.attempts, r.payload) for r in
+           fetch_requests(reqs, fetch, parallelism=1, sleep=lambda s: None).collect()}
+    assert got == {"a": (200, 2, "[]"), "b": (500, 3, None)}
+
+
+def test_matrix_round_trip(spark):
+    from gridcast.plans.jobs import from_matrix, route_matrix
+
+    cur = spark.createDataFrame(
+        [("r", 1.0, T0, 5.0), ("r", 2.0, T0, None), ("r", 1.0, T0 + dt.timedelta(hours=1), 7.0)],
+        "route_id string, distance_km double, period_end timestamp, dni double")
+    wide = route_matrix(cur, "r")
+    back = {(r.period_end, r.distance_km): r.dni for r in from_matrix(wide).collect()}
+    assert back == {(T0, 1.0): 5.0, (T0, 2.0): None,
+                    (T0 + dt.timedelta(hours=1), 1.0): 7.0, (T0 + dt.timedelta(hours=1), 2.0): None}
