@@ -939,3 +939,14 @@ SELECT route_id, prediction_date, count(*) AS n_rows,
 FROM solar_feed GROUP BY route_id, prediction_date"""
 
 STREAM_CURRENT_FORECAST_UPSERT_SQL = CURRENT_SOLAR
+
+
+GRID_REQUEST_QUARANTINE_SQL = f"""
+SELECT route_id, request_id, zone_id, start_local, end_local, step_minutes, n_sites,
+       requested_at,
+       CASE WHEN zone_id IS NULL THEN 'missing_zone'
+            WHEN zone_id NOT IN (SELECT name FROM pg_timezone_names()) THEN 'unknown_zone'
+            ELSE 'window_ends_before_start' END AS reason
+FROM ({NEWEST_REQUEST}) q
+WHERE zone_id IS NULL OR zone_id NOT IN (SELECT name FROM pg_timezone_names())
+   OR end_local < start_local"""
