@@ -25,9 +25,15 @@ MET_COLUMNS = [
 ]
 
 
+def _isnan(c: str) -> str:
+    """NaN test that DuckDB cannot fold away from Parquet statistics (which
+    omit NaN): compare the value's text."""
+    return f"(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
 def _clean(table: str, columns: list[str], doubles: list[str]) -> str:
     cols = ", ".join(
-        f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in doubles else c
+        f"CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END AS {c}" if c in doubles else c
         for c in columns
     )
     return f"SELECT {cols} FROM {table}"
@@ -434,15 +440,15 @@ DUPLICATE_ROWS_REPORT_SQL = (
 
 
 def _nan(c: str) -> str:
-    return f"coalesce(isnan({c}), false)"
+    return f"coalesce({_isnan(c)}, false)"
 
 
 def _neg(c: str) -> str:
-    return f"coalesce({c} < 0 AND NOT isnan({c}), false)"
+    return f"coalesce({c} < 0 AND NOT {_isnan(c)}, false)"
 
 
 def _gt(a: str, b: str) -> str:
-    return f"coalesce({a} > {b} AND NOT isnan({a}) AND NOT isnan({b}), false)"
+    return f"coalesce({a} > {b} AND NOT {_isnan(a)} AND NOT {_isnan(b)}, false)"
 
 
 VALIDATE_ARCHIVE_ROWS_SQL = f"""
@@ -453,7 +459,7 @@ SELECT ingest_seq, route_id, prediction_date, reasons FROM (
     CASE WHEN {' OR '.join(_neg(c) for c in ['dni', 'dhi', 'dni10', 'dni90', 'dhi10', 'dhi90'])}
          THEN 'negative_irradiance' END,
     CASE WHEN {_gt('dni10', 'dni90')} OR {_gt('dhi10', 'dhi90')} THEN 'percentile_order' END,
-    CASE WHEN wind_dir_deg IS NOT NULL AND (isnan(wind_dir_deg) OR wind_dir_deg < 0
+    CASE WHEN wind_dir_deg IS NOT NULL AND ({_isnan('wind_dir_deg')} OR wind_dir_deg < 0
               OR wind_dir_deg > 360) THEN 'direction' END,
     CASE WHEN is_live AND (dni10 IS NOT NULL OR dni90 IS NOT NULL OR dhi10 IS NOT NULL
               OR dhi90 IS NOT NULL) THEN 'live_percentile' END
@@ -577,9 +583,9 @@ GROUP BY s.route_id"""
 
 
 def _fill(m: str) -> str:
-    lo = f"(SELECT (epoch_us(b.valid_time), b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time <= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time DESC LIMIT 1)"
-    hi = f"(SELECT (epoch_us(b.valid_time), b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time >= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time ASC LIMIT 1)"
-    return f"coalesce(a.{m}, (SELECT {_lerp('l[1]', 'l[2]', 'h[1]', 'h[2]', 'epoch_us(a.valid_time)')} FROM (SELECT {lo} AS l, {hi} AS h)))"
+    lo = f"(SELECT struct_pack(p := epoch_us(b.valid_time), v := b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time <= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time DESC LIMIT 1)"
+    hi = f"(SELECT struct_pack(p := epoch_us(b.valid_time), v := b.{m}) FROM merged b WHERE b.route_id = a.route_id AND b.distance_km = a.distance_km AND b.valid_time >= a.valid_time AND b.{m} IS NOT NULL ORDER BY b.valid_time ASC LIMIT 1)"
+    return f"coalesce(a.{m}, (SELECT {_lerp('l.p', 'l.v', 'h.p', 'h.v', 'epoch_us(a.valid_time)')} FROM (SELECT {lo} AS l, {hi} AS h)))"
 
 
 BLEND_SOLAR_MET_SQL = f"""
