@@ -217,12 +217,19 @@ def grid_time_spine(params: DataFrame) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a small driving table over all shuffle partitions before
+    each of its rows is exploded into many, so a busy route's rows are
+    generated by many tasks rather than by the one or two that read it."""
+    return rows.repartition(*keys)
+
+
 def grid_scaffold(sites: DataFrame, params: DataFrame) -> DataFrame:
     """Every distinct site distance of a route with every tick of its spine."""
     distinct_sites = sites.groupBy("route_id", "distance_km").agg(
         F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude")
     )
-    per_site = distinct_sites.join(params, "route_id")
+    per_site = spread(distinct_sites.join(params, "route_id"), ["route_id", "distance_km"])
     scaffold = _with_clock(_ticks(per_site))
     return scaffold.select(
         "route_id", "distance_km", "valid_time", "latitude", "longitude", "day", "time_hhmm",
@@ -319,7 +326,8 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
         "route_id", "distance_km",
         F.unix_micros("valid_time").alias("_t"), F.lit(False).alias("_target"), *names,
     )
-    station_ticks = _ticks(stations.join(params, "route_id")).select(
+    station_ticks = _ticks(spread(stations.join(params, "route_id"),
+                                  ["route_id", "distance_km"])).select(
         "route_id", "distance_km",
         F.unix_micros("valid_time").alias("_t"), F.lit(True).alias("_target"),
         *[F.lit(None).cast("double").alias(m) for m in names],

@@ -394,18 +394,32 @@ def dense_station_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     session.prepare(spark)
     r = routes(spark, data_dir)
-    current = cur.current_solar_forecast(solar(spark, data_dir), r)
-    times = current.select("route_id", "period_end").distinct()
-    stations = current.select("route_id", "distance_km").distinct()
-    cells = stations.join(times, "route_id")
+    current = session.cut_lineage(cur.current_solar_forecast(solar(spark, data_dir), r))
     values = current.select("route_id", "distance_km", "period_end", "dni",
                             F.lit(True).alias("present"))
-    return cells.join(values, ["route_id", "distance_km", "period_end"], "left").select(
+    return station_time_cells(current).join(
+        values, ["route_id", "distance_km", "period_end"], "left").select(
         "route_id", "period_end", "distance_km", "dni",
         F.coalesce("present", F.lit(False)).alias("present"),
     )
 
 
+def station_time_cells(current: DataFrame) -> DataFrame:
+    """Every (route, station, time) cell of a route's station-by-time table.
+
+    Each route's sorted time list is one array; station rows are spread over
+    the cluster and each explodes the array, so cells are generated in
+    parallel over stations rather than by a join on the route key alone.
+    """
+    from gridcast.plans.grid import spread
+
+    times = current.groupBy("route_id").agg(
+        F.array_sort(F.collect_set("period_end")).alias("_times"))
+    stations = current.select("route_id", "distance_km").distinct()
+    per_station = spread(stations.join(times, "route_id"), ["route_id", "distance_km"])
+    return per_station.select("route_id", "distance_km", F.explode("_times").alias("period_end"))
+
+
 def plan_fetch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridcast.plans import grid
 
@@ -921,9 +935,7 @@ def measure_matrix(current_solar: DataFrame, measure: str = "dni") -> DataFrame:
     A map keeps routes with different stations in one table; use
     ``route_matrix`` for real columns of a single route.
     """
-    times = current_solar.select("route_id", "period_end").distinct()
-    stations = current_solar.select("route_id", "distance_km").distinct()
-    cells = stations.join(times, "route_id").join(
+    cells = station_time_cells(current_solar).join(
         current_solar.select("route_id", "distance_km", "period_end", F.col(measure).alias("_v")),
         ["route_id", "distance_km", "period_end"], "left")
     return cells.groupBy("route_id", "period_end").agg(
@@ -952,4 +964,4 @@ def from_matrix(matrix: DataFrame, measure: str = "dni") -> DataFrame:
 
 def measure_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return measure_matrix(_current(spark, data_dir), "dni")
+    return measure_matrix(session.cut_lineage(_current(spark, data_dir)), "dni")
