@@ -41,35 +41,36 @@ def snap_spots(feed: DataFrame, route_points: DataFrame,
 
 
 def on_route_rows(feed: DataFrame, route_points: DataFrame,
-                  max_offset_deg: float = MAX_OFFSET_DEG) -> DataFrame:
+                  max_offset_deg: float = MAX_OFFSET_DEG,
+                  snapped: DataFrame | None = None) -> DataFrame:
     """Rows of spots within ``max_offset_deg`` of their route, each carrying
-    its station's ``distance_km``. Rows of other spots are dropped."""
-    stations = cut_lineage(
-        snap_spots(feed, route_points, max_offset_deg)
-        .where("on_route")
-        .select(*SPOT, "distance_km")
-    )
+    its station's ``distance_km``. Rows of other spots are dropped.
+    ``snapped`` (from ``snap_spots`` of the same feed) avoids snapping again."""
+    snapped = snapped if snapped is not None else snap_spots(feed, route_points, max_offset_deg)
+    stations = cut_lineage(snapped.where("on_route").select(*SPOT, "distance_km"))
     # One row per usable spot: broadcast when the checked count allows, so
     # the archive rows are not shuffled just to pick up their station.
     return feed.join(broadcast_if_small(stations), SPOT)
 
 
 def current_solar_forecast(solar: DataFrame, route_points: DataFrame,
-                           max_offset_deg: float = MAX_OFFSET_DEG) -> DataFrame:
+                           max_offset_deg: float = MAX_OFFSET_DEG,
+                           snapped: DataFrame | None = None) -> DataFrame:
     """Newest solar row per (route, station, period_end), whole row kept."""
-    rows = on_route_rows(solar, route_points, max_offset_deg)
+    rows = on_route_rows(solar, route_points, max_offset_deg, snapped)
     current = latest_by(rows, STATION_TIME, SOLAR_NEWEST,
                         columns=schemas.CURRENT_SOLAR_COLUMNS)
     return current.select(*schemas.CURRENT_SOLAR_COLUMNS)
 
 
 def current_met_forecast(met: DataFrame, route_points: DataFrame,
-                         max_offset_deg: float = MAX_OFFSET_DEG) -> DataFrame:
+                         max_offset_deg: float = MAX_OFFSET_DEG,
+                         snapped: DataFrame | None = None) -> DataFrame:
     """Newest met row per (route, station, period_end), whole row kept.
 
     Probe spots far from any route are dropped by the same offset rule.
     """
-    rows = on_route_rows(met, route_points, max_offset_deg)
+    rows = on_route_rows(met, route_points, max_offset_deg, snapped)
     current = latest_by(rows, STATION_TIME, MET_NEWEST, columns=schemas.CURRENT_MET_COLUMNS)
     return current.select(*schemas.CURRENT_MET_COLUMNS)
 

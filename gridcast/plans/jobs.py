@@ -148,13 +148,17 @@ def off_route_spots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_issue_per_feed(solar_df: DataFrame, met_df: DataFrame,
-                          route_points: DataFrame) -> DataFrame:
+                          route_points: DataFrame, solar_spots: DataFrame | None = None,
+                          met_spots: DataFrame | None = None) -> DataFrame:
+    """Newest issue and issue count per route and feed over usable spots.
+    ``solar_spots`` / ``met_spots`` are the feeds' snapped spots if known."""
     frames = []
-    for feed, rows in (("solar", solar_df), ("met", met_df)):
+    for feed, rows, spots in (("solar", solar_df, solar_spots), ("met", met_df, met_spots)):
+        spots = spots if spots is not None else cur.snap_spots(rows, route_points)
         # Reduce rows to distinct (spot, issue) before joining the spot flags.
         issues = rows.select(*cur.SPOT, "prediction_date").distinct()
         usable = issues.join(
-            cur.snap_spots(rows, route_points).where("on_route").select(*cur.SPOT), cur.SPOT
+            session.broadcast_if_small(spots.where("on_route").select(*cur.SPOT)), cur.SPOT
         )
         frames.append(usable.groupBy("route_id").agg(
             F.max("prediction_date").alias("latest_issue"),
@@ -197,8 +201,9 @@ class GridInputs:
             self.met = recent_runs(self.met, now, lookback)
         # Every grid stage reads the current forecast; it is materialised once
         # in the shared checkpoint folder. So are the small per-route tables.
+        self.solar_spots = cur.snap_spots(self.solar, self.route_points)
         self.current = session.cut_lineage(
-            cur.current_solar_forecast(self.solar, self.route_points))
+            cur.current_solar_forecast(self.solar, self.route_points, snapped=self.solar_spots))
         self.resolved, self.quarantine = grid.resolve_grid_requests(
             self.requests, grid.known_zones(spark))
         self.resolved = session.cut_lineage(self.resolved)
@@ -309,7 +314,7 @@ def grid_manifest_job(spark: SparkSession, data_dir: str, generated_at=None) ->
     session.prepare(spark)
     g = GridInputs(spark, data_dir)
     generated_at = generated_at or newest_issue(spark, data_dir, feeds=("solar", "met"))
-    issues = latest_issue_per_feed(g.solar, met(spark, data_dir), g.route_points)
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
     return grid.grid_manifest(g.scaffold, g.resolved, issues, generated_at)
 
 
@@ -827,7 +832,7 @@ def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
     g = GridInputs(spark, data_dir, only_routes=only_routes, now=now, lookback=lookback)
     grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
     log_missing_totals(missing_value_audit(grid))
-    issues = latest_issue_per_feed(g.solar, g.met, g.route_points)
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
     manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
     out = {
         "manifest": f"{out_root}/manifest",
@@ -884,7 +889,7 @@ def grid_text_export_job(spark: SparkSession, data_dir: str, out_root: str | Non
     out_root = out_root or session.scratch_path(spark, "grid-text")
     g = GridInputs(spark, data_dir)
     grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
-    issues = latest_issue_per_feed(g.solar, g.met, g.route_points)
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
     generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
     manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
     write_grid_text(grid, manifest, out_root)
