@@ -146,7 +146,10 @@ def sample_route_sites(route_points: DataFrame, requests: DataFrame) -> DataFram
 # -- time axis ------------------------------------------------------------------
 
 def with_valid_time(current: DataFrame) -> DataFrame:
-    """Add the centred valid time of each solar row."""
+    """Add the centred valid time of each solar row (rows that already carry
+    a ``valid_time``, such as blended series, keep it)."""
+    if "valid_time" in current.columns:
+        return current
     return current.withColumn("valid_time", fc.centre_time("period_end", "period"))
 
 
@@ -408,10 +411,24 @@ WEATHER_GRID_COLUMNS = [
 
 
 def weather_grid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
-                 route_points: DataFrame, use_complete_slices: bool = True) -> DataFrame:
+                 route_points: DataFrame, use_complete_slices: bool = True,
+                 blend_with: DataFrame | None = None) -> DataFrame:
     """Full grid rows: measures, wind direction, signed sun azimuth, apparent
-    sun elevation, coordinates and local clock, padded to the route ends."""
-    grid = regrid(current_solar, scaffold, params, use_complete_slices=use_complete_slices)
+    sun elevation, coordinates and local clock, padded to the route ends.
+
+    With ``blend_with`` (the current met forecast) the knots are the blended
+    series instead: solar first, met filling solar gaps, the met-only gaps of
+    shared measures filled in time. The stations of the two feeds differ, so
+    the complete-slice filter is not applied then.
+    """
+    source = current_solar
+    if blend_with is not None:
+        from gridcast.plans.reports import blend_solar_met
+
+        source = blend_solar_met(current_solar, blend_with,
+                                 carry=["dni10", "dni90", "dhi10", "dhi90"])
+        use_complete_slices = False
+    grid = regrid(source, scaffold, params, use_complete_slices=use_complete_slices)
     grid = with_wind_direction(grid)
     grid = with_sun_position(grid)
     grid = grid.withColumn("sun_azimuth_deg", fc.signed_azimuth("sun_azimuth_deg"))

@@ -202,6 +202,7 @@ class GridInputs:
         # Every grid stage reads the current forecast; it is materialised once
         # in the shared checkpoint folder. So are the small per-route tables.
         self.solar_spots = cur.snap_spots(self.solar, self.route_points)
+        self._met_spots = None
         self.current = session.cut_lineage(
             cur.current_solar_forecast(self.solar, self.route_points, snapped=self.solar_spots))
         self.resolved, self.quarantine = grid.resolve_grid_requests(
@@ -213,6 +214,14 @@ class GridInputs:
         self.scaffold = grid.grid_scaffold(self.sites, self.params)
 
 
+    @property
+    def met_spots(self) -> DataFrame:
+        """Snapped met spots, computed on first use."""
+        if self._met_spots is None:
+            self._met_spots = cur.snap_spots(self.met, self.route_points)
+        return self._met_spots
+
+
 def resolve_grid_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridcast.plans import grid
 
@@ -815,14 +824,16 @@ def stream_current_forecast_upsert_job(spark: SparkSession, data_dir: str,
 
 def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
                          generated_at=None, now=None, lookback: str = "2 hours",
-                         only_routes: list | None = None) -> dict[str, str]:
+                         only_routes: list | None = None, blend: bool = False) -> dict[str, str]:
     """The whole combine job for every route with a usable request.
 
     Reads both archives (only runs issued within ``lookback`` before ``now``
     when ``now`` is given), builds the weather grid, logs its missing cells,
     writes the manifest, the ordered text export and the published versions
     under ``out_root``. The grid is materialised once in the shared checkpoint
-    folder because four outputs read it. Returns the output locations.
+    folder because four outputs read it. With ``blend`` the met forecast
+    fills the solar forecast's gaps before regridding. Returns the output
+    locations.
     """
     from gridcast.plans import grid as gp
     from gridcast.sources.sinks import publish_grid, write_grid_text, write_table
@@ -830,9 +841,13 @@ def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
     session.prepare(spark)
     generated_at = generated_at or newest_issue(spark, data_dir, feeds=("solar", "met"))
     g = GridInputs(spark, data_dir, only_routes=only_routes, now=now, lookback=lookback)
-    grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
+    met_current = (cur.current_met_forecast(g.met, g.route_points, snapped=g.met_spots)
+                   if blend else None)
+    grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points,
+                                               blend_with=met_current))
     log_missing_totals(missing_value_audit(grid))
-    issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
+    issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots,
+                                   met_spots=g.met_spots)
     manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
     out = {
         "manifest": f"{out_root}/manifest",

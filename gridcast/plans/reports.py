@@ -279,15 +279,19 @@ def met_solar_agreement(current_solar: DataFrame, current_met: DataFrame) -> Dat
     )
 
 
-def blend_solar_met(current_solar: DataFrame, current_met: DataFrame) -> DataFrame:
+def blend_solar_met(current_solar: DataFrame, current_met: DataFrame,
+                    carry: list[str] | None = None) -> DataFrame:
     """Outer pairing of both providers on (route, station, valid time), shared
     measures taken from solar first, then met-only gaps filled linearly in
-    time per station (edges held). Wind direction is never filled."""
+    time per station (edges held). Wind direction is never filled.
+    ``carry`` names further solar columns to pass through (NULL on met-only
+    rows), such as the irradiance percentiles a grid needs."""
+    carry = carry or []
     key = ["route_id", "distance_km", "valid_time"]
     filled = ["air_temp_c", "pressure_hpa", "wind_10m_ms"]
     s = current_solar.select(
         "route_id", "distance_km", fc.centre_time("period_end", "period").alias("valid_time"),
-        F.lit(True).alias("_s"), "dni", "dhi",
+        F.lit(True).alias("_s"), "dni", "dhi", *carry,
         *[F.col(c).alias(f"s_{c}") for c in [*filled, "wind_dir_deg"]],
     )
     m = current_met.select(
@@ -298,12 +302,12 @@ def blend_solar_met(current_solar: DataFrame, current_met: DataFrame) -> DataFra
     source = (F.when(F.col("_s") & F.col("_m"), F.lit("both"))
               .when(F.col("_s"), F.lit("solar")).otherwise(F.lit("met")))
     merged = both.select(
-        *key, source.alias("source"), "dni", "dhi",
+        *key, source.alias("source"), "dni", "dhi", *carry,
         *[F.coalesce(f"s_{c}", f"m_{c}").alias(c) for c in [*filled, "wind_dir_deg"]],
         F.unix_micros("valid_time").alias("_t"),
     )
     out = fill_linear(merged, ["route_id", "distance_km"], "_t", filled)
-    return out.select(*key, "source", "dni", "dhi", *filled, "wind_dir_deg")
+    return out.select(*key, "source", "dni", "dhi", *filled, "wind_dir_deg", *carry)
 
 
 # -- geometry and archive structure ---------------------------------------------------

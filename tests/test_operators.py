@@ -287,3 +287,20 @@ def test_latest_by_picks_greatest_order(spark):
     df = spark.createDataFrame([("k", 1, "a"), ("k", 3, "b"), ("k", 2, "c")], "k string, o int, v string")
     assert latest_by(df, ["k"], ["o"]).first().v == "b"
 
+
+
+def test_blended_grid_fills_solar_gaps_from_met(spark):
+    solar = _current(spark, [(100, 0, {"dni": 1, "air_temp_c": 10}),
+                             (100, 100, {"dni": 3})])
+    met = spark.createDataFrame(
+        [("r", 100.0, BASE + dt.timedelta(minutes=100), BASE, 0.0, 0.0, 30.0, None, None, None, 1)],
+        ", ".join(f"{c} {t}" for c, t in zip(
+            schemas.CURRENT_MET_COLUMNS,
+            ["string", "double", "timestamp", "timestamp", "double", "double", "double",
+             "double", "double", "double", "long"])))
+    verts = spark.createDataFrame([("r", 0, 100.0, 0.0, 0.0)],
+                                  "route_id string, seq long, distance_km double, latitude double, longitude double")
+    out = grid.weather_grid(solar, _scaffold(spark, [(100, 50)]), _params(spark, -50, 25, 5),
+                            verts, blend_with=met).collect()
+    assert out[0].air_temp_c == pytest.approx(20)
+    assert out[0].dni == pytest.approx(2)
