@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import columns as fc
 from gridcast.session import broadcast_if_small, cut_lineage
 from gridcast.functions.sun import with_sun_position
-from gridcast.operators.interpolate import interpolate_targets
+from gridcast.operators.interpolate import interpolate_targets, lerp
 from gridcast.operators.latest import latest_by
 from gridcast.operators.snap import nearest_by_distance
 
@@ -223,8 +223,12 @@ def grid_time_spine(params: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-spread a small driving table over all shuffle partitions before
     each of its rows is exploded into many, so a busy route's rows are
-    generated by many tasks rather than by the one or two that read it."""
-    return rows.repartition(*keys)
+    generated by many tasks rather than by the one or two that read it.
+
+    The partition count is explicit: adaptive execution would otherwise merge
+    this tiny shuffle back into one partition before the explode."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, *keys)
 
 
 def grid_scaffold(sites: DataFrame, params: DataFrame) -> DataFrame:
@@ -341,6 +345,8 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
 
     scaffold_cols = [c for c in scaffold.columns]
     extra = [c for c in scaffold_cols if c not in ("route_id", "distance_km", "valid_time")]
+    if use_complete_slices:
+        return _distance_pass_by_brackets(at_ticks, stations, scaffold, extra, names)
     station_rows = at_ticks.select(
         "route_id", F.col("_t"), F.col("distance_km").alias("_d"), F.lit(False).alias("_target"),
         *[F.lit(None).cast(scaffold.schema[c].dataType).alias(c) for c in extra], *names,
@@ -359,6 +365,54 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
     )
 
 
+def station_brackets(stations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per route and site distance: the 1-based positions (in the route's
+    stations sorted by distance) and distances of the nearest station at or
+    below and at or above the site; NULL where there is none. One ordered
+    pass per route over its stations and sites, both small."""
+    from pyspark.sql import Window
+
+    ranked = stations.withColumn(
+        "_i", F.row_number().over(Window.partitionBy("route_id").orderBy("distance_km")))
+    rows = ranked.select("route_id", F.col("distance_km").alias("_d"), "_i",
+                         F.lit(False).alias("_site")).unionByName(
+        sites.select("route_id", F.col("distance_km").alias("_d"),
+                     F.lit(None).cast("int").alias("_i"), F.lit(True).alias("_site")))
+    up = Window.partitionBy("route_id").orderBy(F.col("_d").asc(), F.col("_site").asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy("route_id").orderBy(F.col("_d").desc(), F.col("_site").asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({
+        "_i0": F.last("_i", True).over(up),
+        "_i1": F.last("_i", True).over(down),
+    }).where("_site").select("route_id", F.col("_d").alias("distance_km"), "_i0", "_i1")
+
+
+def _distance_pass_by_brackets(at_ticks: DataFrame, stations: DataFrame, scaffold: DataFrame,
+                               extra: list[str], names: list[str]) -> DataFrame:
+    """Distance pass when every station has a value at every tick for each
+    measure that has any knots (true with complete slices): a site's
+    bracketing stations are then the same at every tick of its route.
+
+    Station values are gathered per (route, tick) into one array sorted by
+    distance; each scaffold row joins its tick's array once and reads the two
+    bracketing stations by position. This replaces sorting the whole grid
+    twice with one join on (route, tick)."""
+    sites = scaffold.select("route_id", "distance_km").distinct()
+    brackets = broadcast_if_small(cut_lineage(station_brackets(stations, sites), "brackets"))
+    per_tick = at_ticks.groupBy("route_id", "_t").agg(F.sort_array(F.collect_list(
+        F.struct(F.col("distance_km").alias("d"), *names))).alias("_arr"))
+    rows = scaffold.withColumn("_t", F.unix_micros("valid_time")).join(
+        brackets, ["route_id", "distance_km"], "left").join(per_tick, ["route_id", "_t"], "left")
+    lo = F.try_element_at("_arr", F.col("_i0"))
+    hi = F.try_element_at("_arr", F.col("_i1"))
+    x = F.col("distance_km")
+    return rows.select(
+        "route_id", "distance_km", "valid_time", *extra,
+        *[lerp(lo["d"], lo[m], hi["d"], hi[m], x).alias(m) for m in names],
+    )
+
+
 def with_wind_direction(grid: DataFrame) -> DataFrame:
     x, y = F.col("wind_x"), F.col("wind_y")
     return grid.withColumn(
