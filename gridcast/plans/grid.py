@@ -329,10 +329,10 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
     k = knots(current_solar, measures, use_complete_slices)
     stations = current_solar.select("route_id", "distance_km").distinct()
 
-    knot_rows = k.select(
+    knot_rows = trim_knots(k.select(
         "route_id", "distance_km",
         F.unix_micros("valid_time").alias("_t"), F.lit(False).alias("_target"), *names,
-    )
+    ), params, names)
     station_ticks = _ticks(spread(stations.join(params, "route_id"),
                                   ["route_id", "distance_km"])).select(
         "route_id", "distance_km",
@@ -365,6 +365,38 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
     )
 
 
+def trim_knots(knot_rows: DataFrame, params: DataFrame, names: list[str]) -> DataFrame:
+    """Keep only the knots a route's ticks can use.
+
+    A tick's bracketing knots lie inside the tick range, or are a station's
+    last knot at or before the first tick or its first knot at or after the
+    last tick (per measure). Every knot between the earliest such "before"
+    and the latest such "after" is kept, everything outside is dropped, so the
+    time pass costs as much as the grid window, not the archive's history.
+    Routes without ticks keep no knots.
+    """
+    step_us = F.col("step_minutes").cast("long") * 60_000_000
+    window = broadcast_if_small(params.select(
+        "route_id", F.unix_micros("start_utc").alias("_s"),
+        (F.unix_micros("start_utc") + (F.col("n_ticks") - 1) * step_us).alias("_e"),
+    ).where(F.col("n_ticks") > 0))
+    rows = cut_lineage(knot_rows.join(window, "route_id"), "knots")
+    t, start, end = F.col("_t"), F.col("_s"), F.col("_e")
+    def fold(pick, cols):
+        return cols[0] if len(cols) == 1 else pick(*cols)
+
+    bounds = rows.groupBy("route_id", "distance_km").agg(
+        fold(F.least, [F.max(F.when(F.col(m).isNotNull() & (t <= start), t))
+                       for m in names]).alias("_lo"),
+        fold(F.greatest, [F.min(F.when(F.col(m).isNotNull() & (t >= end), t))
+                          for m in names]).alias("_hi"),
+    )
+    kept = rows.join(broadcast_if_small(cut_lineage(bounds, "knot-bounds")),
+                     ["route_id", "distance_km"]).where(
+        (F.col("_lo").isNull() | (t >= F.col("_lo"))) & (F.col("_hi").isNull() | (t <= F.col("_hi"))))
+    return kept.drop("_s", "_e", "_lo", "_hi")
+
+
 def station_brackets(stations: DataFrame, sites: DataFrame) -> DataFrame:
     """Per route and site distance: the 1-based positions (in the route's
     stations sorted by distance) and distances of the nearest station at or

@@ -304,3 +304,10 @@ def test_blended_grid_fills_solar_gaps_from_met(spark):
                             verts, blend_with=met).collect()
     assert out[0].air_temp_c == pytest.approx(20)
     assert out[0].dni == pytest.approx(2)
+
+
+def test_knots_outside_the_ticks_still_bracket_the_edges(spark):
+    knots = [(100, -500, 0), (100, 0, 100), (100, 100, 300), (100, 900, 9999)]
+    got = _regrid_dni(spark, knots, [(100, -50), (100, 25)])
+    assert got[(100.0, -50)] == pytest.approx(90)
+    assert got[(100.0, 25)] == pytest.approx(150)
