@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import columns as fc
-from gridcast.session import broadcast_if_small, cut_lineage
+from gridcast.session import cut_lineage
 from gridcast.functions.sun import with_sun_position
 from gridcast.operators.interpolate import interpolate_targets, lerp
 from gridcast.operators.latest import latest_by
@@ -250,7 +250,7 @@ def station_counts(current_solar: DataFrame) -> DataFrame:
     materialised and broadcast only after its size is checked."""
     counts = current_solar.groupBy("route_id").agg(
         F.count_distinct("distance_km").alias("n_stations"))
-    return broadcast_if_small(cut_lineage(counts, "station-counts"))
+    return cut_lineage(counts, "station-counts")
 
 
 def with_completeness(current_solar: DataFrame) -> DataFrame:
@@ -376,10 +376,10 @@ def trim_knots(knot_rows: DataFrame, params: DataFrame, names: list[str]) -> Dat
     Routes without ticks keep no knots.
     """
     step_us = F.col("step_minutes").cast("long") * 60_000_000
-    window = broadcast_if_small(params.select(
+    window = params.select(
         "route_id", F.unix_micros("start_utc").alias("_s"),
         (F.unix_micros("start_utc") + (F.col("n_ticks") - 1) * step_us).alias("_e"),
-    ).where(F.col("n_ticks") > 0))
+    ).where(F.col("n_ticks") > 0)
     rows = cut_lineage(knot_rows.join(window, "route_id"), "knots")
     t, start, end = F.col("_t"), F.col("_s"), F.col("_e")
     def fold(pick, cols):
@@ -391,7 +391,7 @@ def trim_knots(knot_rows: DataFrame, params: DataFrame, names: list[str]) -> Dat
         fold(F.greatest, [F.min(F.when(F.col(m).isNotNull() & (t >= end), t))
                           for m in names]).alias("_hi"),
     )
-    kept = rows.join(broadcast_if_small(cut_lineage(bounds, "knot-bounds")),
+    kept = rows.join(cut_lineage(bounds, "knot-bounds"),
                      ["route_id", "distance_km"]).where(
         (F.col("_lo").isNull() | (t >= F.col("_lo"))) & (F.col("_hi").isNull() | (t <= F.col("_hi"))))
     return kept.drop("_s", "_e", "_lo", "_hi")
@@ -431,7 +431,7 @@ def _distance_pass_by_brackets(at_ticks: DataFrame, stations: DataFrame, scaffol
     bracketing stations by position. This replaces sorting the whole grid
     twice with one join on (route, tick)."""
     sites = scaffold.select("route_id", "distance_km").distinct()
-    brackets = broadcast_if_small(cut_lineage(station_brackets(stations, sites), "brackets"))
+    brackets = cut_lineage(station_brackets(stations, sites), "brackets")
     per_tick = at_ticks.groupBy("route_id", "_t").agg(F.sort_array(F.collect_list(
         F.struct(F.col("distance_km").alias("d"), *names))).alias("_arr"))
     rows = scaffold.withColumn("_t", F.unix_micros("valid_time")).join(
@@ -474,7 +474,7 @@ def pad_route_ends(rows: DataFrame, route_points: DataFrame, position: str = "di
     bounds = bounds if bounds is not None else route_bounds(rows, route_points, position)
     # One row per route: materialised, then broadcast after a size check, so
     # the grid is never shuffled by route (a busy route would be one task).
-    bounds = broadcast_if_small(cut_lineage(bounds, "route-bounds"))
+    bounds = cut_lineage(bounds, "route-bounds")
     pos, lo, hi, end = F.col(position), F.col("_lo"), F.col("_hi"), F.col("_end")
     versions = F.array_compact(F.array(
         F.struct(pos.alias("d"), F.lit(False).alias("padded")),

@@ -158,7 +158,7 @@ def latest_issue_per_feed(solar_df: DataFrame, met_df: DataFrame,
         # Reduce rows to distinct (spot, issue) before joining the spot flags.
         issues = rows.select(*cur.SPOT, "prediction_date").distinct()
         usable = issues.join(
-            session.broadcast_if_small(spots.where("on_route").select(*cur.SPOT)), cur.SPOT
+            spots.where("on_route").select(*cur.SPOT), cur.SPOT
         )
         frames.append(usable.groupBy("route_id").agg(
             F.max("prediction_date").alias("latest_issue"),

@@ -12,13 +12,15 @@ losing data another stage still needs.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SCRATCH_CONF = "spark.gridcast.scratch.dir"
+RUN_ID = uuid.uuid4().hex[:12]
 
 
 def builder(app_name: str = "gridcast", master: str | None = None) -> SparkSession.Builder:
@@ -53,19 +55,38 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it; only when it is unset (a local session, as in tests)
-    is a private folder created and registered.
+    A cluster has to name one, since executors and driver share no local disk.
+    A local session without the setting gets a private folder, remembered
+    under ``spark.gridcast.scratch.dir`` for the rest of the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(SCRATCH_CONF, None)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all of {master} can reach")
         root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(SCRATCH_CONF, root)
     return root.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This application's own folder under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/gridcast-{spark.sparkContext.applicationId}-{RUN_ID}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique location under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique location in this run's own folder."""
+    return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables this run has written.
+
+    Call it once the results are stored: DataFrames built earlier in the run
+    may still read those tables.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(run_folder(spark))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -82,18 +103,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-# Row bound under which a materialised lookup table is broadcast to every
-# task; above it the join shuffles both sides instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its size.
-
-    ``df`` should be materialised (see ``cut_lineage``) so counting it is a
-    cheap scan. Tables over ``max_rows`` are returned as they are and joined
-    by shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
