@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from gridcast import session
 from gridcast.llm import texts
 
-STATE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without the 4 MB that each of many small stores would reserve.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Rows of one group whose texts are compared within one task.
 ROWS_PER_SLICE = 200
 
@@ -48,7 +51,8 @@ def stream_originals(spark: SparkSession, prints: str, root: str) -> DataFrame:
     the new state of the keys it touched under its own batch id, so a replayed
     batch replaces its rows instead of repeating them.
     """
-    spark.conf.set(STATE_CONF, ROCKSDB)
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     # Rows without an id come last: any row with one is kept before them.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content_file"))
     state = (
