@@ -27,6 +27,7 @@ from math import lgamma
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ BURN_IN, DRAWS = 2, 4
 #: Rounds in which buckets draw tables and then learn each other's totals.
 ROUNDS = 3
 DISCOUNT, PARENT_DISCOUNT = 0.5, 0.7
+#: Log probabilities travel as whole numbers of this part.
+LOG_STEPS = 4096.0
 #: Table counts of up to this many customers are drawn exactly.
 EXACT = 40
 END = b""
@@ -54,6 +57,18 @@ class Numbers(dict):
         return number
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The array's bytes, place by place and compressed: most high ones are 0."""
+    places = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(places.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    places = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 # --- Restaurants ---------------------------------------------------------
 
 
@@ -148,17 +163,20 @@ def chunk_rows(numbers: Numbers, tokens: array, doc_ids: list, lengths: list, he
     pairs_of = np.bincount(pair_word, minlength=len(words)).astype(np.uint32)
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     pair_edges = np.searchsorted(pair_word, edges)
+    # Scores are sums, so a text's pairs may be sorted; their steps are small.
+    at = np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(pairs) + at) % len(pairs)
+    steps = np.diff(at, prepend=0).astype(np.uint32)
     used = [b for b in range(buckets) if edges[b] < edges[b + 1]]
     n, chunk = len(used), uuid.uuid4().hex
     ordered = [words[i] for i in order]
-    cut = lambda values, ends: [values[ends[b] : ends[b + 1]].tobytes() for b in used]
+    cut = lambda values, ends: [packed(values[ends[b] : ends[b + 1]]) for b in used]
     return {
         "chunk": [chunk] * (n + 1), "bucket": [*used, -1],
-        "words": [*(b" ".join(ordered[edges[b] : edges[b + 1]]) for b in used), None],
+        "words": [*(zstandard.compress(b" ".join(ordered[edges[b] : edges[b + 1]]), 1) for b in used), None],
         "pairs_of": [*cut(pairs_of, edges), None], "contexts": [*cut(contexts, pair_edges), None],
         "trained": [*cut(trained, pair_edges), None],
         "doc_ids": [None] * n + [doc_ids], "lengths": [None] * n + [lengths], "held_out": [None] * n + [held],
-        "tokens": [None] * n + [at.astype(np.int32).tobytes()],
+        "tokens": [None] * n + [packed(steps)],
     }
 
 
@@ -212,23 +230,12 @@ class Totals:
         return 1 / (self.distinct + 1)
 
 
-class Bucket:
-    """The restaurants' customers for the words of one bucket."""
+class Restaurants:
+    """The customers of one bucket's words, by word and context."""
 
-    def __init__(self, rows: pd.DataFrame):
-        numbers = Numbers()
-        self.asked = []
-        for row in rows.itertuples():
-            own = np.fromiter(map(numbers.__getitem__, row.words.split(b" ")), dtype=np.int64)
-            pairs_of = np.frombuffer(row.pairs_of, dtype=np.uint32)
-            key = np.repeat(own, pairs_of) * CONTEXTS + np.frombuffer(row.contexts, dtype=np.uint16)
-            self.asked.append((own, key, np.frombuffer(row.trained, dtype=np.uint32)))
-        self.words = list(numbers)
-        self.keys, at = np.unique(np.concatenate([k for _, k, _ in self.asked]), return_inverse=True)
-        self.counts = np.bincount(at, weights=np.concatenate([n for _, _, n in self.asked]), minlength=len(self.keys))
-        self.word, self.context = self.keys // CONTEXTS, self.keys % CONTEXTS
-        self.of_word = np.bincount(self.word, weights=self.counts, minlength=len(self.words))
-        self.at = np.split(at, np.cumsum([len(k) for _, k, _ in self.asked])[:-1])
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, n_words: int):
+        self.word, self.context = keys // CONTEXTS, keys % CONTEXTS
+        self.counts, self.n_words = counts, n_words
 
     def draws(self, totals: Totals, seed: int):
         """After the burn-in, yield tables per pair, customers and tables per
@@ -239,7 +246,7 @@ class Bucket:
         parent_new = s.parent_strength + PARENT_DISCOUNT * s.parent_tables
         new = (s.strength + DISCOUNT * s.tables)[self.context]
         for sweep in range(BURN_IN + DRAWS):
-            customers = np.bincount(self.word, weights=tables, minlength=len(self.words))
+            customers = np.bincount(self.word, weights=tables, minlength=self.n_words)
             parent_tables = parents.draw(customers, np.full(len(customers), parent_new * s.base))
             held = np.maximum(customers - PARENT_DISCOUNT * parent_tables, 0)
             chance = (held + parent_new * s.base) / (s.parent_strength + s.parent_customers)
@@ -248,7 +255,36 @@ class Bucket:
             tables = seats.draw(self.counts, new * chance[self.word])
 
 
-def sum_up(bucket: Bucket, totals: Totals | None, seed: int) -> pd.DataFrame:
+class Bucket:
+    """What all chunks ask of one bucket, and its restaurants."""
+
+    def __init__(self, rows: pd.DataFrame):
+        numbers, keys, counts = Numbers(), [], []
+        self.asked = []
+        for row in rows.itertuples():
+            own = np.fromiter(map(numbers.__getitem__, zstandard.decompress(row.words).split(b" ")), dtype=np.int64)
+            self.asked.append(own)
+            keys.append(np.repeat(own, unpacked(row.pairs_of, np.uint32)) * CONTEXTS + unpacked(row.contexts, np.uint16))
+            counts.append(unpacked(row.trained, np.uint32))
+        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(at, weights=np.concatenate(counts), minlength=len(self.keys))
+        self.restaurants = Restaurants(self.keys, counts, len(numbers))
+        self.of_word = np.bincount(self.restaurants.word, weights=counts, minlength=len(numbers))
+        self.at = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+
+
+def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """One bucket's restaurants as a row; pairs without customers are left out."""
+    found = Bucket(rows)
+    used = found.restaurants.counts > 0
+    steps = np.diff(found.keys[used], prepend=0).astype(np.uint64)
+    return pd.DataFrame({
+        "bucket": key, "n_words": [len(found.of_word)], "keys": [packed(steps)],
+        "counts": [packed(found.restaurants.counts[used].astype(np.uint64))],
+    })
+
+
+def sum_up(bucket: Restaurants, totals: Totals | None, seed: int) -> pd.DataFrame:
     """One bucket's part of the totals, as (kind, key, value).
 
     Without earlier totals, all customers of a pair share one table.
@@ -256,21 +292,25 @@ def sum_up(bucket: Bucket, totals: Totals | None, seed: int) -> pd.DataFrame:
     by_context = lambda values: np.bincount(bucket.context, weights=values, minlength=CONTEXTS)
     if totals is None:
         tables = np.minimum(bucket.counts, 1)
-        customers = np.bincount(bucket.word, weights=tables, minlength=len(bucket.words))
+        customers = np.bincount(bucket.word, weights=tables, minlength=bucket.n_words)
         parent_tables = np.minimum(customers, 1)
     else:
         for tables, customers, parent_tables, _ in bucket.draws(totals, seed):
             pass
     parts = [
         ("customers", np.arange(CONTEXTS), by_context(bucket.counts)), ("tables", np.arange(CONTEXTS), by_context(tables)),
-        ("counts", np.arange(4), [bucket.counts.sum(), np.count_nonzero(bucket.of_word), customers.sum(), parent_tables.sum()]),
+        ("counts", np.arange(4), [bucket.counts.sum(), len(np.unique(bucket.word)), customers.sum(), parent_tables.sum()]),
     ]
     return pd.concat([pd.DataFrame({"kind": k, "key": i, "value": np.asarray(v, dtype=float)}) for k, i, v in parts])
 
 
 def with_totals(shared: Broadcast, turn: int):
-    def work(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return sum_up(Bucket(group), shared.value, int(key[0]) * ROUNDS + turn)
+    def work(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                keys = np.cumsum(unpacked(row.keys, np.uint64)).astype(np.int64)
+                bucket = Restaurants(keys, unpacked(row.counts, np.uint64).astype(float), row.n_words)
+                yield sum_up(bucket, shared.value, row.bucket * ROUNDS + turn)
 
     return work
 
@@ -278,9 +318,12 @@ def with_totals(shared: Broadcast, turn: int):
 def find_totals(rows: DataFrame) -> Totals:
     """Let the buckets draw tables in rounds, each knowing the last totals."""
     spark, totals = rows.sparkSession, None
+    restaurants = cut_lineage(
+        rows.groupBy("bucket").applyInPandas(merged, "bucket int, n_words bigint, keys binary, counts binary"), "restaurants"
+    )
     for turn in range(ROUNDS):
         summing = with_totals(spark.sparkContext.broadcast(totals), turn)
-        parts = rows.groupBy("bucket").applyInPandas(summing, "kind string, key bigint, value double")
+        parts = restaurants.mapInPandas(summing, "kind string, key bigint, value double")
         # Two rows per context and four more.
         found = parts.groupBy("kind", "key").agg(F.sum("value").alias("value")).toPandas().sort_values(["kind", "key"])
         of = {kind: part["value"].to_numpy() for kind, part in found.groupby("kind")}
@@ -302,16 +345,18 @@ def answer(rows: DataFrame, totals: Totals) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(totals)  # two numbers per context
 
     def work(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        totals, bucket = shared.value, Bucket(group)
+        totals, found = shared.value, Bucket(group)
+        bucket = found.restaurants
         new = (totals.strength + DISCOUNT * totals.tables)[bucket.context]
-        chance = np.zeros(len(bucket.keys))
+        chance = np.zeros(len(found.keys))
         for tables, _, _, parent in bucket.draws(totals, seed=int(key[0])):
             chance += np.maximum(bucket.counts - DISCOUNT * tables, 0) + new * parent[bucket.word]
-        logs = np.log10(chance / DRAWS / (totals.strength + totals.customers)[bucket.context]).astype(np.float32)
+        logs = np.log10(chance / DRAWS / (totals.strength + totals.customers)[bucket.context])
+        logs = np.rint(logs * -LOG_STEPS).astype(np.uint32)
         return pd.DataFrame({
             "chunk": group["chunk"], "bucket": group["bucket"], "pairs_of": group["pairs_of"],
-            "counts": [bucket.of_word[own].astype(np.int64).tobytes() for own, _, _ in bucket.asked],
-            "logs": [logs[at].tobytes() for at in bucket.at],
+            "counts": [packed(found.of_word[own].astype(np.uint64)) for own in found.asked],
+            "logs": [packed(logs[at]) for at in found.at],
         })
 
     return rows.groupBy("bucket").applyInPandas(work, ANSWER_SCHEMA)
@@ -323,10 +368,10 @@ def add_up(bodies: DataFrame, answers: DataFrame, totals: Totals) -> DataFrame:
 
     def work(key: tuple, texts_: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values("bucket")
-        whole = lambda column, kind: np.frombuffer(b"".join(found[column]), dtype=kind)
-        counts = np.repeat(whole("counts", np.int64), whole("pairs_of", np.uint32))
+        whole = lambda column, kind: np.concatenate([unpacked(v, kind) for v in found[column]])
+        counts = np.repeat(whole("counts", np.uint64), whole("pairs_of", np.uint32))
         body = texts_.iloc[0]
-        at = np.frombuffer(body["tokens"], dtype=np.int32)
+        at = np.cumsum(unpacked(body["tokens"], np.uint32), dtype=np.uint32)
         lengths = np.asarray(body["lengths"])
         starts = np.cumsum(lengths) - lengths
         add = lambda values: np.add.reduceat(values[at], starts)
@@ -334,7 +379,7 @@ def add_up(bodies: DataFrame, answers: DataFrame, totals: Totals) -> DataFrame:
             "doc_id": pd.array(body["doc_ids"], dtype="Int64"), "held_out": body["held_out"], "n_tokens": lengths,
             "n_known": add((counts > 0).astype(np.int64)), "train_tokens": n,
             "base_score": add(np.log10(counts + 1.0)) - lengths * per_token,
-            "score": add(whole("logs", np.float32).astype(float)),
+            "score": add(whole("logs", np.uint32) / -LOG_STEPS),
         })
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
