@@ -21,6 +21,9 @@ from gridcast.llm import texts
 COLUMNS = 4096
 UNKNOWN = "und"
 LETTER = re.compile(rb"[A-Za-z]")
+#: ASCII letters in lower case; digits, marks and symbols, which no language
+#: owns, become spaces.
+LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,9 @@ class Centroids:
 
 
 def trigrams(text: bytes) -> np.ndarray:
-    """Counts of hashed byte trigrams of the whole text."""
-    b = np.frombuffer(b" " + text.lower() + b" ", dtype=np.uint8).astype(np.uint32)
+    """Counts of hashed byte trigrams of the whole text's letters."""
+    letters = b" ".join(text.translate(LETTERS).split())
+    b = np.frombuffer(b" " + letters + b" ", dtype=np.uint8).astype(np.uint32)
     if len(b) < 3:
         return np.zeros(COLUMNS, dtype=np.int64)
     h = b[:-2] * np.uint32(2654435761) + b[1:-1] * np.uint32(2246822519) + b[2:] * np.uint32(3266489917)
