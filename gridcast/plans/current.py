@@ -47,11 +47,9 @@ def on_route_rows(feed: DataFrame, route_points: DataFrame,
     its station's ``distance_km``. Rows of other spots are dropped.
     ``snapped`` (from ``snap_spots`` of the same feed) avoids snapping again."""
     snapped = snapped if snapped is not None else snap_spots(feed, route_points, max_offset_deg)
-    # ``snapped`` is already a written table, so the filter below is cheap to
-    # count for the broadcast check.
     stations = snapped.where("on_route").select(*SPOT, "distance_km")
-    # One row per usable spot: broadcast when the checked count allows, so
-    # the archive rows are not shuffled just to pick up their station.
+    # One row per usable spot, from a written table: Spark knows its size and
+    # broadcasts it while it is small.
     return feed.join(stations, SPOT)
 
 

@@ -67,7 +67,7 @@ GRID_KEY = ["route_id", "distance_km", "valid_time"]
 
 def known_zones(spark: SparkSession) -> DataFrame:
     """IANA zone ids known to the runtime, as a one-column table (a few
-    hundred rows, a fixed bound, so it is safe to broadcast)."""
+    hundred rows)."""
     zones = sorted(zoneinfo.available_timezones())
     # Built from literals so the table is planned in the JVM, not in Python.
     return spark.range(1).select(F.explode(F.array(*[F.lit(z) for z in zones])).alias("zone_id"))
@@ -86,7 +86,7 @@ def resolve_grid_requests(requests: DataFrame, zones: DataFrame) -> tuple[DataFr
     """
     newest = newest_requests(requests)
     checked = newest.join(
-        F.broadcast(zones.select("zone_id", F.lit(True).alias("_known"))), "zone_id", "left"
+        zones.select("zone_id", F.lit(True).alias("_known")), "zone_id", "left"
     )
     reason = (
         F.when(F.col("zone_id").isNull(), F.lit("missing_zone"))
@@ -247,7 +247,7 @@ def grid_scaffold(sites: DataFrame, params: DataFrame) -> DataFrame:
 
 def station_counts(current_solar: DataFrame) -> DataFrame:
     """Stations (distinct distance_km) per route: one small row per route,
-    materialised and broadcast only after its size is checked."""
+    written once, so that later joins know its size."""
     counts = current_solar.groupBy("route_id").agg(
         F.count_distinct("distance_km").alias("n_stations"))
     return cut_lineage(counts, "station-counts")
@@ -472,8 +472,8 @@ def pad_route_ends(rows: DataFrame, route_points: DataFrame, position: str = "di
     computed from ``rows``) and exploded into itself plus any end copies.
     """
     bounds = bounds if bounds is not None else route_bounds(rows, route_points, position)
-    # One row per route: materialised, then broadcast after a size check, so
-    # the grid is never shuffled by route (a busy route would be one task).
+    # One row per route: written first, so that Spark knows its size
+    # and need not shuffle the grid by route (a busy route would be one task).
     bounds = cut_lineage(bounds, "route-bounds")
     pos, lo, hi, end = F.col(position), F.col("_lo"), F.col("_hi"), F.col("_end")
     versions = F.array_compact(F.array(

@@ -439,8 +439,7 @@ def plan_fetch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     session.prepare(spark)
     sites = grid.sample_route_sites(routes(spark, data_dir), requests(spark, data_dir))
-    # The endpoint list is a fixed, tiny dimension: broadcasting it is bounded.
-    eps = F.broadcast(endpoints(spark, data_dir))
+    eps = endpoints(spark, data_dir)
     return sites.crossJoin(eps).select(
         "route_id", "target_index", "site_name", "latitude", "longitude",
         "endpoint", "hours", "period", "max_attempts",

@@ -172,3 +172,38 @@ def test_matrix_round_trip(spark):
     back = {(r.period_end, r.distance_km): r.dni for r in from_matrix(wide).collect()}
     assert back == {(T0, 1.0): 5.0, (T0, 2.0): None,
                     (T0 + dt.timedelta(hours=1), 1.0): 7.0, (T0 + dt.timedelta(hours=1), 2.0): None}
+
+
+def test_fetch_takes_null_limits_and_exceptions(spark):
+    """A made-up fetch that raises for one site."""
+    from gridcast.sources.fetch import fetch_requests
+
+    def fetch(req):
+        if req["site_name"] == "bad":
+            raise OSError("no route")
+        return 200, "[]", None
+
+    reqs = spark.createDataFrame([("good", None), ("bad", 2)], "site_name string, max_attempts int")
+    got = {r.site_name: (r.status, r.attempts, r.payload) for r in fetch_requests(reqs, fetch, parallelism=1).collect()}
+    assert got == {"good": (200, 1, "[]"), "bad": (None, 2, None)}
+
+
+def test_runs_never_share_request_ids(spark):
+    from gridcast.sources.fetch import stamp_responses
+
+    responses = spark.range(50).repartition(4)
+    first = spark.createDataFrame(stamp_responses(responses, "2024-05-01 10:00:00").toPandas())
+    second = stamp_responses(responses, "2024-05-01 11:00:00", first)
+    ids = [r.request_id for r in first.select("request_id").union(second.select("request_id")).collect()]
+    assert len(set(ids)) == 100 and max(ids) < 100 * 1024
+
+
+def test_overlong_response_is_an_error(spark, monkeypatch):
+    import pytest
+    from compare import data_dir
+    from gridcast.sources import payloads as pl
+    from gridcast.sources.tables import read_table
+
+    monkeypatch.setattr(pl, "SEQ_STRIDE", 1)
+    with pytest.raises(Exception, match="more than 1 periods"):
+        pl.solar_archive_rows(read_table(spark, data_dir("odd"), "fetch_payloads")).collect()

@@ -109,3 +109,15 @@ def test_late_arrivals_equals_pairwise_definition(spark):
         if n:
             want[(a.route_id, a.prediction_date)] = n
     assert got == want
+
+
+def test_stream_reads_tables_stored_as_folders(spark, scratch):
+    raw = read_table(spark, data_dir("odd"), "fetch_payloads")
+    _drop(raw, os.path.join(scratch, "file", "fetch_payloads.parquet"))
+    raw.repartition(3).write.parquet(os.path.join(scratch, "folder", "fetch_payloads.parquet"))
+    counts = []
+    for layout in ("file", "folder"):
+        root = os.path.join(scratch, f"out-{layout}")
+        inc.ingest_payload_stream(spark, os.path.join(scratch, layout), root, file_glob="fetch_payloads.parquet")
+        counts.append(_rows(inc.read_ingested_solar(spark, root)))
+    assert counts[0] and counts[0] == counts[1]
