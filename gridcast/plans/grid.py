@@ -245,40 +245,23 @@ def grid_scaffold(sites: DataFrame, params: DataFrame) -> DataFrame:
 
 # -- completeness and regridding ------------------------------------------------
 
-def station_counts(current_solar: DataFrame) -> DataFrame:
-    """Stations (distinct distance_km) per route: one small row per route,
-    written once, so that later joins know its size."""
-    counts = current_solar.groupBy("route_id").agg(
-        F.count_distinct("distance_km").alias("n_stations"))
-    return cut_lineage(counts, "station-counts")
-
-
-def with_completeness(current_solar: DataFrame) -> DataFrame:
-    """Current rows with ``valid_time``, ``n_stations`` and one flag per
-    source measure: true when every station of the route has a value at
-    that valid time. Counting runs over a window per (route, valid_time), so
-    the rows are not joined back to an aggregate of themselves."""
-    cur = with_valid_time(current_solar)
-    at_time = Window.partitionBy("route_id", "valid_time")
-    counted = cur.join(station_counts(current_solar), "route_id").withColumns({
-        f"ok_{m}": F.count(m).over(at_time) == F.col("n_stations")
-        for m in COMPLETE_SLICE_MEASURES
-    })
-    return counted
-
-
-def complete_times(current_solar: DataFrame) -> DataFrame:
+def complete_times(current_solar: DataFrame, measures: list[str] = COMPLETE_SLICE_MEASURES) -> DataFrame:
     """Per (route, valid_time): one flag per source measure, true when every
-    station of the route has a value then."""
-    cur = with_valid_time(current_solar)
-    stations = station_counts(current_solar)
-    per_time = cur.groupBy("route_id", "valid_time").agg(
-        *[F.count(m).alias(f"_n_{m}") for m in COMPLETE_SLICE_MEASURES]
-    )
+    station of the route has a value then.
+
+    Stations are counted, not rows: periods of two lengths can share a centre.
+    One shuffle by (route, valid_time) serves both counts."""
+    cur = with_valid_time(current_solar).select(
+        "route_id", "valid_time", "distance_km", *[F.col(m).isNotNull().alias(m) for m in measures])
+    per_station = cur.repartition("route_id", "valid_time").groupBy(
+        "route_id", "valid_time", "distance_km").agg(*[F.max(m).alias(m) for m in measures])
+    per_time = per_station.groupBy("route_id", "valid_time").agg(
+        *[F.count_if(m).alias(f"_n_{m}") for m in measures])
+    stations = current_solar.groupBy("route_id").agg(
+        F.count_distinct("distance_km").alias("n_stations"))
     return per_time.join(stations, "route_id").select(
         "route_id", "valid_time", "n_stations",
-        *[(F.col(f"_n_{m}") == F.col("n_stations")).alias(f"ok_{m}")
-          for m in COMPLETE_SLICE_MEASURES],
+        *[(F.col(f"_n_{m}") == F.col("n_stations")).alias(f"ok_{m}") for m in measures],
     )
 
 
@@ -297,20 +280,46 @@ def complete_slices(current_solar: DataFrame) -> DataFrame:
     )
 
 
-def knots(current_solar: DataFrame, measures: dict[str, tuple[str, object]],
-          use_complete_slices: bool = True) -> DataFrame:
-    """Station knots: (route, station, valid_time) with each measure kept only
-    at that measure's complete times (or everywhere when disabled)."""
-    if not use_complete_slices:
-        return with_valid_time(current_solar).select(
-            "route_id", "distance_km", "valid_time",
-            *[expr.alias(name) for name, (_, expr) in measures.items()],
-        )
-    flagged = with_completeness(current_solar)
-    return flagged.select(
-        "route_id", "distance_km", "valid_time",
-        *[F.when(F.col(f"ok_{src}"), expr).alias(name)
-          for name, (src, expr) in measures.items()],
+def tick_range(params: DataFrame) -> DataFrame:
+    """First (``_s``) and last (``_e``) tick of each route with a grid, in microseconds."""
+    step_us = F.col("step_minutes").cast("long") * 60_000_000
+    return params.where(F.col("n_ticks") > 0).select(
+        "route_id", F.unix_micros("start_utc").alias("_s"),
+        (F.unix_micros("start_utc") + (F.col("n_ticks") - 1) * step_us).alias("_e"),
+    )
+
+
+def _fold(pick, cols: list[Column]) -> Column:
+    """``greatest`` or ``least`` of one or more columns."""
+    return cols[0] if len(cols) == 1 else pick(*cols)
+
+
+def complete_knots(current_solar: DataFrame, params: DataFrame,
+                   measures: dict[str, tuple[str, object]]) -> DataFrame:
+    """Station knots (route, station, ``_t``) that a route's ticks can use, each
+    measure kept only at its complete times.
+
+    All stations of a route share their complete times, so one row per route
+    and time settles which part of the forecast matters: from each measure's
+    last complete time at or before the first tick to its first one at or
+    after the last tick. Only those rows of the forecast go further, however
+    long its history is.
+    """
+    sources = sorted({src for src, _ in measures.values()})
+    t, start, end = F.unix_micros("valid_time"), F.col("_s"), F.col("_e")
+    times = cut_lineage(
+        complete_times(current_solar, sources).where(_fold(F.greatest, [F.col(f"ok_{m}") for m in sources]))
+        .join(tick_range(params), "route_id"), "complete-times")
+    bounds = times.groupBy("route_id").agg(
+        _fold(F.least, [F.max(F.when(F.col(f"ok_{m}") & (t <= start), t)) for m in sources]).alias("_lo"),
+        _fold(F.greatest, [F.min(F.when(F.col(f"ok_{m}") & (t >= end), t)) for m in sources]).alias("_hi"),
+    )
+    usable = cut_lineage(times.join(bounds, "route_id").where(
+        (F.col("_lo").isNull() | (t >= F.col("_lo"))) & (F.col("_hi").isNull() | (t <= F.col("_hi")))
+    ).select("route_id", "valid_time", *[f"ok_{m}" for m in sources]), "usable-times")
+    return with_valid_time(current_solar).join(usable, ["route_id", "valid_time"]).select(
+        "route_id", "distance_km", t.alias("_t"),
+        *[F.when(F.col(f"ok_{src}"), expr).alias(name) for name, (src, expr) in measures.items()],
     )
 
 
@@ -326,13 +335,15 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
     """
     measures = measures or _grid_measure_exprs()
     names = list(measures)
-    k = knots(current_solar, measures, use_complete_slices)
     stations = current_solar.select("route_id", "distance_km").distinct()
-
-    knot_rows = trim_knots(k.select(
-        "route_id", "distance_km",
-        F.unix_micros("valid_time").alias("_t"), F.lit(False).alias("_target"), *names,
-    ), params, names)
+    if use_complete_slices:
+        knots = complete_knots(current_solar, params, measures)
+    else:
+        knots = trim_knots(with_valid_time(current_solar).select(
+            "route_id", "distance_km", F.unix_micros("valid_time").alias("_t"),
+            *[expr.alias(name) for name, (_, expr) in measures.items()],
+        ), params, names)
+    knot_rows = knots.select("route_id", "distance_km", "_t", F.lit(False).alias("_target"), *names)
     station_ticks = _ticks(spread(stations.join(params, "route_id"),
                                   ["route_id", "distance_km"])).select(
         "route_id", "distance_km",
@@ -375,20 +386,12 @@ def trim_knots(knot_rows: DataFrame, params: DataFrame, names: list[str]) -> Dat
     time pass costs as much as the grid window, not the archive's history.
     Routes without ticks keep no knots.
     """
-    step_us = F.col("step_minutes").cast("long") * 60_000_000
-    window = params.select(
-        "route_id", F.unix_micros("start_utc").alias("_s"),
-        (F.unix_micros("start_utc") + (F.col("n_ticks") - 1) * step_us).alias("_e"),
-    ).where(F.col("n_ticks") > 0)
-    rows = cut_lineage(knot_rows.join(window, "route_id"), "knots")
+    rows = cut_lineage(knot_rows.join(tick_range(params), "route_id"), "knots")
     t, start, end = F.col("_t"), F.col("_s"), F.col("_e")
-    def fold(pick, cols):
-        return cols[0] if len(cols) == 1 else pick(*cols)
-
     bounds = rows.groupBy("route_id", "distance_km").agg(
-        fold(F.least, [F.max(F.when(F.col(m).isNotNull() & (t <= start), t))
+        _fold(F.least, [F.max(F.when(F.col(m).isNotNull() & (t <= start), t))
                        for m in names]).alias("_lo"),
-        fold(F.greatest, [F.min(F.when(F.col(m).isNotNull() & (t >= end), t))
+        _fold(F.greatest, [F.min(F.when(F.col(m).isNotNull() & (t >= end), t))
                           for m in names]).alias("_hi"),
     )
     kept = rows.join(cut_lineage(bounds, "knot-bounds"),
@@ -532,13 +535,39 @@ def sun_position(scaffold: DataFrame) -> DataFrame:
 
 # -- manifest -------------------------------------------------------------------
 
-def grid_manifest(scaffold: DataFrame, resolved: DataFrame, latest_issues: DataFrame,
+def planned_shape(sites: DataFrame, params: DataFrame, route_points: DataFrame) -> DataFrame:
+    """Ticks (``ni``) and distances (``nj``, copies at the route's ends
+    included) of each route's grid, without building it."""
+    per_route = sites.groupBy("route_id").agg(
+        F.count_distinct("distance_km").alias("_n"),
+        F.min("distance_km").alias("_lo"), F.max("distance_km").alias("_hi"))
+    ends = route_points.groupBy("route_id").agg(F.max("distance_km").alias("_end"))
+    ticks = params.where(F.col("n_ticks") > 0).select("route_id", F.col("n_ticks").alias("ni"))
+    added = (F.col("_lo") > 0).cast("long") + (F.col("_hi") < F.col("_end")).cast("long")
+    return per_route.join(ends, "route_id").join(ticks, "route_id").select(
+        "route_id", "ni", (F.col("_n") + added).alias("nj"))
+
+
+def written_shape(grid: DataFrame) -> DataFrame:
+    """Ticks (``ni``) and distances (``nj``) of each route's finished grid.
+
+    A file header can only describe a rectangle, so a route whose distances
+    don't all have the same number and range of times is an error."""
+    per_distance = grid.groupBy("route_id", "distance_km").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("valid_time").alias("_from"), F.max("valid_time").alias("_to"))
+    spans = F.struct("_n", "_from", "_to")
+    per_route = per_distance.groupBy("route_id").agg(
+        F.min(spans).alias("_a"), F.max(spans).alias("_b"), F.count(F.lit(1)).alias("nj"))
+    irregular = F.raise_error(F.concat(F.lit("the grid isn't rectangular, route "), F.col("route_id")))
+    return per_route.select(
+        "route_id", F.when(F.col("_a") == F.col("_b"), F.col("_a._n")).otherwise(irregular).alias("ni"), "nj")
+
+
+def grid_manifest(shape: DataFrame, resolved: DataFrame, latest_issues: DataFrame,
                   generated_at) -> DataFrame:
-    """One row per route grid: title, zone sizes, newest issues, generation time."""
+    """One row per route grid of ``shape`` (route_id, ni, nj): title, zone
+    sizes, newest issues, generation time."""
     gen = generated_at if isinstance(generated_at, Column) else F.lit(generated_at).cast("timestamp")
-    shape = scaffold.groupBy("route_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("distance_km").alias("nj")
-    ).withColumn("ni", (F.col("_rows") / F.col("nj")).cast("long"))
     issues = latest_issues.groupBy("route_id").agg(
         F.max(F.when(F.col("feed") == "solar", F.col("latest_issue"))).alias("solar_issued_at"),
         F.max(F.when(F.col("feed") == "met", F.col("latest_issue"))).alias("met_issued_at"),

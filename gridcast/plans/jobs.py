@@ -324,7 +324,8 @@ def grid_manifest_job(spark: SparkSession, data_dir: str, generated_at=None) ->
     g = GridInputs(spark, data_dir)
     generated_at = generated_at or newest_issue(spark, data_dir, feeds=("solar", "met"))
     issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
-    return grid.grid_manifest(g.scaffold, g.resolved, issues, generated_at)
+    shape = grid.planned_shape(g.sites, g.params, g.route_points)
+    return grid.grid_manifest(shape, g.resolved, issues, generated_at)
 
 
 AUDIT_COLUMNS = ["dni", "dhi", "air_temp_c", "pressure_pa", "wind_ms", "wind_dir_deg",
@@ -357,7 +358,7 @@ def missing_value_audit_job(spark: SparkSession, data_dir: str, log: bool = True
     session.prepare(spark)
     g = GridInputs(spark, data_dir)
     rows = grid.with_wind_direction(grid.regrid(g.current, g.scaffold, g.params))
-    audit = missing_value_audit(rows)
+    audit = session.cut_lineage(missing_value_audit(rows), "audit")
     if log:
         log_missing_totals(audit)
     return audit
@@ -402,9 +403,7 @@ def forecast_grid_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_station_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-by-time table of dni with explicit empty cells.
 
-    Per route, every station is paired with every time of the route: the
-    times are exploded per station row from the route's sorted time list, so
-    the pairing is spread over stations instead of joined on the route key.
+    Per route, every time is paired with every station of the route.
     """
     session.prepare(spark)
     r = routes(spark, data_dir)
@@ -421,17 +420,14 @@ def dense_station_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_time_cells(current: DataFrame) -> DataFrame:
     """Every (route, station, time) cell of a route's station-by-time table.
 
-    Each route's sorted time list is one array; station rows are spread over
-    the cluster and each explodes the array, so cells are generated in
-    parallel over stations rather than by a join on the route key alone.
+    A route's stations are few and its times grow with the archive, so the
+    stations form one array per route and every time explodes it.
     """
-    from gridcast.plans.grid import spread
-
-    times = current.groupBy("route_id").agg(
-        F.array_sort(F.collect_set("period_end")).alias("_times"))
-    stations = current.select("route_id", "distance_km").distinct()
-    per_station = spread(stations.join(times, "route_id"), ["route_id", "distance_km"])
-    return per_station.select("route_id", "distance_km", F.explode("_times").alias("period_end"))
+    stations = current.groupBy("route_id").agg(
+        F.array_sort(F.collect_set("distance_km")).alias("_stations"))
+    times = current.select("route_id", "period_end").distinct()
+    return times.join(stations, "route_id").select(
+        "route_id", "period_end", F.explode("_stations").alias("distance_km"))
 
 
 def plan_fetch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -847,7 +843,7 @@ def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
     log_missing_totals(missing_value_audit(grid))
     issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots,
                                    met_spots=g.met_spots)
-    manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
+    manifest = gp.grid_manifest(gp.written_shape(grid), g.resolved, issues, generated_at)
     out = {
         "manifest": f"{out_root}/manifest",
         "text": f"{out_root}/text",
@@ -905,7 +901,7 @@ def grid_text_export_job(spark: SparkSession, data_dir: str, out_root: str | Non
     grid = session.cut_lineage(gp.weather_grid(g.current, g.scaffold, g.params, g.route_points))
     issues = latest_issue_per_feed(g.solar, g.met, g.route_points, solar_spots=g.solar_spots)
     generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
-    manifest = gp.grid_manifest(grid, g.resolved, issues, generated_at)
+    manifest = gp.grid_manifest(gp.written_shape(grid), g.resolved, issues, generated_at)
     write_grid_text(grid, manifest, out_root)
     lines = spark.read.text(out_root).select(
         "route_id", F.input_file_name().alias("_file"), F.col("value").alias("line"))

@@ -6,6 +6,8 @@ example, snapping pairs every spot with every vertex of its route) and serve
 only as checks of the Spark jobs on small data.
 """
 
+from gridcast.functions.sun import EARTH_LONGITUDE_TERMS
+
 SOLAR_DOUBLES = [
     "latitude", "longitude", "dni", "dhi", "dni10", "dni90", "dhi10", "dhi90",
     "air_temp_c", "pressure_hpa", "wind_10m_ms", "wind_dir_deg", "azimuth", "zenith",
@@ -286,7 +288,7 @@ COMPLETE_SLICES_SQL = " UNION ALL ".join(
     JOIN (SELECT route_id, count(DISTINCT distance_km) AS n FROM ({CURRENT_SOLAR}) GROUP BY 1) n
       ON n.route_id = c.route_id
     GROUP BY c.route_id, c.valid_time
-    HAVING count(c.{m}) = any_value(n.n)"""
+    HAVING count(DISTINCT c.distance_km) FILTER (WHERE c.{m} IS NOT NULL) = any_value(n.n)"""
     for m in COMPLETE_MEASURES
 )
 
@@ -331,7 +333,7 @@ def regrid_ctes(names: list[str]) -> str:
           SELECT c.route_id, c.distance_km, epoch_us(c.valid_time) AS t, {expr} AS v
           FROM cur c JOIN (
             SELECT c2.route_id, c2.valid_time FROM cur c2 JOIN nst ON nst.route_id = c2.route_id
-            GROUP BY c2.route_id, c2.valid_time HAVING count(c2.{src}) = any_value(nst.n)
+            GROUP BY c2.route_id, c2.valid_time HAVING count(DISTINCT c2.distance_km) FILTER (WHERE c2.{src} IS NOT NULL) = any_value(nst.n)
           ) ok ON ok.route_id = c.route_id AND ok.valid_time = c.valid_time
           WHERE {expr} IS NOT NULL)""")
         parts.append(f"""t_{name} AS (
@@ -790,8 +792,12 @@ def _sun(source: str) -> str:
     """Adds sun_azimuth_deg (signed) and sun_elevation_deg to ``source``
     (which has valid_time, latitude, longitude)."""
     k = (1013.25 / 1010.0) * (283.0 / (273.0 + 12.0)) * 1.02
+    l0, l1, l2 = (
+        " + ".join(f"{size * 1e-8} * cos({phase} + {rate / 10} * t)" for size, phase, rate in terms)
+        for terms in EARTH_LONGITUDE_TERMS
+    )
     return f"""
-    SELECT * EXCLUDE (n, t, l0, m, om, c, lam, eps, r, ra, dec, gst, h, e0, e, az),
+    SELECT * EXCLUDE (n, t, orbit, ls, lm, om, r, psi, eps, lam, ra, dec, gst, h, e0, e, az),
            CASE WHEN az < 180 THEN az ELSE az - 360 END AS sun_azimuth_deg,
            CASE WHEN e >= -{0.26667 + 0.5667} THEN e + {k} / (60.0 * tan(radians(e + 10.3 / (e + 5.11))))
                 ELSE e END AS sun_elevation_deg
@@ -803,18 +809,18 @@ def _sun(source: str) -> str:
     FROM (SELECT *, {_pmod('gst + longitude - ra')} AS h
     FROM (SELECT *, degrees(atan2(cos(radians(eps)) * sin(radians(lam)), cos(radians(lam)))) AS ra,
                  degrees(asin(sin(radians(eps)) * sin(radians(lam)))) AS dec,
-                 280.46061837 + n * 360.98564736629 + t * t * 0.000387933
-                   - 0.00478 * sin(radians(om)) * cos(radians(eps)) AS gst
-    FROM (SELECT *, l0 + c - 0.00569 - 0.00478 * sin(radians(om)) AS lam,
-                 23.439291111 - t * 0.0130041667 + 0.00256 * cos(radians(om)) AS eps,
-                 1.000001018 * (1 - pow(0.016708634 - t * 0.000042037, 2))
-                   / (1 + (0.016708634 - t * 0.000042037) * cos(radians(m + c))) AS r
-    FROM (SELECT *, (1.914602 - t * 0.004817 - t * t * 0.000014) * sin(radians(m))
-                    + (0.019993 - t * 0.000101) * sin(radians(m * 2))
-                    + 0.000289 * sin(radians(m * 3)) AS c
-    FROM (SELECT *, {_pmod('280.46646 + t * 36000.76983 + t * t * 0.0003032')} AS l0,
-                 {_pmod('357.52911 + t * 35999.05029 - t * t * 0.0001537')} AS m,
-                 125.04 - t * 1934.136 AS om
+                 280.46061837 + n * 360.98564736629 + t * t * 0.000387933 + psi * cos(radians(eps)) AS gst
+    FROM (SELECT *, orbit + 180.0 + psi - 20.4898 / 3600.0 / r AS lam
+    FROM (SELECT *, (-17.2 * sin(radians(om)) - 1.32 * sin(radians(2 * ls))
+                     - 0.23 * sin(radians(2 * lm)) + 0.21 * sin(radians(2 * om))) / 3600.0 AS psi,
+                 23.439291111 - t * 0.0130041667
+                   + (9.2 * cos(radians(om)) + 0.57 * cos(radians(2 * ls))
+                      + 0.1 * cos(radians(2 * lm)) - 0.09 * cos(radians(2 * om))) / 3600.0 AS eps
+    FROM (SELECT *, degrees({l0} + t / 10 * ({l1} + t / 10 * ({l2}))) AS orbit,
+                 280.4665 + t * 36000.7698 AS ls, 218.3165 + t * 481267.8813 AS lm,
+                 125.04452 - t * 1934.136261 AS om,
+                 1.00014 - 0.01671 * cos(radians(357.52911 + t * 35999.05029))
+                   - 0.00014 * cos(radians(2 * (357.52911 + t * 35999.05029))) AS r
     FROM (SELECT *, (n + 69.0 / 86400.0) / 36525.0 AS t
     FROM (SELECT *, epoch_us(valid_time) / 86400000000.0 - 10957.5 AS n
     FROM ({source}))))))))))"""
@@ -860,7 +866,11 @@ FROM (SELECT route_id, distance_km, valid_time,
 
 GRID_MANIFEST_SQL = f"""
 WITH scaffold AS ({SCAFFOLD}),
-shape AS (SELECT route_id, count(*) AS n, count(DISTINCT distance_km) AS nj FROM scaffold GROUP BY 1),
+ends AS (SELECT route_id, max(distance_km) AS route_end FROM route_points GROUP BY 1),
+shape AS (SELECT s.route_id, count(DISTINCT valid_time) AS ni,
+                 count(DISTINCT distance_km) + CAST(min(distance_km) > 0 AS BIGINT)
+                   + CAST(max(distance_km) < any_value(route_end) AS BIGINT) AS nj
+          FROM scaffold s JOIN ends ON ends.route_id = s.route_id GROUP BY 1),
 li AS ({LATEST_ISSUE_PER_FEED}),
 iss AS (SELECT route_id, max(latest_issue) FILTER (WHERE feed = 'solar') AS s,
                max(latest_issue) FILTER (WHERE feed = 'met') AS m FROM li GROUP BY 1),
@@ -872,7 +882,7 @@ SELECT sh.route_id,
        || ', solar forecast from ' || coalesce(strftime(iss.s, '%Y-%m-%dT%H:%M:%S.%fZ'), 'none')
        || ', met forecast from ' || coalesce(strftime(iss.m, '%Y-%m-%dT%H:%M:%S.%fZ'), 'none')
        || ', generated at ' || strftime(gen.g, '%Y-%m-%dT%H:%M:%S.%fZ') AS title,
-       CAST(sh.n / sh.nj AS BIGINT) AS ni, sh.nj, iss.s AS solar_issued_at, iss.m AS met_issued_at,
+       sh.ni, sh.nj, iss.s AS solar_issued_at, iss.m AS met_issued_at,
        gen.g AS generated_at
 FROM shape sh JOIN q ON q.route_id = sh.route_id
 JOIN (SELECT route_id, (epoch_us(start_local) - epoch_us(start_utc)) / 3600000000.0 AS h

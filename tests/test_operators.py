@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.functions import columns as fc
-from gridcast.functions.sun import with_sun_position
+from gridcast.functions.sun import with_solar_coordinates, with_sun_position
 from gridcast.operators.interpolate import fill_linear
 from gridcast.operators.latest import latest_by
 from gridcast.operators.snap import nearest_by_distance
@@ -261,8 +261,28 @@ def test_sun_position_matches_the_spa_worked_example(spark):
     df = spark.createDataFrame([(dt.datetime(2003, 10, 17, 19, 30, 30), 39.742476, -105.1786)],
                                "valid_time timestamp, latitude double, longitude double")
     r = with_sun_position(df, pressure_hpa=820.0, temperature_c=11.0).first()
-    assert r.sun_azimuth_deg == pytest.approx(194.34024, abs=0.02)
-    assert r.sun_elevation_deg == pytest.approx(39.88838, abs=0.02)
+    assert r.sun_azimuth_deg == pytest.approx(194.34024, abs=0.001)
+    assert r.sun_elevation_deg == pytest.approx(39.88838, abs=0.001)
+
+
+def test_sun_reaches_published_equinoxes_and_solstices(spark):
+    # Almanac instants (to the minute) at which the apparent longitude is a multiple of 90 degrees.
+    events = [(2023, 3, 20, 21, 24, 0), (2023, 6, 21, 14, 58, 90), (2023, 9, 23, 6, 50, 180), (2023, 12, 22, 3, 27, 270),
+              (2024, 3, 20, 3, 6, 0), (2024, 6, 20, 20, 51, 90), (2024, 9, 22, 12, 44, 180), (2024, 12, 21, 9, 21, 270)]
+    df = spark.createDataFrame([(dt.datetime(*e[:5]), float(e[5])) for e in events], "at timestamp, longitude double")
+    for r in with_solar_coordinates(df, "at").collect():
+        assert abs((r._sp_lam - r.longitude + 180) % 360 - 180) < 0.001
+
+
+def test_high_sun_azimuth(spark):
+    # At an equinox the sun passes the equator's zenith within a degree: half an
+    # hour from noon it stands 82.5 degrees high, due east or west.
+    noon = dt.datetime(2024, 3, 20, 3, 6)  # equinox instant; local noon lies at longitude 135.4
+    df = spark.createDataFrame([(noon, 0.0, 127.9), (noon, 0.0, 142.9)],
+                               "valid_time timestamp, latitude double, longitude double")
+    east, west = with_sun_position(df).collect()
+    assert east.sun_azimuth_deg == pytest.approx(90, abs=0.02) and west.sun_azimuth_deg == pytest.approx(270, abs=0.02)
+    assert min(east.sun_elevation_deg, west.sun_elevation_deg) > 80
 
 
 def test_signed_hours_text(spark):
@@ -311,3 +331,27 @@ def test_knots_outside_the_ticks_still_bracket_the_edges(spark):
     got = _regrid_dni(spark, knots, [(100, -50), (100, 25)])
     assert got[(100.0, -50)] == pytest.approx(90)
     assert got[(100.0, 25)] == pytest.approx(150)
+
+
+def test_periods_of_two_lengths_count_stations_once(spark):
+    # Station 100 has two rows centred on minute 50, station 200 none: incomplete.
+    rows = _current(spark, [(100, 0, {"dni": 1}), (200, 0, {"dni": 2}), (100, 50, {"dni": 3})])
+    twice = rows.unionByName(rows.where(F.col("dni") == 3).withColumns({
+        "period": F.lit("PT4M"), "period_end": F.col("period_end") + F.expr("INTERVAL 1 minute")}))
+    got = grid.complete_slices(twice).where("measure = 'dni'").collect()
+    assert [r.valid_time for r in got] == [BASE]
+
+
+def test_written_shape_needs_a_rectangle(spark):
+    cells = _scaffold(spark, [(0, 0), (0, 15), (5, 0), (5, 15), (9, 0), (9, 15)])
+    row = grid.written_shape(cells).first()
+    assert (row.ni, row.nj) == (2, 3)
+    with pytest.raises(Exception, match="isn't rectangular"):
+        grid.written_shape(cells.where("distance_km < 9 OR valid_time > '2024-01-01 12:00:00'")).collect()
+
+
+def test_planned_shape_counts_padded_ends(spark):
+    points = spark.createDataFrame([("r", 0.0), ("r", 50.0)], "route_id string, distance_km double")
+    sites = spark.createDataFrame([("r", 10.0), ("r", 20.0), ("r", 20.0)], "route_id string, distance_km double")
+    row = grid.planned_shape(sites, _params(spark, 0, 15, 7), points).first()
+    assert (row.ni, row.nj) == (7, 4)
