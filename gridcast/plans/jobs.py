@@ -183,12 +183,14 @@ class GridInputs:
     (Spark reuses the exchange), so the archive is aggregated once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, only_routes: list | None = None,
+    def __init__(self, spark: SparkSession, data_dir: str, only_routes: list | DataFrame | None = None,
                  now=None, lookback: str = "2 hours"):
         from gridcast.plans import grid
         from gridcast.sources.tables import recent_runs
 
         def keep(df: DataFrame) -> DataFrame:
+            if isinstance(only_routes, DataFrame):
+                return df.join(only_routes, "route_id", "left_semi")
             return df if only_routes is None else df.where(F.col("route_id").isin(only_routes))
 
         self.spark = spark
@@ -222,11 +224,25 @@ class GridInputs:
         return self._met_spots
 
 
-def resolve_grid_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _side_table(rows: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Write ``rows`` to ``path`` (under the shared checkpoint folder unless
+    given) and return them as written."""
+    from gridcast.sources.sinks import write_table
+    from gridcast.sources.tables import read_declared
+
+    path = path or session.scratch_path(rows.sparkSession, name)
+    write_table(rows, path)
+    return read_declared(rows.sparkSession, path, rows.schema)
+
+
+def resolve_grid_requests_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Usable newest requests; unusable ones go to the ``quarantine`` table
+    with their reason."""
     from gridcast.plans import grid
 
     session.prepare(spark)
-    resolved, _ = grid.resolve_grid_requests(requests(spark, data_dir), grid.known_zones(spark))
+    resolved, unusable = grid.resolve_grid_requests(requests(spark, data_dir), grid.known_zones(spark))
+    _side_table(unusable, "request-quarantine", quarantine)
     return resolved.drop("start_local")
 
 
@@ -478,13 +494,20 @@ def duplicate_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.duplicate_rows_report(_raw(spark, data_dir, "met_feed"), "met"))
 
 
-def validate_archive_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_archive_rows_job(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                              clean: str | None = None) -> DataFrame:
+    """Split the solar archive: rows that break a rule go to the ``quarantine``
+    table, whole and with their reasons, all others unchanged to the ``clean``
+    archive. Returns the failing rows' keys and reasons."""
     from gridcast.plans import reports
+    from gridcast.sources.sinks import append_archive
 
     session.prepare(spark)
     checked = reports.validate_archive_rows(_raw(spark, data_dir, "solar_feed"))
-    return checked.where(F.size("reasons") > 0).select(
-        "ingest_seq", "route_id", "prediction_date", "reasons")
+    failing = _side_table(checked.where(F.size("reasons") > 0), "row-quarantine", quarantine)
+    append_archive(checked.where(F.size("reasons") == 0).drop("reasons"),
+                   clean or session.scratch_path(spark, "clean-archive"))
+    return failing.select("ingest_seq", "route_id", "prediction_date", "reasons")
 
 
 def stale_routes_job(spark: SparkSession, data_dir: str, now=None,
@@ -654,19 +677,17 @@ def fetch_attempt_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.attempt_outcomes(payloads(spark, data_dir), endpoints(spark, data_dir))
 
 
-def payload_quarantine_job(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:
-    """Quarantined status-200 responses with reasons; they are also written to
-    a side table (under the shared checkpoint folder unless a path is given)."""
+def payload_quarantine_job(spark: SparkSession, data_dir: str, side_table: str | None = None,
+                           periods: str | None = None) -> DataFrame:
+    """Quarantined status-200 responses with reasons, also written to a side
+    table; the periods of clean responses are flattened into ``periods``."""
     from gridcast.sources import payloads as pl
-    from gridcast.sources.sinks import write_table
-    from gridcast.sources.tables import read_declared
 
     session.prepare(spark)
-    _, quarantined = pl.split_payloads(payloads(spark, data_dir))
-    out = quarantined.select("request_id", "route_id", "endpoint", "status", "reasons")
-    target = side_table or session.scratch_path(spark, "payload-quarantine")
-    write_table(out, target)
-    return read_declared(spark, target, out.schema)
+    clean, quarantined = pl.split_payloads(payloads(spark, data_dir))
+    _side_table(pl.flatten(clean).drop("payload"), "clean-periods", periods)
+    return _side_table(quarantined.select("request_id", "route_id", "endpoint", "status", "reasons"),
+                       "payload-quarantine", side_table)
 
 
 def _collect(spark: SparkSession, data_dir: str, rows: DataFrame, no_rows: DataFrame,
@@ -676,7 +697,7 @@ def _collect(spark: SparkSession, data_dir: str, rows: DataFrame, no_rows: DataF
 
     archive = archive or session.scratch_path(spark, f"{name}-archive")
     append_archive(rows, archive)
-    write_table(no_rows, f"{archive}-requests-without-rows")
+    write_table(no_rows, f"{archive}-requests-without-rows", mode="append")
     return read_declared(spark, archive, schema)
 
 
@@ -695,6 +716,9 @@ def collect_solar_forecast_job(spark: SparkSession, data_dir: str, archive: str
 
 
 def collect_solar_live_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Archive rows from live responses alone, appended to the solar archive,
+    which forecast runs can share, as they do the report of requests without
+    rows. Returns the archive's live rows."""
     from gridcast import schemas
     from gridcast.sources import payloads as pl
 
@@ -702,7 +726,7 @@ def collect_solar_live_job(spark: SparkSession, data_dir: str, archive: str | No
     raw = payloads(spark, data_dir)
     return _collect(spark, data_dir, pl.solar_archive_rows(raw, ["solar_live"]),
                     pl.requests_without_rows(raw, ["solar_live"]), archive,
-                    "solar-live", schemas.SOLAR_FEED)
+                    "solar-live", schemas.SOLAR_FEED).where("is_live")
 
 
 def collect_met_forecast_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
@@ -725,44 +749,35 @@ def parse_route_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- archive maintenance, streams and publishing -----------------------------------------
 
-def _stage_archive(spark: SparkSession, data_dir: str, name: str, schema, path: str) -> None:
-    """Lay a stored table out as an archive partitioned by issue time."""
-    from gridcast.sources.sinks import append_archive
-
-    append_archive(read_table(spark, data_dir, name), path)
-
-
 def compact_archive(spark: SparkSession, path: str, schema) -> None:
-    """Rewrite an issue-time partitioned archive without rows stored twice.
+    """Rewrite an archive (see ``sources.versioned``) without rows stored twice.
 
-    Copies share their ``ingest_seq`` and their issue time, so de-duplication
-    is keyed by (prediction_date, ingest_seq) and never moves a row between
-    partitions. The result is checkpointed, then each partition is replaced
-    as a whole by dynamic partition overwrite; partitions without copies are
-    rewritten with identical content.
+    Copies share their ``ingest_seq`` and their issue time, so only issue times
+    that hold copies are rewritten, each as a whole; readers see the old or the
+    new rows of an issue time.
     """
-    from gridcast.sources.sinks import overwrite_partitions
-    from gridcast.sources.tables import read_declared
+    from gridcast.sources.versioned import read_partitions, replace_partitions
 
-    archive = read_declared(spark, path, schema)
-    distinct = archive.dropDuplicates(["prediction_date", "ingest_seq"])
-    overwrite_partitions(session.cut_lineage(distinct), path, ["prediction_date"])
+    key = ["prediction_date", "ingest_seq"]
+    copied = read_partitions(spark, path, schema, key[:1]).groupBy(*key).count().where("count > 1")
+    with_copies = session.cut_lineage(copied.select("prediction_date").distinct(), "with-copies")
+    rows = read_partitions(spark, path, schema, key[:1], only=with_copies)
+    replace_partitions(rows.dropDuplicates(key), path, key[:1])
 
 
 def archive_dedupe_compaction_job(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
-    """Compact the solar archive in place. Without an ``archive`` path the
-    stored table is first laid out as a partitioned archive in the shared
-    checkpoint folder. Returns the compacted archive as stored (NaN kept)."""
+    """Compact the solar archive at ``archive``. Without a path the stored
+    table is first laid out as an archive in the shared checkpoint folder.
+    Returns the compacted archive as stored (NaN kept)."""
     from gridcast import schemas
-    from gridcast.sources.tables import read_declared
+    from gridcast.sources.versioned import read_partitions, replace_partitions
 
     session.prepare(spark)
     if archive is None:
         archive = session.scratch_path(spark, "solar-archive")
-        _stage_archive(spark, data_dir, "solar_feed", schemas.SOLAR_FEED, archive)
+        replace_partitions(_raw(spark, data_dir, "solar_feed"), archive, ["prediction_date"])
     compact_archive(spark, archive, schemas.SOLAR_FEED)
-    return read_declared(spark, archive, schemas.SOLAR_FEED).select(
-        *[f.name for f in schemas.SOLAR_FEED.fields])
+    return read_partitions(spark, archive, schemas.SOLAR_FEED, ["prediction_date"])
 
 
 def merge_latest_by_spot_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -860,14 +875,12 @@ def combine_weather_grid(spark: SparkSession, data_dir: str, out_root: str,
 def read_published_latest(spark: SparkSession, published: str) -> DataFrame:
     from pyspark.sql.types import StructField, StructType, TimestampType
 
-    from gridcast.plans import grid as gp
-    from gridcast.sources.tables import read_declared
+    from gridcast.sources.versioned import read_partitions
 
     schema = StructType([
         *[f for f in _grid_schema().fields], StructField("generated_at", TimestampType()),
     ])
-    return read_declared(spark, f"{published}/latest", schema).select(
-        *gp.WEATHER_GRID_COLUMNS, "generated_at")
+    return read_partitions(spark, f"{published}/latest", schema, ["route_id"])
 
 
 def _grid_schema():
@@ -890,8 +903,8 @@ def combine_weather_grid_job(spark: SparkSession, data_dir: str, out_root: str |
 
 
 def grid_text_export_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write each route's grid as an ordered text file; returns the files'
-    lines with their route and line number (as read back per file)."""
+    """Write each route's grid as ordered text; returns the lines with their
+    route."""
     from gridcast.plans import grid as gp
     from gridcast.sources.sinks import write_grid_text
 
@@ -903,9 +916,7 @@ def grid_text_export_job(spark: SparkSession, data_dir: str, out_root: str | Non
     generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
     manifest = gp.grid_manifest(gp.written_shape(grid), g.resolved, issues, generated_at)
     write_grid_text(grid, manifest, out_root)
-    lines = spark.read.text(out_root).select(
-        "route_id", F.input_file_name().alias("_file"), F.col("value").alias("line"))
-    return lines.select("route_id", "line")
+    return spark.read.text(out_root).select("route_id", F.col("value").alias("line"))
 
 
 def publish_grid_versions_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -932,17 +943,26 @@ def refresh_grid_stream_job(spark: SparkSession, data_dir: str, out_root: str |
 
     session.prepare(spark)
     out_root = out_root or session.scratch_path(spark, "refresh")
-    generated_at = newest_issue(spark, data_dir, feeds=("solar", "met"))
 
-    def build(route_ids: list) -> DataFrame:
+    def build(route_ids: DataFrame) -> DataFrame:
         g = GridInputs(spark, data_dir, only_routes=route_ids)
         return gp.weather_grid(g.current, g.scaffold, g.params, g.route_points)
 
-    refresh_grid_stream(spark, data_dir, build, out_root, generated_at,
-                        file_glob="solar_feed.parquet")
+    refresh_grid_stream(spark, data_dir, build, out_root, file_glob="solar_feed.parquet")
     return read_published_latest(spark, out_root)
 
 
+def forecast_measure_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current solar forecast in long form: one row per route station,
+    time and measure with a value, as plotting and quality tools want it."""
+    from gridcast.plans.grid import COMPLETE_SLICE_MEASURES
+
+    session.prepare(spark)
+    long = _current(spark, data_dir).unpivot(
+        ["route_id", "distance_km", "period_end"], COMPLETE_SLICE_MEASURES, "measure", "value")
+    return long.where(F.col("value").isNotNull())
+
+
 def measure_matrix(current_solar: DataFrame, measure: str = "dni") -> DataFrame:
     """Wide view of one measure: per route and valid time, a map from every
     station distance of the route to the value there (NULL where absent).

@@ -3,6 +3,7 @@ all input ends, whatever the arrival order; merges are idempotent."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gridcast import schemas
 from gridcast.plans import current as cur
 from gridcast.plans import reports
 from gridcast.sources import payloads as pl
-from gridcast.sources.tables import read_met_archive, read_solar_archive, read_table
+from gridcast.sources.tables import nan_to_null, read_solar_archive, read_table
 from gridcast.streaming import incremental as inc
 
 
@@ -44,7 +45,7 @@ def test_ingest_survives_restart_and_late_copies(spark, scratch):
     got = inc.read_ingested_solar(spark, root).drop("endpoint")
     want = pl.solar_archive_rows(raw)
     assert _rows(got.select(*want.columns)) == _rows(want)
-    met = read_met_archive(spark, os.path.join(root, "met"))
+    met = nan_to_null(inc.read_ingested_met(spark, root))
     assert _rows(met) == _rows(pl.met_archive_rows(raw).select(*met.columns))
 
 
@@ -121,3 +122,48 @@ def test_stream_reads_tables_stored_as_folders(spark, scratch):
         inc.ingest_payload_stream(spark, os.path.join(scratch, layout), root, file_glob="fetch_payloads.parquet")
         counts.append(_rows(inc.read_ingested_solar(spark, root)))
     assert counts[0] and counts[0] == counts[1]
+
+
+def test_late_failed_copy_empties_its_issue_time(spark, scratch):
+    # Responses made up for the test: a good one, then a failed copy with a smaller id.
+    issued = dt.datetime(2024, 1, 1)
+    body = '[{"period_end": "2024-01-01T01:00:00Z", "period": "PT60M", "dni": 1.0}]'
+    site = ("r", "s", 0.0, 0.0, "solar_forecast", issued)
+    source, root = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    counts = []
+    for name, request, status, payload in (("a", 20, 200, body), ("b", 10, 500, None)):
+        row = spark.createDataFrame([(request, *site, status, 1, payload)], schemas.FETCH_PAYLOADS)
+        _drop(row, os.path.join(source, f"{name}.parquet"))
+        inc.ingest_payload_stream(spark, source, root)
+        counts.append(inc.read_ingested_solar(spark, root).count())
+    assert counts == [1, 0]
+
+
+def test_all_streams_read_both_layouts(spark, scratch):
+    folder = data_dir("sf0.001")
+    solar, points = read_table(spark, folder, "solar_feed"), read_table(spark, folder, "route_points")
+    _drop(solar, os.path.join(scratch, "file", "solar_feed.parquet"))
+    solar.repartition(3).write.parquet(os.path.join(scratch, "folder", "solar_feed.parquet"))
+    results = []
+    for layout in ("file", "folder"):
+        source, root = os.path.join(scratch, layout), os.path.join(scratch, f"out-{layout}")
+        inc.stream_run_monitor(spark, source, root, file_glob="solar_feed.parquet")
+        inc.stream_current_forecast_upsert(spark, source, points, f"{root}-c", file_glob="solar_feed.parquet")
+
+        def build(routes):
+            return routes.select("route_id", F.lit(1.0).alias("dni"))
+
+        inc.refresh_grid_stream(spark, source, build, f"{root}-g", file_glob="solar_feed.parquet")
+        current = inc.read_current(spark, f"{root}-c/current", schemas.CURRENT_SOLAR_COLUMNS, schemas.CURRENT_SOLAR)
+        published = spark.read.parquet(f"{root}-g/history")
+        results.append((_rows(inc.read_run_tally(spark, root)), _rows(current), published.count()))
+    assert results[0] == results[1] and all(results[0])
+
+
+def test_refresh_keeps_one_version_per_batch(spark, scratch):
+    solar = read_table(spark, data_dir("sf0.001"), "solar_feed")
+    for name in ("a", "b"):
+        _drop(solar, os.path.join(scratch, "in", f"{name}.parquet"))
+    inc.refresh_grid_stream(spark, os.path.join(scratch, "in"), lambda r: r.withColumn("dni", F.lit(1.0)),
+                            os.path.join(scratch, "out"), max_files_per_trigger=1)
+    assert spark.read.parquet(os.path.join(scratch, "out", "history")).select("version").distinct().count() == 2
