@@ -1,20 +1,23 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
 The model is a tree of Chinese restaurants. A word is a customer of the
-restaurant of its context, the hashed class of the word before it. The first
-customer at each table also sits in the parent restaurant, which all contexts
-share. What is new to the parent is any of the known words, or the unknown one,
-with equal probability. Gibbs sampling draws the number of tables of each word
-in each restaurant, given all the rest; the predictive probabilities of several
-draws are averaged.
-
-All that concerns one word is in one bucket of words, whatever its contexts.
-Texts are read once, in chunks. A chunk sends each bucket its distinct words and
-(word, context) pairs with their counts, so even the most frequent word costs
-no more than one row per chunk and context. The bucket answers with one
-probability per pair, in the same order, and the chunk adds them up by text.
-Between buckets, only the restaurants' totals are shared, two numbers per
-context.
+restaurant of its context, the word before it. The first customer at each table
+also sits in the parent restaurant, which all contexts share. What is new to the
+parent is any of the known words, or the unknown one, with equal probability.
+Gibbs sampling draws the number of tables of each word in each restaurant, given
+all the rest; the predictive probabilities of several draws are averaged.
+
+Words are known by 64-bit hashes. Pairs of a word and its context lie in a
+square of blocks: the word's hash gives the row, the context's the column. So
+both the most frequent word and the most frequent context are spread over many
+blocks. Texts are read once, in chunks. A chunk sends each block its distinct
+pairs with their counts; the block answers with one probability per pair, in the
+same order, and the chunk adds them up by text.
+
+What blocks need to know of each other, the customers and tables of each word
+and of each context, is summed in slices of the hashes: every block sends a
+slice its own sums and gets back those of all blocks. The driver only sees sums
+over all words.
 """
 
 from __future__ import annotations
@@ -22,30 +25,30 @@ from __future__ import annotations
 import uuid
 from array import array
 from dataclasses import dataclass
-from math import lgamma
+from math import ceil, lgamma, sqrt
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import texts
 from gridcast.session import cut_lineage
 
-CONTEXTS = 1024
 CHUNK_TOKENS = 1_500_000
-BYTES_PER_BUCKET = 16 << 20
+BYTES_PER_BLOCK = 16 << 20
 BURN_IN, DRAWS = 2, 4
-#: Rounds in which buckets draw tables and then learn each other's totals.
+#: Rounds in which blocks draw tables and then learn each other's totals.
 ROUNDS = 3
 DISCOUNT, PARENT_DISCOUNT = 0.5, 0.7
 #: Log probabilities travel as whole numbers of this part.
 LOG_STEPS = 4096.0
 #: Table counts of up to this many customers are drawn exactly.
 EXACT = 40
+#: Strengths of restaurants to choose from.
+STRENGTHS = 2.0 ** np.arange(0, 24, 0.5)
 END = b""
 
 
@@ -69,6 +72,20 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
+def packed_rising(values: np.ndarray) -> bytes:
+    """Like ``packed``, for whole numbers in rising order: their steps are small."""
+    return packed(np.diff(values.astype(np.uint64), prepend=np.uint64(0)))
+
+
+def unpacked_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def slices(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` equal slices of all hashes each one is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+
+
 # --- Restaurants ---------------------------------------------------------
 
 
@@ -117,24 +134,25 @@ class Seating:
         return tables
 
 
-def best_strength(discount: float, customers: np.ndarray, tables: np.ndarray) -> float:
-    """The strength under which so many tables for so many customers, in
-    restaurants that share it, are most likely."""
+def fits(discount: float, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """For each of STRENGTHS, the log likelihood of so many tables for so many
+    customers in restaurants that share it."""
     used = customers > 0
-    pairs = list(zip(customers[used], np.maximum(tables[used], 1)))
+    c, of_c = np.unique(customers[used], return_counts=True)
+    t, of_t = np.unique(np.maximum(tables[used], 1), return_counts=True)
 
     def likelihood(strength: float) -> float:
         new = strength / discount
-        fixed = lgamma(strength) - lgamma(new)
-        return sum(fixed + lgamma(new + t) - lgamma(strength + c) for c, t in pairs)
+        seated = sum(n * (lgamma(new + x) - lgamma(new)) for x, n in zip(t, of_t))
+        return seated - sum(n * (lgamma(strength + x) - lgamma(strength)) for x, n in zip(c, of_c))
 
-    return max((2.0**k for k in np.arange(0, 24, 0.5)), key=likelihood)
+    return np.array([likelihood(strength) for strength in STRENGTHS])
 
 
 # --- Chunks of texts -----------------------------------------------------
 
 CHUNK_SCHEMA = (
-    "chunk string, bucket int, words binary, pairs_of binary, contexts binary, trained binary, "
+    "chunk string, block int, words binary, contexts binary, pairs binary, trained binary, "
     "doc_ids array<bigint>, lengths array<int>, held_out array<boolean>, tokens binary"
 )
 
@@ -143,50 +161,50 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def chunk_rows(numbers: Numbers, tokens: array, doc_ids: list, lengths: list, held: list, buckets: int) -> dict[str, list]:
-    """A row for each bucket that has words of the chunk, and one with the
-    texts as indexes of pairs. Pairs are ordered by bucket, word, context."""
-    words = list(numbers)
-    h = word_hashes(words)
-    bucket = (h >> np.uint64(32)).astype(np.int64) % buckets
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.arange(len(order))
-    classes = (h % np.uint64(CONTEXTS)).astype(np.int64)
-    t = np.frombuffer(tokens, dtype=np.int32)
+def chunk_rows(numbers: Numbers, tokens: array, doc_ids: list, lengths: list, held: list, side: int) -> dict[str, list]:
+    """A row for each block that has pairs of the chunk, and one with the texts
+    as indexes of pairs. Pairs are ordered by block, word, context."""
+    h = word_hashes(list(numbers))
+    order = np.argsort(h)
+    rank = np.empty(len(h), dtype=np.int64)
+    rank[order] = np.arange(len(h))
+    h, n = h[order], len(h)
+    part = slices(h, side)
+    t = rank[np.frombuffer(tokens, dtype=np.int32)]
     sizes = np.array(lengths)
     # A text starts where the last one ended: after the end token.
-    before = np.concatenate([[numbers[END]], t[:-1]])
-    pairs, at = np.unique(place[t] * CONTEXTS + classes[before], return_inverse=True)
+    before = np.concatenate([[rank[numbers[END]]], t[:-1]])
+    pairs, at = np.unique(((part[t] * side + part[before]) * n + t) * n + before, return_inverse=True)
     trained = np.bincount(at, weights=np.repeat(~np.array(held), sizes), minlength=len(pairs)).astype(np.uint32)
-    pair_word, contexts = pairs // CONTEXTS, (pairs % CONTEXTS).astype(np.uint16)
-    pairs_of = np.bincount(pair_word, minlength=len(words)).astype(np.uint32)
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    pair_edges = np.searchsorted(pair_word, edges)
+    edges = np.searchsorted(pairs // n // n, np.arange(side * side + 1))
     # Scores are sums, so a text's pairs may be sorted; their steps are small.
     at = np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(pairs) + at) % len(pairs)
     steps = np.diff(at, prepend=0).astype(np.uint32)
-    used = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-    n, chunk = len(used), uuid.uuid4().hex
-    ordered = [words[i] for i in order]
-    cut = lambda values, ends: [packed(values[ends[b] : ends[b + 1]]) for b in used]
+    used = [b for b in range(side * side) if edges[b] < edges[b + 1]]
+    sent = {"words": [], "contexts": [], "pairs": [], "trained": []}
+    for b in used:
+        own = pairs[edges[b] : edges[b + 1]]
+        words, word = np.unique(own // n % n, return_inverse=True)
+        contexts, context = np.unique(own % n, return_inverse=True)
+        sent["words"].append(packed_rising(h[words]))
+        sent["contexts"].append(packed_rising(h[contexts]))
+        sent["pairs"].append(packed_rising(word * len(contexts) + context))
+        sent["trained"].append(packed(trained[edges[b] : edges[b + 1]]))
     return {
-        "chunk": [chunk] * (n + 1), "bucket": [*used, -1],
-        "words": [*(zstandard.compress(b" ".join(ordered[edges[b] : edges[b + 1]]), 1) for b in used), None],
-        "pairs_of": [*cut(pairs_of, edges), None], "contexts": [*cut(contexts, pair_edges), None],
-        "trained": [*cut(trained, pair_edges), None],
-        "doc_ids": [None] * n + [doc_ids], "lengths": [None] * n + [lengths], "held_out": [None] * n + [held],
-        "tokens": [None] * n + [packed(steps)],
+        "chunk": [uuid.uuid4().hex] * (len(used) + 1), "block": [*used, -1],
+        **{name: [*values, None] for name, values in sent.items()},
+        **{name: [None] * len(used) + [value] for name, value in (
+            ("doc_ids", doc_ids), ("lengths", lengths), ("held_out", held), ("tokens", packed(steps)))},
     }
 
 
-def chunks(docs: DataFrame, buckets: int) -> DataFrame:
-    """Rows by chunk and bucket for docs (doc_id, text, held_out)."""
+def chunks(docs: DataFrame, side: int) -> DataFrame:
+    """Rows by chunk and block for docs (doc_id, text, held_out)."""
     def work(batches):
         def fresh():
             numbers = Numbers()
             numbers[END]
-            return numbers, array("i"), [], [], [], buckets
+            return numbers, array("i"), [], [], [], side
 
         state = fresh()
         for batch in batches:
@@ -207,159 +225,188 @@ def chunks(docs: DataFrame, buckets: int) -> DataFrame:
     return texts.map_batches(docs.select("doc_id", texts.as_bytes("text").alias("text"), "held_out"), CHUNK_SCHEMA, work)
 
 
-# --- Buckets of words ----------------------------------------------------
+# --- Blocks of pairs -----------------------------------------------------
+
+BLOCK_SCHEMA = (
+    "block int, words binary, contexts binary, pairs binary, counts binary, chunks array<string>, asked array<binary>"
+)
+PART_SCHEMA = "side string, slice int, block int, hashes binary, customers binary, tables binary"
+SUM_SCHEMA = "side string, slice int, block int, customers binary, tables binary, sums array<double>"
+ANSWER_SCHEMA = "chunk string, block int, counts binary, logs binary"
 
 
 @dataclass(frozen=True)
 class Totals:
-    """What buckets share: per context the customers and tables, the same for
-    the parent restaurant, tokens and distinct tokens, and the strengths."""
+    """Sums over all words: tokens, distinct tokens, the parent restaurant's
+    customers and tables; and the strengths."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
     tokens: int
     distinct: int
+    parent_customers: float
+    parent_tables: float
     strength: float
     parent_strength: float
 
     @property
-    def base(self) -> float:
-        """Probability of each known word, and of all unknown ones together."""
-        return 1 / (self.distinct + 1)
+    def parent_new(self) -> float:
+        """Weight of a new table in the parent restaurant, for each known word
+        and for all unknown ones together."""
+        return (self.parent_strength + PARENT_DISCOUNT * self.parent_tables) / (self.distinct + 1)
 
 
-class Restaurants:
-    """The customers of one bucket's words, by word and context."""
+def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """One block's distinct pairs as a row, with the pairs each chunk asks for."""
+    words, contexts = ([unpacked_rising(v) for v in rows[side]] for side in ("words", "contexts"))
+    all_words, word = np.unique(np.concatenate(words), return_inverse=True)
+    all_contexts, context = np.unique(np.concatenate(contexts), return_inverse=True)
+    keys, word_at, context_at = [], 0, 0
+    for own_words, own_contexts, data in zip(words, contexts, rows["pairs"]):
+        i, k = np.divmod(unpacked_rising(data).astype(np.int64), len(own_contexts))
+        keys.append(word[word_at + i] * len(all_contexts) + context[context_at + k])
+        word_at, context_at = word_at + len(own_words), context_at + len(own_contexts)
+    pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, weights=np.concatenate([unpacked(v, np.uint32) for v in rows["trained"]]), minlength=len(pairs))
+    asked = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+    return pd.DataFrame({
+        "block": key, "words": [packed_rising(all_words)], "contexts": [packed_rising(all_contexts)],
+        "pairs": [packed_rising(pairs)], "counts": [packed(counts.astype(np.uint64))],
+        "chunks": [list(rows["chunk"])], "asked": [[packed_rising(own) for own in asked]],
+    })
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, n_words: int):
-        self.word, self.context = keys // CONTEXTS, keys % CONTEXTS
-        self.counts, self.n_words = counts, n_words
+
+class Block:
+    """The customers of one block, by word and context."""
+
+    def __init__(self, row: pd.Series):
+        self.words, self.contexts = unpacked_rising(row["words"]), unpacked_rising(row["contexts"])
+        self.word, self.context = np.divmod(unpacked_rising(row["pairs"]).astype(np.int64), len(self.contexts))
+        self.counts = unpacked(row["counts"], np.uint64).astype(float)
+
+    def learn(self, sums: pd.DataFrame) -> None:
+        """Take in what all blocks together know of this one's words and contexts."""
+        sums = sums.sort_values("slice")
+        whole = lambda side, name: np.concatenate([unpacked(v, np.uint64) for v in sums.loc[sums["side"] == side, name]]).astype(float)
+        self.word_count, self.tables_elsewhere = whole("words", "customers"), whole("words", "tables")
+        self.context_customers, self.context_tables = whole("contexts", "customers"), whole("contexts", "tables")
 
     def draws(self, totals: Totals, seed: int):
-        """After the burn-in, yield tables per pair, customers and tables per
-        word in the parent restaurant, and the words' parent probability."""
-        s = totals
+        """After the burn-in, yield tables per pair and the words' parent probability."""
         seats, parents = Seating(DISCOUNT, 2 * seed), Seating(PARENT_DISCOUNT, 2 * seed + 1)
         tables = np.minimum(self.counts, 1)
-        parent_new = s.parent_strength + PARENT_DISCOUNT * s.parent_tables
-        new = (s.strength + DISCOUNT * s.tables)[self.context]
+        new = (totals.strength + DISCOUNT * self.context_tables)[self.context]
         for sweep in range(BURN_IN + DRAWS):
-            customers = np.bincount(self.word, weights=tables, minlength=self.n_words)
-            parent_tables = parents.draw(customers, np.full(len(customers), parent_new * s.base))
+            customers = self.tables_elsewhere + np.bincount(self.word, weights=tables, minlength=len(self.words))
+            parent_tables = parents.draw(customers, np.full(len(customers), totals.parent_new))
             held = np.maximum(customers - PARENT_DISCOUNT * parent_tables, 0)
-            chance = (held + parent_new * s.base) / (s.parent_strength + s.parent_customers)
+            chance = (held + totals.parent_new) / (totals.parent_strength + totals.parent_customers)
             if sweep >= BURN_IN:
-                yield tables, customers, parent_tables, chance
+                yield tables, chance
             tables = seats.draw(self.counts, new * chance[self.word])
 
+    def parts(self, block: int, tables: np.ndarray, side: int) -> pd.DataFrame:
+        """Customers and tables of each word and each context, by slice."""
+        rows = []
+        for name, hashes, index in (("words", self.words, self.word), ("contexts", self.contexts, self.context)):
+            sums = [np.bincount(index, weights=v, minlength=len(hashes)).astype(np.uint64) for v in (self.counts, tables)]
+            used, starts = np.unique(slices(hashes, side * side), return_index=True)
+            for i, start, end in zip(used, starts, [*starts[1:], len(hashes)]):
+                rows.append((name, i, block, packed_rising(hashes[start:end]), *(packed(v[start:end]) for v in sums)))
+        return pd.DataFrame(rows, columns=["side", "slice", "block", "hashes", "customers", "tables"])
 
-class Bucket:
-    """What all chunks ask of one bucket, and its restaurants."""
-
-    def __init__(self, rows: pd.DataFrame):
-        numbers, keys, counts = Numbers(), [], []
-        self.asked = []
-        for row in rows.itertuples():
-            own = np.fromiter(map(numbers.__getitem__, zstandard.decompress(row.words).split(b" ")), dtype=np.int64)
-            self.asked.append(own)
-            keys.append(np.repeat(own, unpacked(row.pairs_of, np.uint32)) * CONTEXTS + unpacked(row.contexts, np.uint16))
-            counts.append(unpacked(row.trained, np.uint32))
-        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(at, weights=np.concatenate(counts), minlength=len(self.keys))
-        self.restaurants = Restaurants(self.keys, counts, len(numbers))
-        self.of_word = np.bincount(self.restaurants.word, weights=counts, minlength=len(numbers))
-        self.at = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
 
+def summing(totals: Totals | None, turn: int):
+    """Sums one slice's parts of all blocks and answers each block in its order.
 
-def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """One bucket's restaurants as a row; pairs without customers are left out."""
-    found = Bucket(rows)
-    used = found.restaurants.counts > 0
-    steps = np.diff(found.keys[used], prepend=0).astype(np.uint64)
-    return pd.DataFrame({
-        "bucket": key, "n_words": [len(found.of_word)], "keys": [packed(steps)],
-        "counts": [packed(found.restaurants.counts[used].astype(np.uint64))],
-    })
+    Of a word's tables, a block learns those in other blocks: it draws its own.
+    The first row also has the slice's part of the sums over all words.
+    """
+    def work(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = [unpacked_rising(v) for v in rows["hashes"]]
+        ends = np.cumsum([len(h) for h in hashes])[:-1]
+        _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        own = {name: np.concatenate([unpacked(v, np.uint64) for v in rows[name]]) for name in ("customers", "tables")}
+        customers, tables = (np.bincount(at, weights=v) for v in own.values())
+        known = tables[at]
+        if key[0] == "words":
+            known = known - own["tables"]
+            parent_tables = np.minimum(tables, 1)
+            if totals:
+                seats = Seating(PARENT_DISCOUNT, int(key[1]) * ROUNDS + turn)
+                parent_tables = seats.draw(tables, np.full(len(tables), totals.parent_new))
+            sums = [customers.sum(), (customers > 0).sum(), tables.sum(), parent_tables.sum()]
+        else:
+            sums = fits(DISCOUNT, customers, tables)
+        cut = lambda values: [packed(v) for v in np.split(values.astype(np.uint64), ends)]
+        return pd.DataFrame({
+            "side": key[0], "slice": key[1], "block": rows["block"], "customers": cut(customers[at]), "tables": cut(known),
+            "sums": [list(map(float, sums)), *[None] * (len(rows) - 1)],
+        })
 
+    return work
 
-def sum_up(bucket: Restaurants, totals: Totals | None, seed: int) -> pd.DataFrame:
-    """One bucket's part of the totals, as (kind, key, value).
 
-    Without earlier totals, all customers of a pair share one table.
-    """
-    by_context = lambda values: np.bincount(bucket.context, weights=values, minlength=CONTEXTS)
-    if totals is None:
-        tables = np.minimum(bucket.counts, 1)
-        customers = np.bincount(bucket.word, weights=tables, minlength=bucket.n_words)
-        parent_tables = np.minimum(customers, 1)
-    else:
-        for tables, customers, parent_tables, _ in bucket.draws(totals, seed):
+def drawing(totals: Totals, turn: int, side: int):
+    def work(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows.iloc[0])
+        block.learn(known)
+        for tables, _ in block.draws(totals, int(key[0]) * ROUNDS + turn):
             pass
-    parts = [
-        ("customers", np.arange(CONTEXTS), by_context(bucket.counts)), ("tables", np.arange(CONTEXTS), by_context(tables)),
-        ("counts", np.arange(4), [bucket.counts.sum(), len(np.unique(bucket.word)), customers.sum(), parent_tables.sum()]),
-    ]
-    return pd.concat([pd.DataFrame({"kind": k, "key": i, "value": np.asarray(v, dtype=float)}) for k, i, v in parts])
+        return block.parts(key[0], tables, side)
 
+    return work
 
-def with_totals(shared: Broadcast, turn: int):
-    def work(batches):
-        for batch in batches:
-            for row in batch.itertuples():
-                keys = np.cumsum(unpacked(row.keys, np.uint64)).astype(np.int64)
-                bucket = Restaurants(keys, unpacked(row.counts, np.uint64).astype(float), row.n_words)
-                yield sum_up(bucket, shared.value, row.bucket * ROUNDS + turn)
 
-    return work
+def find_totals(blocks: DataFrame, side: int) -> tuple[Totals, DataFrame]:
+    """Let the blocks draw tables in rounds, each knowing the last totals.
 
+    At first, all customers of a pair share one table. Returns the sums over all
+    words, and those by word and context for each block.
+    """
+    def first_parts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows.iloc[0])
+        return block.parts(key[0], np.minimum(block.counts, 1), side)
 
-def find_totals(rows: DataFrame) -> Totals:
-    """Let the buckets draw tables in rounds, each knowing the last totals."""
-    spark, totals = rows.sparkSession, None
-    restaurants = cut_lineage(
-        rows.groupBy("bucket").applyInPandas(merged, "bucket int, n_words bigint, keys binary, counts binary"), "restaurants"
-    )
+    blocks, totals, sums = blocks.drop("chunks", "asked"), None, None
     for turn in range(ROUNDS):
-        summing = with_totals(spark.sparkContext.broadcast(totals), turn)
-        parts = restaurants.mapInPandas(summing, "kind string, key bigint, value double")
-        # Two rows per context and four more.
-        found = parts.groupBy("kind", "key").agg(F.sum("value").alias("value")).toPandas().sort_values(["kind", "key"])
-        of = {kind: part["value"].to_numpy() for kind, part in found.groupby("kind")}
-        n, distinct, parent_customers, parent_tables = of["counts"]
+        if totals:
+            parts = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInPandas(drawing(totals, turn, side), PART_SCHEMA)
+        else:
+            parts = blocks.groupBy("block").applyInPandas(first_parts, PART_SCHEMA)
+        found = cut_lineage(parts.groupBy("side", "slice").applyInPandas(summing(totals, turn), SUM_SCHEMA), "sums")
+        sums = found.drop("sums")
+        # Four numbers and one per strength.
+        over_all = found.where("sums is not null").select("side", F.posexplode("sums")).groupBy("side", "pos").agg(F.sum("col").alias("value"))
+        of = {name: part.sort_values("pos")["value"].to_numpy() for name, part in over_all.toPandas().groupby("side")}
+        n, distinct, parent_customers, parent_tables = of["words"]
+        parent_fits = fits(PARENT_DISCOUNT, np.array([parent_customers]), np.array([parent_tables]))
         totals = Totals(
-            of["customers"], of["tables"], parent_customers, parent_tables, int(n), int(distinct),
-            best_strength(DISCOUNT, of["customers"], of["tables"]),
-            best_strength(PARENT_DISCOUNT, np.array([parent_customers]), np.array([parent_tables])),
+            int(n), int(distinct), parent_customers, parent_tables,
+            float(STRENGTHS[of["contexts"].argmax()]), float(STRENGTHS[parent_fits.argmax()]),
         )
-    return totals
-
-
-ANSWER_SCHEMA = "chunk string, bucket int, pairs_of binary, counts binary, logs binary"
-
-
-def answer(rows: DataFrame, totals: Totals) -> DataFrame:
-    """For each chunk and bucket: the words' training counts and the pairs' log10
-    probabilities, in the order of the chunk's row."""
-    shared = rows.sparkSession.sparkContext.broadcast(totals)  # two numbers per context
-
-    def work(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        totals, found = shared.value, Bucket(group)
-        bucket = found.restaurants
-        new = (totals.strength + DISCOUNT * totals.tables)[bucket.context]
-        chance = np.zeros(len(found.keys))
-        for tables, _, _, parent in bucket.draws(totals, seed=int(key[0])):
-            chance += np.maximum(bucket.counts - DISCOUNT * tables, 0) + new * parent[bucket.word]
-        logs = np.log10(chance / DRAWS / (totals.strength + totals.customers)[bucket.context])
+    return totals, sums
+
+
+def answer(blocks: DataFrame, totals: Totals, sums: DataFrame) -> DataFrame:
+    """For each chunk and block: the training counts of the pairs' words and the
+    pairs' log10 probabilities, in the order of the chunk's row."""
+    def work(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        row = rows.iloc[0]
+        block = Block(row)
+        block.learn(known)
+        new = (totals.strength + DISCOUNT * block.context_tables)[block.context]
+        chance = np.zeros(len(block.counts))
+        for tables, parent in block.draws(totals, seed=int(key[0])):
+            chance += np.maximum(block.counts - DISCOUNT * tables, 0) + new * parent[block.word]
+        logs = np.log10(chance / DRAWS / (totals.strength + block.context_customers)[block.context])
         logs = np.rint(logs * -LOG_STEPS).astype(np.uint32)
+        counts = block.word_count.astype(np.uint64)[block.word]
+        asked = [unpacked_rising(v).astype(np.int64) for v in row["asked"]]
         return pd.DataFrame({
-            "chunk": group["chunk"], "bucket": group["bucket"], "pairs_of": group["pairs_of"],
-            "counts": [packed(found.of_word[own].astype(np.uint64)) for own in found.asked],
-            "logs": [packed(logs[at]) for at in found.at],
+            "chunk": list(row["chunks"]), "block": key[0],
+            "counts": [packed(counts[at]) for at in asked], "logs": [packed(logs[at]) for at in asked],
         })
 
-    return rows.groupBy("bucket").applyInPandas(work, ANSWER_SCHEMA)
+    return blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInPandas(work, ANSWER_SCHEMA)
 
 
 def add_up(bodies: DataFrame, answers: DataFrame, totals: Totals) -> DataFrame:
@@ -367,9 +414,9 @@ def add_up(bodies: DataFrame, answers: DataFrame, totals: Totals) -> DataFrame:
     n, per_token = totals.tokens, np.log10(totals.tokens + totals.distinct + 1)
 
     def work(key: tuple, texts_: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("bucket")
+        found = found.sort_values("block")
         whole = lambda column, kind: np.concatenate([unpacked(v, kind) for v in found[column]])
-        counts = np.repeat(whole("counts", np.uint64), whole("pairs_of", np.uint32))
+        counts = whole("counts", np.uint64)
         body = texts_.iloc[0]
         at = np.cumsum(unpacked(body["tokens"], np.uint32), dtype=np.uint32)
         lengths = np.asarray(body["lengths"])
@@ -395,14 +442,16 @@ def score(docs: DataFrame) -> DataFrame:
     10 ** (-score / n_tokens) is the perplexity.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = cut_lineage(chunks(docs, 8 + size // BYTES_PER_BUCKET), "chunks")
-    by_bucket = rows.where("bucket >= 0").select("chunk", "bucket", "words", "pairs_of", "contexts", "trained")
-    if by_bucket.isEmpty():
+    side = ceil(sqrt(8 + size // BYTES_PER_BLOCK))
+    rows = cut_lineage(chunks(docs, side), "chunks")
+    by_block = rows.where("block >= 0").select("chunk", "block", "words", "contexts", "pairs", "trained")
+    if by_block.isEmpty():
         return docs.sparkSession.createDataFrame([], "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                                  "train_tokens bigint, base_score double, score double")
-    totals = find_totals(by_bucket)
-    bodies = rows.where("bucket < 0").select("chunk", "doc_ids", "lengths", "held_out", "tokens")
-    return add_up(bodies, answer(by_bucket, totals), totals)
+    blocks = cut_lineage(by_block.groupBy("block").applyInPandas(merged, BLOCK_SCHEMA), "blocks")
+    totals, sums = find_totals(blocks, side)
+    bodies = rows.where("block < 0").select("chunk", "doc_ids", "lengths", "held_out", "tokens")
+    return add_up(bodies, answer(blocks, totals, sums), totals)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

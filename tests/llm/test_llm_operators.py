@@ -261,6 +261,13 @@ def test_language_model(docs, nothing):
     assert pitman_yor.score(nothing.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_language_model_tells_all_contexts_apart(spark):
+    """Made-up texts in which each of 12,000 words has one word that follows it."""
+    rows = [(i, " ".join([f"a{i}", f"b{i}", f"c{i}"] * 10), False) for i in range(4000)]
+    found = pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean"))
+    assert found.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
+
+
 def test_table_counts_follow_their_distribution():
     """Two customers share a table with odds of (1 - discount) to the weight."""
     import numpy as np
