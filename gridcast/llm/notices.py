@@ -102,14 +102,18 @@ class NoticeFinder:
                     spans.append([start, stop])
         out = []
         for i, spans in windows.items():
-            label, length, _, pattern = self.patterns[i]
-            for start, stop in spans:
-                while found := pattern.search(text, start, stop):
-                    edits = sum(found.fuzzy_counts)
-                    first = text.count(b" ", 0, found.start() + 1) - 1 + (text[found.start() : found.start() + 1] == b" ")
-                    last = text.count(b" ", 0, found.end()) - 1
-                    out.append(Match(label, max(first, 0), last, edits, 1 - edits / length))
-                    start = max(found.end(), start + 1)
+            label, length, errors, pattern = self.patterns[i]
+            while spans:
+                start, stop = spans.pop()
+                # Too short a part cannot hold the notice, even with errors.
+                if stop - start < length - errors or not (found := pattern.search(text, start, stop)):
+                    continue
+                edits = sum(found.fuzzy_counts)
+                first = text.count(b" ", 0, found.start() + 1) - 1 + (text[found.start() : found.start() + 1] == b" ")
+                last = text.count(b" ", 0, found.end()) - 1
+                out.append(Match(label, max(first, 0), last, edits, 1 - edits / length))
+                # The best match may have less exact ones on both sides.
+                spans += [[start, found.start()], [found.end(), stop]]
         best: list[Match] = []
         for match in sorted(out, key=lambda m: (-m.score, m.first_word, m.label)):
             if all(match.last_word < m.first_word or match.first_word > m.last_word for m in best):

@@ -226,6 +226,13 @@ def test_notices(spark, nothing):
     assert 0 < rows[2].score < 1 and notices.scan(nothing).count() == 0
 
 
+def test_notices_before_a_more_exact_one():
+    """A made-up dual licence whose first half is misspelt."""
+    text = b"Licenced under the GNU General Public Licence version 3 or licensed under the GNU General Public License version 2"
+    found = notices.NoticeFinder(notices.NOTICES).find(notices.folded(text)[1])
+    assert [(m.label, m.first_word, m.last_word, m.edits) for m in found] == [("gpl-3.0", 0, 8, 2), ("gpl-2.0", 10, 18, 0)]
+
+
 def test_language_on_held_out_texts(spark, data_root, nothing):
     rows = language.document_languages(spark, f"{data_root}/sf0.01")
     truth = texts.table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "lang")
