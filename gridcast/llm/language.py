@@ -69,15 +69,17 @@ def clustered(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 def learn(rows: DataFrame, per_language: int = 400, centroids: int = 4, far: float = 0.995) -> Centroids:
     """Fit on rows (text, lang) with a language and a letter.
 
-    About ``per_language`` rows of each language take part, picked by a hash of
-    their text; all if there are fewer. They are what the driver holds.
+    About ``per_language`` distinct texts of each language take part, picked by
+    their hash; all if there are fewer. They are what the driver holds.
     """
-    rows = rows.where("lang is not null and text is not null")
-    shares = {r.lang: min(1.0, per_language / r.n) for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = rows.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    distinct = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    shares = {r.lang: min(1.0, per_language / r.n) for r in distinct.collect()}
     if not shares:
         return Centroids(np.ones(COLUMNS, np.float32), np.zeros((0, COLUMNS), np.float32), [], np.zeros(0))
     limit = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / float(2**63)
+    draw = F.shiftrightunsigned("hash", 1) / float(2**63)
+    drawn = rows.where(draw <= limit).select("lang", "text").distinct()
 
     def work(batches):
         for batch in batches:
@@ -88,7 +90,7 @@ def learn(rows: DataFrame, per_language: int = 400, centroids: int = 4, far: flo
             }
 
     sample = texts.map_batches(
-        rows.where(draw <= limit).select("lang", texts.as_bytes("text").alias("text")), "lang string, counts binary", work
+        drawn.select("lang", texts.as_bytes("text").alias("text")), "lang string, counts binary", work
     ).toPandas().sort_values(["lang", "counts"], ignore_index=True)
     counts = np.frombuffer(b"".join(sample["counts"]), dtype=np.uint16).reshape(-1, COLUMNS)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)

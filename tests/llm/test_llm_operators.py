@@ -243,6 +243,14 @@ def test_language_on_held_out_texts(spark, data_root, nothing):
     assert {r.lang_pred for r in language.identify(odd, untaught).collect()} == {"und"}
 
 
+def test_language_learns_from_copies_of_one_text(spark):
+    """Made-up languages of one text each, in more copies than rows are drawn."""
+    names = ["aa", "bb", "cc", "dd", "ee"]
+    rows = spark.createDataFrame([(f"{name} words of {name}", name) for name in names for _ in range(60)], "text string, lang string")
+    model = language.learn(rows, per_language=10)
+    assert model.languages == names
+
+
 def test_quality_on_held_out_texts(spark, data_root, docs, nothing):
     rows = quality_model.quality_scores(spark, f"{data_root}/sf0.01")
     labels = texts.table(spark, f"{data_root}/sf0.01", "labels")
