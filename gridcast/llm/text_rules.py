@@ -27,8 +27,9 @@ COMMON = {
     "es": {"de": 60, "la": 38, "que": 28, "el": 27, "en": 25, "y": 24, "los": 16, "se": 12, "del": 12, "las": 11, "un": 10, "por": 9, "con": 9, "una": 8, "no": 8},
 }
 MIN_WORDS_FOR_SHARES = 50
-#: A text fails beyond the first class distance, or beyond both of the second pair.
-MAX_CLASS_DISTANCE = 0.25
+#: A text fails beyond either distance of the first pair, or beyond both of the second.
+#: Nearly all prose stays below a word distance of 0.32; without any common word it is 0.34.
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.32
 SUSPECT_CLASS_DISTANCE, SUSPECT_WORD_DISTANCE = 0.17, 0.27
 
 
@@ -129,7 +130,7 @@ def judge(docs: DataFrame) -> DataFrame:
     )
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     long_enough = F.col("n_words") >= MIN_WORDS_FOR_SHARES
-    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (
+    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE) | (
         (F.col("class_distance") > SUSPECT_CLASS_DISTANCE) & (F.col("word_distance") > SUSPECT_WORD_DISTANCE)
     )
     return measured.withColumn("base_failed", base).withColumn("kept", ~base & ~(long_enough & far))

@@ -191,6 +191,14 @@ def test_text_rules_know_prose_from_noise(spark):
     assert {r.doc_id: r.kept for r in text_rules.judge(rows).collect()} == {1: True, 2: False}
 
 
+def test_text_rules_reject_keyword_lists(spark):
+    """A made-up list of keywords: ordinary characters, no function words."""
+    random.seed(2)
+    keywords = ", ".join(" ".join(random.choices(WORDS, k=6)).capitalize() for _ in range(40)) + "."
+    row = text_rules.judge(spark.createDataFrame([(1, keywords)], "doc_id bigint, text string")).first()
+    assert row.class_distance < text_rules.SUSPECT_CLASS_DISTANCE and not row.base_failed and not row.kept
+
+
 def test_url_filter(spark):
     cases = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://": ("", "", None, "allow"),
