@@ -954,13 +954,13 @@ def refresh_grid_stream_job(spark: SparkSession, data_dir: str, out_root: str |
 
 def forecast_measure_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current solar forecast in long form: one row per route station,
-    time and measure with a value, as plotting and quality tools want it."""
+    time and measure, as plotting and quality tools want it. Missing values
+    keep their rows."""
     from gridcast.plans.grid import COMPLETE_SLICE_MEASURES
 
     session.prepare(spark)
-    long = _current(spark, data_dir).unpivot(
+    return _current(spark, data_dir).unpivot(
         ["route_id", "distance_km", "period_end"], COMPLETE_SLICE_MEASURES, "measure", "value")
-    return long.where(F.col("value").isNotNull())
 
 
 def measure_matrix(current_solar: DataFrame, measure: str = "dni") -> DataFrame:

@@ -890,8 +890,9 @@ JOIN (SELECT route_id, (epoch_us(start_local) - epoch_us(start_utc)) / 360000000
 LEFT JOIN iss ON iss.route_id = sh.route_id, gen"""
 
 FORECAST_MEASURE_ROWS_SQL = f"""
-UNPIVOT (SELECT route_id, distance_km, period_end, {', '.join(COMPLETE_MEASURES)} FROM ({CURRENT_SOLAR}))
-ON {', '.join(COMPLETE_MEASURES)} INTO NAME measure VALUE value"""
+SELECT route_id, distance_km, period_end, measure, value
+FROM (SELECT route_id, distance_km, period_end, {', '.join(COMPLETE_MEASURES)} FROM ({CURRENT_SOLAR}))
+UNPIVOT INCLUDE NULLS (value FOR measure IN ({', '.join(COMPLETE_MEASURES)}))"""
 
 PAD_STATION_ENDS_SQL = f"""
 WITH c AS (SELECT route_id, distance_km, period_end, dni, dhi, air_temp_c, pressure_hpa,

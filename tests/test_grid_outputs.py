@@ -44,3 +44,10 @@ def test_matrix_holds_every_station_at_every_time(spark):
     assert matrix.join(stations, "route_id").where(F.size("dni") != F.col("n")).isEmpty()
     assert cells.where("dni IS NOT NULL").exceptAll(
         current.where("dni IS NOT NULL").select("route_id", "period_end", "distance_km", "dni")).isEmpty()
+
+
+def test_long_forecast_keeps_missing_values(spark):
+    long = jobs.forecast_measure_rows_job(spark, data_dir("odd"))
+    current = jobs.current_solar_forecast_job(spark, data_dir("odd"))
+    assert long.where("value is null").count() > 0
+    assert long.count() == current.count() * long.select("measure").distinct().count()
