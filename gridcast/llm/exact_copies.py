@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from gridcast import session
 from gridcast.llm import texts
 
-#: State on disk, without the 4 MB that each of many small stores would reserve.
+#: State on disk. A store is closed after each batch, so that the memory of many
+#: stores is free for later stages, and doesn't reserve 4 MB of disk in advance.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 # Rows of one group whose texts are compared within one task.
 ROWS_PER_SLICE = 200
@@ -51,8 +53,6 @@ def stream_originals(spark: SparkSession, prints: str, root: str) -> DataFrame:
     the new state of the keys it touched under its own batch id, so a replayed
     batch replaces its rows instead of repeating them.
     """
-    for key, value in STATE_CONF.items():
-        spark.conf.set(key, value)
     # Rows without an id come last: any row with one is kept before them.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content_file"))
     state = (
@@ -63,11 +63,18 @@ def stream_originals(spark: SparkSession, prints: str, root: str) -> DataFrame:
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
 
-    query = (
+    writer = (
         state.writeStream.outputMode("update").foreachBatch(store)
-        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
     )
-    query.awaitTermination()
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
+        writer.start().awaitTermination()
+    finally:  # the caller's own streams keep their settings
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     kept = "digest string, first struct<no_id: boolean, doc_id: bigint, content_file: string>, group_size bigint, batch int"
     # A key's first row only moves down and its count only grows.
     return (
@@ -134,13 +141,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, one stays.
     """
     kept = find_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "digest").distinct()
-    mark = "_text_digest"
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col(mark) == F.col("_kept_digest"))
-    rows = docs.withColumn(mark, sha256(normalised("text"))).join(
-        kept.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept_digest")), same, "left_semi"
-    )
-    nth = F.row_number().over(Window.partitionBy(mark, "doc_id").orderBy(mark))
-    return rows.withColumn("_nth", nth).where("_nth = 1").drop(mark, "_nth")
+    # The caller's row stays whole in a struct, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"), sha256(normalised("text")).alias("text_digest"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest"))
+    nth = F.row_number().over(Window.partitionBy("text_digest", "row.doc_id").orderBy("text_digest"))
+    return rows.join(kept, same, "left_semi").withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

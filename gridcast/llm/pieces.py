@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from gridcast.llm import texts
 
 SPACE_MARK = "▁"
-WORDS_KEPT = 600_000
-PAIRS_KEPT = 1_000_000
+# What an encoder remembers, about 40 MB: it lives as long as its Python process.
+WORDS_KEPT = 100_000
+PAIRS_KEPT = 200_000
 
 
 @dataclass(frozen=True, eq=False)
