@@ -21,6 +21,7 @@ Stages, each a lazy DataFrame:
 from __future__ import annotations
 
 import zoneinfo
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from gridcast.session import cut_lineage
 from gridcast.functions.sun import with_sun_position
 from gridcast.operators.interpolate import interpolate_targets, lerp
 from gridcast.operators.latest import latest_by
+from gridcast.operators.shape import grid_shapes
 from gridcast.operators.snap import nearest_by_distance
 
 DEFAULT_STEP_MINUTES = 15
@@ -325,13 +327,16 @@ def complete_knots(current_solar: DataFrame, params: DataFrame,
 
 def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
            measures: dict[str, tuple[str, object]] | None = None,
-           use_complete_slices: bool = True) -> DataFrame:
+           use_complete_slices: bool = True,
+           adjust_knots: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Bilinear interpolation of ``measures`` from stations and centred times
     onto the scaffold's sites and ticks, holding edge values.
 
     1. Time pass per (route, station): knots merged with the route's ticks.
     2. Distance pass per (route, tick): station values merged with the sites.
     Returns one row per scaffold row with the scaffold's columns and measures.
+    ``adjust_knots`` may change or add knots (route, station, ``_t`` in
+    microseconds, measures) before the time pass.
     """
     measures = measures or _grid_measure_exprs()
     names = list(measures)
@@ -501,7 +506,8 @@ WEATHER_GRID_COLUMNS = [
 
 def weather_grid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
                  route_points: DataFrame, use_complete_slices: bool = True,
-                 blend_with: DataFrame | None = None) -> DataFrame:
+                 blend_with: DataFrame | None = None,
+                 adjust_knots: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Full grid rows: measures, wind direction, signed sun azimuth, apparent
     sun elevation, coordinates and local clock, padded to the route ends.
 
@@ -517,7 +523,7 @@ def weather_grid(current_solar: DataFrame, scaffold: DataFrame, params: DataFram
         source = blend_solar_met(current_solar, blend_with,
                                  carry=["dni10", "dni90", "dhi10", "dhi90"])
         use_complete_slices = False
-    grid = regrid(source, scaffold, params, use_complete_slices=use_complete_slices)
+    grid = regrid(source, scaffold, params, use_complete_slices=use_complete_slices, adjust_knots=adjust_knots)
     grid = with_wind_direction(grid)
     grid = with_sun_position(grid)
     grid = grid.withColumn("sun_azimuth_deg", fc.signed_azimuth("sun_azimuth_deg"))
@@ -551,16 +557,9 @@ def planned_shape(sites: DataFrame, params: DataFrame, route_points: DataFrame)
 def written_shape(grid: DataFrame) -> DataFrame:
     """Ticks (``ni``) and distances (``nj``) of each route's finished grid.
 
-    A file header can only describe a rectangle, so a route whose distances
-    don't all have the same number and range of times is an error."""
-    per_distance = grid.groupBy("route_id", "distance_km").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("valid_time").alias("_from"), F.max("valid_time").alias("_to"))
-    spans = F.struct("_n", "_from", "_to")
-    per_route = per_distance.groupBy("route_id").agg(
-        F.min(spans).alias("_a"), F.max(spans).alias("_b"), F.count(F.lit(1)).alias("nj"))
-    irregular = F.raise_error(F.concat(F.lit("the grid isn't rectangular, route "), F.col("route_id")))
-    return per_route.select(
-        "route_id", F.when(F.col("_a") == F.col("_b"), F.col("_a._n")).otherwise(irregular).alias("ni"), "nj")
+    A file header can only describe a rectangle, so routes whose grid isn't one
+    have no row; publishing holds them back as well."""
+    return grid_shapes(grid, ["route_id"]).where("rectangular").select("route_id", "ni", "nj")
 
 
 def grid_manifest(shape: DataFrame, resolved: DataFrame, latest_issues: DataFrame,

@@ -117,6 +117,19 @@ FETCH_PAYLOADS = _schema(
     ("payload", StringType()),
 )
 
+# Measures of a published grid, in stored order.
+GRID_VERSION_MEASURES = [
+    "dni", "dhi", "air_temp_c", "pressure_pa", "wind_ms", "wind_dir_deg", "dni10", "dni90", "dhi10", "dhi90",
+]
+
+GRID_VERSIONS = _schema(
+    ("route_id", StringType()),
+    ("generated_at", TimestampType()),
+    ("distance_km", DoubleType()),
+    ("valid_time", TimestampType()),
+    *[(m, DoubleType()) for m in GRID_VERSION_MEASURES],
+)
+
 TABLES = {
     "route_points": ROUTE_POINTS,
     "route_files": ROUTE_FILES,
@@ -125,6 +138,7 @@ TABLES = {
     "solar_feed": SOLAR_FEED,
     "met_feed": MET_FEED,
     "fetch_payloads": FETCH_PAYLOADS,
+    "grid_versions": GRID_VERSIONS,
 }
 
 # Columns of a current (newest-issue) solar forecast, keyed by station.

@@ -9,14 +9,14 @@ with which version. Readers take each partition from its newest commit.
 * A partition can be replaced by no rows at all.
 
 A table has one writer at a time. Replaced versions stay until whoever owns
-the storage expires them.
+the storage deletes them; ``unread_folders`` lists those that can go.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -54,6 +54,32 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: list[str],
      .coalesce(1).write.mode("append").parquet(f"{path}/commits"))
 
 
+def _newest(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
+    """The folder (``version``) that holds each partition's current rows."""
+    return _commits(spark, path, schema, partition_by).groupBy(*partition_by).agg(
+        F.max_by("version", "commit").alias("version"))
+
+
+def known_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
+    """Every partition that was ever written, those left without rows included."""
+    return _newest(spark, path, schema, partition_by).select(*partition_by)
+
+
+def unread_folders(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
+    """Folders in which all partitions have been replaced: ``path``, and
+    ``replaced_at``, the number of the commit that replaced the last of them.
+
+    A folder's age says nothing, since a partition that was never replaced is
+    current however old it is. These folders can go once no reader is left
+    that started before that commit.
+    """
+    commits = _commits(spark, path, schema, partition_by)
+    by_age = Window.partitionBy(*partition_by).orderBy("commit")
+    replaced = commits.withColumn("by", F.lead("commit").over(by_age)).groupBy("version").agg(
+        F.count_if(F.col("by").isNull()).alias("live"), F.max("by").alias("replaced_at"))
+    return replaced.where("live = 0").select(F.concat(F.lit(f"{path}/rows/version="), "version").alias("path"), "replaced_at")
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: list[str],
                     only: DataFrame | None = None) -> DataFrame:
     """The current rows of the table at ``path`` (none before its first commit).
@@ -61,14 +87,15 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, partitio
     ``only`` lists the partitions wanted. The join on version and partition
     lets Spark skip the folders of all others.
     """
-    newest = _commits(spark, path, schema, partition_by).groupBy(*partition_by).agg(
-        F.max_by("version", "commit").alias("version"))
-    if not _exists(spark, f"{path}/rows"):
-        return spark.createDataFrame([], schema)
+    newest = _newest(spark, path, schema, partition_by)
     if only is not None:
         newest = _matching(newest, only.select(*partition_by).distinct(), partition_by)
+    # One name per write that still has current rows; replaced folders aren't even listed.
+    folders = [f"{path}/rows/version={r.version}" for r in newest.select("version").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
     stored = StructType([*schema.fields, StructField("version", StringType())])
-    rows = spark.read.schema(stored).parquet(f"{path}/rows")
+    rows = spark.read.schema(stored).option("basePath", f"{path}/rows").parquet(*folders)
     return _matching(rows, newest, ["version", *partition_by]).select(*schema.fieldNames())
 
 
