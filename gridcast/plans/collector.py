@@ -40,3 +40,27 @@ def collect_run(spark: SparkSession, requests: DataFrame, endpoints: DataFrame,
     outcomes = session.cut_lineage(pl.attempt_outcomes(raw, endpoints), "outcomes")
     replace_partitions(outcomes, f"{root}/outcomes", ["issued_at"], touched=issue)
     return outcomes
+
+
+def one_request_per_site(requests: DataFrame) -> DataFrame:
+    """Planned requests with one row per site name and endpoint of a route:
+    targets that share a vertex are fetched once, for the first of them."""
+    key = ["route_id", "site_name", "endpoint"]
+    rest = [c for c in requests.columns if c not in key]
+    return requests.groupBy(*key).agg(F.min_by(F.struct(*rest), "target_index").alias("first")).select(*key, "first.*")
+
+
+def request_report(requests: DataFrame, outcomes: DataFrame, root: str) -> DataFrame:
+    """What became of each planned request of one run: attempts, the last
+    status, and the rows it added to the archives under ``root``."""
+    spark = outcomes.sparkSession
+    run = outcomes.select(F.col("issued_at").alias("prediction_date")).distinct()
+    archives = [read_partitions(spark, f"{root}/{name}", schema, ["prediction_date"], only=run).select("ingest_seq")
+                for name, schema in (("solar", schemas.SOLAR_FEED), ("met", schemas.MET_FEED))]
+    added = archives[0].unionByName(archives[1]).groupBy(
+        F.expr(f"ingest_seq div {pl.SEQ_STRIDE}").alias("request_id")).agg(F.count(F.lit(1)).alias("n_rows"))
+    stored = outcomes.select("route_id", "site_name", "endpoint", "request_id", "attempts", "status")
+    return requests.select("route_id", "target_index", "site_name", "endpoint").join(
+        stored, ["route_id", "site_name", "endpoint"]).join(added, "request_id", "left").select(
+        "route_id", "target_index", "endpoint", "site_name", "attempts", "status",
+        F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok"), F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import session
 from gridcast.functions import columns as fc
 from gridcast.functions.sun import SUNRISE_ELEVATION_DEG, with_sun_crossings
+from gridcast.operators.interpolate import bracket_shares, with_brackets
 from gridcast.plans import grid as gp
 from gridcast.plans import jobs
 
@@ -51,19 +52,10 @@ def drive_weights(grid: DataFrame, drives: DataFrame) -> DataFrame:
     the weights of a tick add up to 1 and belong to the distances around the vehicle.
     """
     ticks = drives.where("n_ticks > 0").withColumn("nth", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_ticks") - 1)))
-    vehicle = ticks.select("route_id", "nth", (F.col("speed_kmh") * F.col("nth") * F.col("step_minutes") / 60).alias("km"))
-    sites = grid.select("route_id", F.lit(None).cast("long").alias("nth"), F.col("distance_km").alias("km")).distinct()
-    site = F.when(F.col("nth").isNull(), F.col("km"))
-    along = Window.partitionBy("route_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    around = sites.unionByName(vehicle).withColumns({
-        "low": F.last(site, True).over(along.orderBy(F.asc("km"), F.asc_nulls_first("nth"))),
-        "high": F.last(site, True).over(along.orderBy(F.desc("km"), F.asc_nulls_first("nth"))),
-    }).where("nth IS NOT NULL")
-    share = (F.col("km") - F.col("low")) / (F.col("high") - F.col("low"))
-    parts = F.when(F.col("low") == F.col("high"), F.array(F.struct(F.col("low").alias("distance_km"), F.lit(1.0).alias("weight")))).otherwise(
-        F.array(F.struct(F.col("low").alias("distance_km"), (1 - share).alias("weight")),
-                F.struct(F.col("high").alias("distance_km"), share.alias("weight"))))
-    return around.select("route_id", "nth", F.explode(parts).alias("part")).select("route_id", "part.distance_km", "nth", "part.weight")
+    vehicle = ticks.select("route_id", "nth", (F.col("speed_kmh") * F.col("nth") * F.col("step_minutes") / 60).alias("distance_km"))
+    around = with_brackets(vehicle, grid, ["route_id"], "distance_km")
+    return around.select("route_id", "nth", F.explode(bracket_shares(F.col("distance_km"))).alias("part")).select(
+        "route_id", F.col("part.at").alias("distance_km"), "nth", F.col("part.share").alias("weight"))
 
 
 def sun_exposure(grid: DataFrame, steps: DataFrame, speed_kmh: float = 60.0) -> DataFrame:

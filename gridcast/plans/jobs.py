@@ -333,6 +333,21 @@ def weather_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.weather_grid(g.current, g.scaffold, g.params, g.route_points)
 
 
+def weather_grid_blended_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather grid from both providers' forecasts blended. An input that
+    lacks a column is an error here, since its measure would silently be empty."""
+    from gridcast import schemas
+    from gridcast.plans import grid
+    from gridcast.sources.tables import require_columns
+
+    session.prepare(spark)
+    for name in ("solar_feed", "met_feed", "route_points", "grid_requests"):
+        require_columns(spark.read.parquet(table_path(data_dir, name)), schemas.TABLES[name].fieldNames())
+    g = GridInputs(spark, data_dir)
+    met_current = cur.current_met_forecast(g.met, g.route_points, snapped=g.met_spots)
+    return grid.weather_grid(g.current, g.scaffold, g.params, g.route_points, blend_with=met_current)
+
+
 def grid_manifest_job(spark: SparkSession, data_dir: str, generated_at=None) -> DataFrame:
     from gridcast.plans import grid
 
