@@ -5,7 +5,8 @@ the longer notices, the pigeonhole principle finds candidates: cut a notice in
 one part more than it may have errors, and one part must occur unchanged. An
 Aho-Corasick automaton finds all parts of all notices in one pass; around each
 hit, the ``regex`` library's bounded-error matching confirms the notice and
-reports its span and edits.
+reports its span and edits. The few words that tell licences apart, such as
+versions, must match exactly: one error would turn one licence into another.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ NOTICES = {
     "licensed under cc by 4 0": "cc-by-4.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: What tells a licence from its relatives: words that must stand in a notice without any error.
+TELLING = {
+    "apache-2.0": ("apache", "2 0"), "gpl-3.0": ("gnu general", "3"), "gpl-2.0": ("gnu general", "2"), "lgpl": ("lesser",),
+    "mit-notice": ("mit",), "cc-by-sa-4.0": ("cc by sa 4 0",), "cc-by-nc-4.0": ("cc by nc 4 0",), "cc-by-4.0": ("cc by 4 0",),
+}
 #: One error for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
 
@@ -69,8 +75,9 @@ def phrase_starts(text: bytes, phrase: bytes) -> list[int]:
 
 
 class NoticeFinder:
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], telling: dict[str, tuple[str, ...]] = TELLING):
         self.patterns = []
+        self.telling = {label: [f" {words} ".encode() for words in all_] for label, all_ in telling.items()}
         seeds: dict[bytes, list[tuple[int, int]]] = {}
         for i, (notice, label) in enumerate(notices.items()):
             body = notice.encode()
@@ -108,12 +115,15 @@ class NoticeFinder:
                 # Too short a part cannot hold the notice, even with errors.
                 if stop - start < length - errors or not (found := pattern.search(text, start, stop)):
                     continue
+                # The best match may have less exact ones on both sides.
+                spans += [[start, found.start()], [found.end(), stop]]
+                whole = text[text.rfind(b" ", 0, found.start() + 1) : text.find(b" ", found.end() - 1) + 1]
+                if not all(words in whole for words in self.telling.get(label, ())):
+                    continue
                 edits = sum(found.fuzzy_counts)
                 first = text.count(b" ", 0, found.start() + 1) - 1 + (text[found.start() : found.start() + 1] == b" ")
                 last = text.count(b" ", 0, found.end()) - 1
                 out.append(Match(label, max(first, 0), last, edits, 1 - edits / length))
-                # The best match may have less exact ones on both sides.
-                spans += [[start, found.start()], [found.end(), stop]]
         best: list[Match] = []
         for match in sorted(out, key=lambda m: (-m.score, m.first_word, m.label)):
             if all(match.last_word < m.first_word or match.first_word > m.last_word for m in best):
@@ -121,14 +131,16 @@ class NoticeFinder:
         return sorted(best, key=lambda m: m.first_word)
 
 
-def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+         telling: dict[str, tuple[str, ...]] = TELLING) -> DataFrame:
     """For each whole text, its phrases, notices (with spans and edits) and
     score: 1 with an exact phrase, else the best notice's share of unchanged
-    characters, 0 without any. Null counts as empty."""
+    characters, 0 without any. Null counts as empty, and repeated rows give
+    repeated results. ``telling`` has the words of a label's notices that allow no errors."""
     coded = {p.encode(): label for p, label in phrases.items()}
 
     def work(batches):
-        finder = NoticeFinder(notices)
+        finder = NoticeFinder(notices, telling)
         names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "notices")
         for batch in batches:
             out = {k: [] for k in names}
