@@ -22,6 +22,7 @@ over all words.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from array import array
 from dataclasses import dataclass
@@ -45,8 +46,10 @@ ROUNDS = 3
 DISCOUNT, PARENT_DISCOUNT = 0.5, 0.7
 #: Log probabilities travel as whole numbers of this part.
 LOG_STEPS = 4096.0
-#: Table counts of up to this many customers are drawn exactly.
-EXACT = 40
+#: Table counts of up to this many customers come from one table per number, up
+#: to LARGE from the nearest of SIZES.
+EXACT, LARGE = 40, 4096
+SIZES = np.unique(np.rint(2.0 ** np.arange(np.log2(EXACT), np.log2(LARGE) + 0.01, 0.25))).astype(int)
 #: Strengths of restaurants to choose from.
 STRENGTHS = 2.0 ** np.arange(0, 24, 0.5)
 END = b""
@@ -89,48 +92,68 @@ def slices(hashes: np.ndarray, n: int) -> np.ndarray:
 # --- Restaurants ---------------------------------------------------------
 
 
+@functools.lru_cache(maxsize=2)
+def seating_ways(discount: float) -> dict[int, np.ndarray]:
+    """Log generalised Stirling numbers of ``discount`` by number of tables, for
+    up to EXACT customers and for each of SIZES."""
+    ways, t, out = np.array([0.0]), np.zeros(1), {0: np.array([0.0])}
+    for n in range(LARGE):
+        with np.errstate(divide="ignore"):
+            stay = ways + np.log(np.maximum(n - discount * t, 0)) if n else np.array([-np.inf])
+        ways = np.logaddexp(np.append(stay, -np.inf), np.append(-np.inf, ways))
+        t = np.arange(n + 2.0)
+        if n + 1 <= EXACT or n + 1 in SIZES:
+            out[n + 1] = ways
+    return out
+
+
 class Seating:
     """Draws table counts in restaurants with one discount.
 
     Of ``c`` customers with one dish, where a new table has weight ``a``, t
     tables have probability in proportion to S(c, t) a^t, S being the
     generalised Stirling numbers of the discount.
+
+    The logarithms of ``a`` and of large ``c`` are rounded up or down at random,
+    so that the rounding doesn't shift the mean. Beyond LARGE customers only
+    the ratio of ``a`` to c^discount matters: the mean of LARGE customers is
+    scaled up, and the tables after the first follow a Poisson distribution.
     """
 
-    STEP, LOWEST, LEVELS = 0.25, -30.0, 160
+    STEP, LOWEST, LEVELS = 0.25, -30.0, 200
 
     def __init__(self, discount: float, seed: int):
         self.discount, self.random = discount, np.random.default_rng(seed)
-        ways = np.full((EXACT + 1, EXACT + 2), -np.inf)
-        ways[0, 0] = 0.0
-        for n in range(EXACT):
-            t = np.arange(EXACT + 2)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                stay = np.where(n > discount * t, ways[n] + np.log(np.maximum(n - discount * t, 1e-300)), -np.inf)
-            ways[n + 1] = np.logaddexp(stay, np.concatenate([[-np.inf], ways[n, :-1]]))
-        levels = self.LOWEST + self.STEP * np.arange(self.LEVELS)
-        weight = ways[:, None, :] + levels[None, :, None] * np.arange(EXACT + 2)
-        weight = np.exp(weight - weight.max(axis=2, keepdims=True))
-        self.below = np.cumsum(weight, axis=2) / weight.sum(axis=2, keepdims=True)
+        self.ways = seating_ways(discount)
+
+    def shares(self, customers: int, level: int) -> np.ndarray:
+        """The probability of each number of tables."""
+        ways = self.ways[customers]
+        weight = ways + (self.LOWEST + self.STEP * level) * np.arange(len(ways))
+        weight = np.exp(weight - weight.max())
+        return weight / weight.sum()
 
     def draw(self, customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
         tables = np.minimum(customers, 1).astype(np.float64)
         many = np.flatnonzero(customers > 1)
+        if not len(many):
+            return tables
         c, a = customers[many], np.maximum(weight[many], 1e-13)
-        level = np.clip(np.rint((np.log(a) - self.LOWEST) / self.STEP), 0, self.LEVELS - 1).astype(int)
-        start = np.minimum(c, EXACT).astype(int)
+        growth = np.maximum(c / LARGE, 1.0) ** self.discount
+        dither = self.random.random((2, len(many)))
+        level = np.clip(np.floor((np.log(a / growth) - self.LOWEST) / self.STEP + dither[0]), 0, self.LEVELS - 1).astype(int)
+        between = np.interp(np.log(c), np.log(SIZES), np.arange(len(SIZES)))
+        size = np.where(c <= EXACT, c, SIZES[np.minimum(np.floor(between + dither[1]), len(SIZES) - 1).astype(int)]).astype(int)
+        groups, at, n = np.unique(size * self.LEVELS + level, return_inverse=True, return_counts=True)
+        members = np.split(np.argsort(at, kind="stable"), np.cumsum(n)[:-1])
         t = np.empty(len(many))
-        for at in range(0, len(many), 200_000):
-            part = slice(at, at + 200_000)
-            t[part] = (self.below[start[part], level[part]] < self.random.random((len(start[part]), 1))).sum(axis=1)
-        # Later customers sit down in blocks that double the restaurant.
-        seated = np.full(len(many), float(EXACT))
-        while len(more := np.flatnonzero(seated < c)):
-            upto = np.minimum(2 * seated[more], c[more])
-            old = np.maximum(seated[more] - self.discount * t[more], 1e-9) + a[more]
-            t[more] += np.minimum(self.random.poisson(a[more] * np.log1p((upto - seated[more]) / old)), upto - seated[more])
-            seated[more] = upto
-        tables[many] = t
+        for group, own in zip(groups.tolist(), members):
+            shares = self.shares(*divmod(group, self.LEVELS))
+            t[own] = np.searchsorted(np.cumsum(shares), self.random.random(len(own)) * (1 - 1e-12))
+            if len(large := own[c[own] > LARGE]):
+                mean = shares @ np.arange(len(shares)) - 1
+                t[large] = 1 + self.random.poisson(mean * growth[large])
+        tables[many] = np.clip(t, 1, c)
         return tables
 
 

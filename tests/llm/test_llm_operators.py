@@ -291,13 +291,40 @@ def test_language_model_tells_all_contexts_apart(spark):
     assert found.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
 
 
-def test_table_counts_follow_their_distribution():
-    """Two customers share a table with odds of (1 - discount) to the weight."""
+def exact_mean(customers: int, weight: float, discount: float) -> float:
+    """Mean number of tables, from the recursion of the number of seatings."""
     import numpy as np
 
-    seats = pitman_yor.Seating(0.5, 1)
-    drawn = seats.draw(np.full(40_000, 2.0), np.full(40_000, math.exp(-1.0)))
-    assert abs((drawn == 1).mean() - 0.5 / (0.5 + math.exp(-1))) < 0.02
+    ways, scale = np.zeros(customers + 2), np.arange(customers + 2)
+    ways[0] = 1.0
+    for n in range(customers):
+        ways = np.maximum(n - discount * scale, 0) * ways + weight * np.concatenate([[0.0], ways[:-1]])
+        ways /= ways.sum()
+    return float(ways @ scale)
+
+
+@pytest.mark.parametrize("discount", [0.5, 0.7])
+@pytest.mark.parametrize("customers", [2, 40, 400, 4000, 12_000])
+@pytest.mark.parametrize("weight", [0.37, 1.0, 10.0, 200.0])
+def test_table_counts_follow_their_distribution(discount, customers, weight):
+    import numpy as np
+
+    drawn = pitman_yor.Seating(discount, 1).draw(np.full(20_000, float(customers)), np.full(20_000, weight))
+    assert abs(drawn.mean() / exact_mean(customers, weight, discount) - 1) < 0.03
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("Licensed under CC BY-ND 4.0.", "cc-by"), ("Licensed under CC BY 3.0.", "cc-by"),
+    ("Licensed under the Apache License, Version 1.1", "apache"),
+    ("Licensed under the GNU General Public License version 1", "gpl"),
+    ("Licenced undr CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"), ("licensd under the Apache Licence, Version 2.0 (the", "apache-2.0"),
+])
+def test_notices_of_related_licences(text, labels):
+    """Made-up notices whose version or terms differ by a character or two."""
+    _, body = notices.folded(text.encode())
+    found = {m.label for m in notices.NoticeFinder(notices.NOTICES).find(body)}
+    found |= {label for phrase, label in notices.PHRASES.items() if notices.phrase_starts(body, phrase.encode())}
+    assert ",".join(sorted(found)) == labels
 
 
 def test_pipeline(spark, data_root):
