@@ -17,6 +17,7 @@ length. A piece finds its block by its length and its number among the pieces of
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
@@ -28,8 +29,12 @@ from gridcast.llm import texts
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-# Words whose ids a task remembers, about 30 MB.
-WORDS_KEPT = 200_000
+# Words whose ids a task remembers, about 80 MB.
+WORDS_KEPT = 400_000
+# A control character that is a token of its own.
+MARK = "\x01"
+# Between a letter or digit and punctuation other than an apostrophe.
+PART_END = re.compile(rb"(?<=[a-z0-9])(?=[^\x00-\x20'0-9a-z\x7f-\xff])")
 # Pieces of one length that one task numbers.
 ROWS_PER_BUCKET = 50_000
 # Bits for the number of a piece among those of its length.
@@ -37,32 +42,51 @@ NUMBER_BITS = 48
 
 
 class WordEncoder:
-    """Token ids of texts under a vocabulary that never joins words.
+    """Token ids of texts under a vocabulary that ignores case and never joins words.
 
-    Tokens end at white space, so every word is encoded once and remembered.
+    Tokens end at white space, and between a letter or digit and most
+    punctuation. Each part is encoded once and remembered.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-            *self.tokenizer.encode("a", add_special_tokens=False).ids,
-            *self.tokenizer.encode("b", add_special_tokens=False).ids,
-        ]:
-            raise ValueError("only vocabularies whose tokens end at white space are supported")
+        self.specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        parts = [i for part in ("ab", "1", "c", ", ", "d") for i in self.tokenizer.encode(part, add_special_tokens=False).ids]
+        if len(self.mark) != 1 or self.tokenizer.encode("Ab 1c,\nD", add_special_tokens=False).ids != parts:
+            raise ValueError("only vocabularies that ignore case and end tokens with words are supported")
+
+    def whole(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words. The tokenizer reads many at once, with marks between them."""
+        marked = [w for w in words if MARK.encode() in w]
+        self.words.update((w, self.whole(w).tobytes()) for w in marked)
+        words = [w for w in words if MARK.encode() not in w] if marked else words
+        groups = [words[at : at + 1000] for at in range(0, len(words), 1000)]
+        joined = [f" {MARK} ".encode().join(group).decode() for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            ends, raw = 4 * np.flatnonzero(ids == self.mark[0]), ids.tobytes()
+            starts = [0, *(ends + 4).tolist()]
+            self.words.update((w, raw[a:b]) for w, a, b in zip(group, starts, [*ends.tolist(), len(raw)]))
 
     def encode(self, bodies: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
-        split = [body.split() for body in bodies]
+        lowered = [PART_END.sub(b" ", body.lower()) for body in bodies]
+        split = [body.split() for body in lowered]
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known = self.words
-        known.update(zip(new, (np.array(f.ids, dtype="<u4").tobytes() for f in found)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self.learn(list(set().union(*split).difference(self.words)))
+        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for i, body in enumerate(bodies):
+            if any(special in body.lower() for special in self.specials):
+                out[i] = self.whole(body).tobytes()
+        return out
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
