@@ -16,11 +16,13 @@ length. A piece finds its block by its length and its number among the pieces of
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,14 @@ from gridcast.llm import texts
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-# Words whose ids a task remembers, about 80 MB.
-WORDS_KEPT = 400_000
+# Texts that are split into words at the same time.
+ROWS_AT_ONCE = 1000
+# Words whose ids a Python process remembers, about 60 MB.
+WORDS_KEPT = 300_000
 # A control character that is a token of its own.
 MARK = "\x01"
 # Between a letter or digit and punctuation other than an apostrophe.
-PART_END = re.compile(rb"(?<=[a-z0-9])(?=[^\x00-\x20'0-9a-z\x7f-\xff])")
+PART_END = r"([a-z0-9])([!-&(-/:-@\[-`{-~])"
 # Pieces of one length that one task numbers.
 ROWS_PER_BUCKET = 50_000
 # Bits for the number of a piece among those of its length.
@@ -49,10 +53,12 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: str):
+        # Spark's tasks already use all cores; threads of one task would only wait for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         parts = [i for part in ("ab", "1", "c", ", ", "d") for i in self.tokenizer.encode(part, add_special_tokens=False).ids]
@@ -75,20 +81,36 @@ class WordEncoder:
             starts = [0, *(ends + 4).tolist()]
             self.words.update((w, raw[a:b]) for w, a, b in zip(group, starts, [*ends.tolist(), len(raw)]))
 
-    def encode(self, bodies: list[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
-        lowered = [PART_END.sub(b" ", body.lower()) for body in bodies]
-        split = [body.split() for body in lowered]
+    def encode(self, bodies: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        lowered = pc.ascii_lower(bodies)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, PART_END, r"\1 \2"))
+        words = split.flatten().dictionary_encode()
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        self.learn(list(set().union(*split).difference(self.words)))
-        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for i, body in enumerate(bodies):
-            if any(special in body.lower() for special in self.specials):
-                out[i] = self.whole(body).tobytes()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        self.learn([w for w in distinct if w not in self.words])
+        found = [self.words[w] for w in distinct]
+        # Every word's ids lie in one array; a text gathers those of its words.
+        known = np.frombuffer(b"".join(found), dtype="<u4")
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        codes = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        ids = known[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])]
+        counts = pc.list_value_length(split).to_numpy()
+        out = np.split(ids, ends[np.cumsum(counts)[:-1]]) if len(counts) else []
+        for special in self.specials:
+            for i in np.flatnonzero(pc.match_substring(lowered, special).to_numpy(zero_copy_only=False)):
+                out[i] = self.whole(bodies[int(i)].as_py().encode())
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder per Python process, so that tasks reuse what it has seen."""
+    return WordEncoder(vocabulary)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
     """The pieces of each document: doc_id, piece (from 0), start (ids before
     it), length, and ids as little-endian unsigned 32-bit numbers.
@@ -97,23 +119,22 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH,
     empty text is one piece that holds the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file
-    end = np.array([end_id], dtype="<u4").tobytes()
-    size = 4 * length
+    end = np.array([end_id], dtype="<u4")
 
     def work(batches):
-        encoder = WordEncoder(shared.value)
-        for batch in batches:
+        encoder = shared_encoder(shared.value)
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), size)):
-                    part = ids[at : at + size]
-                    for name, value in zip(out, (doc_id, piece, at // 4, len(part) // 4, part)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                ids = np.concatenate([ids, end])
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    part = ids[at : at + length]
+                    for name, value in zip(out, (doc_id, piece, at, len(part), part.tobytes())):
                         out[name].append(value)
             yield out
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts.map_batches(docs.select("doc_id", texts.as_bytes("text")), schema, work)
+    return texts.map_batches(docs.select("doc_id", F.coalesce("text", F.lit(""))), schema, work)
 
 
 class Arrangement:
@@ -282,8 +303,6 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_LENGTH) ->
     rows = numbered(pieces, key)
 
     def work(batches):
-        import pyarrow as pa
-
         size, first, _, sequence, each, offset = shared.value.T
         starts = (size << NUMBER_BITS) + first
         for batch in batches:
