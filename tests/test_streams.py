@@ -139,6 +139,12 @@ def test_late_failed_copy_empties_its_issue_time(spark, scratch):
     assert counts == [1, 0]
 
 
+def one_cell_grids(routes):
+    """A made-up grid of a single cell for each route."""
+    return routes.select("route_id", F.lit(0.0).alias("distance_km"), F.lit(dt.datetime(2024, 1, 1)).alias("valid_time"),
+                         F.lit(1.0).alias("dni"))
+
+
 def test_all_streams_read_both_layouts(spark, scratch):
     folder = data_dir("sf0.001")
     solar, points = read_table(spark, folder, "solar_feed"), read_table(spark, folder, "route_points")
@@ -150,10 +156,7 @@ def test_all_streams_read_both_layouts(spark, scratch):
         inc.stream_run_monitor(spark, source, root, file_glob="solar_feed.parquet")
         inc.stream_current_forecast_upsert(spark, source, points, f"{root}-c", file_glob="solar_feed.parquet")
 
-        def build(routes):
-            return routes.select("route_id", F.lit(1.0).alias("dni"))
-
-        inc.refresh_grid_stream(spark, source, build, f"{root}-g", file_glob="solar_feed.parquet")
+        inc.refresh_grid_stream(spark, source, one_cell_grids, f"{root}-g", file_glob="solar_feed.parquet")
         current = inc.read_current(spark, f"{root}-c/current", schemas.CURRENT_SOLAR_COLUMNS, schemas.CURRENT_SOLAR)
         published = spark.read.parquet(f"{root}-g/history")
         results.append((_rows(inc.read_run_tally(spark, root)), _rows(current), published.count()))
@@ -164,6 +167,6 @@ def test_refresh_keeps_one_version_per_batch(spark, scratch):
     solar = read_table(spark, data_dir("sf0.001"), "solar_feed")
     for name in ("a", "b"):
         _drop(solar, os.path.join(scratch, "in", f"{name}.parquet"))
-    inc.refresh_grid_stream(spark, os.path.join(scratch, "in"), lambda r: r.withColumn("dni", F.lit(1.0)),
+    inc.refresh_grid_stream(spark, os.path.join(scratch, "in"), one_cell_grids,
                             os.path.join(scratch, "out"), max_files_per_trigger=1)
     assert spark.read.parquet(os.path.join(scratch, "out", "history")).select("version").distinct().count() == 2
