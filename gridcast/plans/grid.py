@@ -121,17 +121,26 @@ def sample_route_sites(route_points: DataFrame, requests: DataFrame) -> DataFram
     generated by exploding a sequence per route; the nearest vertex comes from
     an ordered merge of targets and vertices (no target-by-vertex pairing).
     """
+    newest = newest_requests(requests).select("route_id", "n_sites")
+    return sites_along(route_points, newest).drop("n_sites")
+
+
+def sites_along(route_points: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sites of each number ``n_sites`` that ``wanted`` asks of a route.
+
+    A route can have several numbers. Where it has none, or null, the default
+    counts. ``wanted`` holds ``route_id`` and ``n_sites``.
+    """
     lengths = route_points.groupBy("route_id").agg(F.max("distance_km").alias("_length"))
-    n = newest_requests(requests).select("route_id", F.col("n_sites").alias("_n"))
-    per_route = lengths.join(n, "route_id", "left").withColumn(
-        "_n", F.coalesce(F.col("_n"), F.lit(DEFAULT_N_SITES)).cast("int")
+    per_route = lengths.join(wanted, "route_id", "left").withColumn(
+        "_n", F.coalesce("n_sites", F.lit(DEFAULT_N_SITES)).cast("int")
     )
     idx = F.col("target_index")
     targets = per_route.where(F.col("_n") > 0).select(
         "route_id", "_length", "_n",
         F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("target_index"),
     ).select(
-        "route_id",
+        "route_id", F.col("_n").alias("n_sites"),
         idx.cast("int").alias("target_index"),
         F.when(F.col("_n") == 1, F.lit(0.0))
         .when(idx == F.col("_n") - 1, F.col("_length"))
@@ -139,7 +148,7 @@ def sample_route_sites(route_points: DataFrame, requests: DataFrame) -> DataFram
     )
     sites = nearest_by_distance(targets, route_points, "target_km")
     return sites.select(
-        "route_id", "target_index", "target_km", "distance_km", "seq", "latitude", "longitude",
+        "route_id", "n_sites", "target_index", "target_km", "distance_km", "seq", "latitude", "longitude",
         F.concat(F.col("route_id"), F.lit("_"), fc.distance_text("distance_km"), F.lit("km"))
         .alias("site_name"),
     )
