@@ -1,16 +1,18 @@
 """Quality rules for texts, as DataFrame expressions only.
 
 A text's histograms of character classes and of common words are compared with
-those of each reference language by Jensen-Shannon distance. A text far from
-all languages fails. Texts below a minimum length only answer to the base
-rules, since a short text's histogram says little.
+those of each reference language by Jensen-Shannon distance. A text far from all of
+them can be prose in yet another language: it fails only if its word lengths are
+unlike prose too, as in lists of keywords, which lack the short words that
+sentences need. Texts below a minimum length only answer to the base rules,
+since a short text's histogram says little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm import texts
@@ -26,11 +28,16 @@ COMMON = {
     "fr": {"de": 48, "la": 28, "le": 24, "et": 20, "les": 18, "des": 15, "en": 13, "un": 12, "du": 12, "une": 10, "que": 9, "est": 9, "qui": 7, "dans": 7, "pour": 7},
     "es": {"de": 60, "la": 38, "que": 28, "el": 27, "en": 25, "y": 24, "los": 16, "se": 12, "del": 12, "las": 11, "un": 10, "por": 9, "con": 9, "una": 8, "no": 8},
 }
-MIN_WORDS_FOR_SHARES = 50
+#: Words of up to 3, of 4 to 7 and of more characters, with their shares in prose.
+SHORT, MIDDLE = 3, 7
+LENGTH_SHARES = (0.42, 0.40, 0.18)
+MIN_WORDS_FOR_SHARES = 75
 #: A text fails beyond either distance of the first pair, or beyond both of the second.
 #: Nearly all prose stays below a word distance of 0.32; without any common word it is 0.34.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.32
 SUSPECT_CLASS_DISTANCE, SUSPECT_WORD_DISTANCE = 0.17, 0.27
+#: Lists of nouns lie near 0.4, prose of languages with long words up to 0.3.
+MAX_LENGTH_DISTANCE = 0.33
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,7 +89,26 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_)))
 
 
-def word_distances(codes: Column, n_words: Column, code_of: dict[str, str]) -> Column:
+def common_words(docs: DataFrame, top: int = 15) -> dict[str, dict[str, float]]:
+    """The ``top`` words of each ``lang`` in ``docs``, in per mille of its words.
+
+    For reference texts of further languages; pass the result to ``judge``.
+    Equal texts count once, ties go to the smaller word, and rows without a
+    language are left out. The result has ``top`` words per language.
+    """
+    each = docs.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang", F.xxhash64("text")).agg(F.first("text").alias("text"))
+    word = F.explode(F.split(F.lower("text"), f"{texts.SPACE}+")).alias("word")
+    counts = each.select("lang", word).where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    best = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= top).join(totals, "lang")
+    found: dict[str, dict[str, float]] = {}
+    for r in best.orderBy("lang", "place").collect():
+        found.setdefault(r.lang, {})[r.word] = 1000 * r.n / r.total
+    return found
+
+
+def word_distances(codes: Column, n_words: Column, code_of: dict[str, str], languages: dict[str, dict[str, float]]) -> Column:
     """The distance of a text's word histogram from the nearest language's.
 
     ``codes`` has one character for each common word in the text. Each
@@ -93,20 +119,22 @@ def word_distances(codes: Column, n_words: Column, code_of: dict[str, str]) -> C
         return [*found, 1 - sum(found, F.lit(0.0))]
 
     far = []
-    for common in COMMON.values():
+    for common in languages.values():
         reference = [n / 1000 for n in common.values()]
         far.append(distance(shares(list(common)), [*reference, 1 - sum(reference)]))
-    return F.least(*far)
+    return F.least(*far, F.lit(1.0))
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, languages: dict[str, dict[str, float]] = COMMON) -> DataFrame:
     """doc_id with the counts, distances and verdicts for each whole text.
 
-    Null and empty texts have no words and fail.
+    Null and empty texts have no words and fail. Each row is judged by itself,
+    so repeated rows get the same verdict. ``languages`` has the common words of
+    each reference language, in per mille.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, f"{texts.SPACE}+"), lambda w: w != "")
-    common = sorted({w for shares in COMMON.values() for w in shares})
+    common = sorted({w for shares in languages.values() for w in shares})
     code_of = {w: chr(0x21 + i) for i, w in enumerate(common)}
     table = F.create_map(*[F.lit(x) for pair in code_of.items() for x in pair])
     counted = docs.select(
@@ -115,6 +143,8 @@ def judge(docs: DataFrame) -> DataFrame:
             F.size(w).cast("bigint").alias("n_words"),
             F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             repeated_words(w).cast("bigint").alias("n_repeat_words"),
+            F.size(F.filter(w, lambda x: F.length(x) <= SHORT)).alias("n_short"),
+            F.size(F.filter(w, lambda x: F.length(x) > MIDDLE)).alias("n_long"),
             F.array_join(F.transform(F.filter(F.transform(w, F.lower), lambda x: x.isin(common)), lambda x: table[x]), "").alias("codes"),
         )).alias("w"),
         F.array(*[F.regexp_count(text, F.lit(c)) for c in CLASSES]).alias("classes"),
@@ -122,15 +152,18 @@ def judge(docs: DataFrame) -> DataFrame:
     n_chars, n_words = F.greatest("n_chars", F.lit(1)), F.greatest("w.n_words", F.lit(1))
     named = [F.col("classes")[i] / n_chars for i in range(len(CLASSES))] + [1 - F.col("w.word_chars") / n_chars]
     reference = [*CLASSES.values(), SPACE_SHARE]
+    short, long = F.col("w.n_short") / n_words, F.col("w.n_long") / n_words
     measured = counted.select(
         "doc_id", "w.n_words", "w.word_chars", F.col("classes")[len(CLASSES) - 1].cast("bigint").alias("n_symbols"),
         "n_dup_lines", "w.n_repeat_words",
         F.round(distance([*named, F.greatest(1 - sum(named, F.lit(0.0)), F.lit(0.0))], [*reference, 1 - sum(reference)]), 6).alias("class_distance"),
-        F.round(word_distances(F.col("w.codes"), n_words, code_of), 6).alias("word_distance"),
+        F.round(word_distances(F.col("w.codes"), n_words, code_of, languages), 6).alias("word_distance"),
+        F.round(distance([short, 1 - short - long, long], LENGTH_SHARES), 6).alias("length_distance"),
     )
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     long_enough = F.col("n_words") >= MIN_WORDS_FOR_SHARES
-    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE) | (
+    no_language = (F.col("word_distance") > MAX_WORD_DISTANCE) & (F.col("length_distance") > MAX_LENGTH_DISTANCE)
+    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | no_language | (
         (F.col("class_distance") > SUSPECT_CLASS_DISTANCE) & (F.col("word_distance") > SUSPECT_WORD_DISTANCE)
     )
     return measured.withColumn("base_failed", base).withColumn("kept", ~base & ~(long_enough & far))
