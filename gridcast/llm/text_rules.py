@@ -4,8 +4,8 @@ A text's histograms of character classes and of common words are compared with
 those of each reference language by Jensen-Shannon distance. A text far from all of
 them can be prose in yet another language: it fails only if its word lengths are
 unlike prose too, as in lists of keywords, which lack the short words that
-sentences need. Texts below a minimum length only answer to the base rules,
-since a short text's histogram says little.
+sentences need. A text below a minimum length never fails for its words alone,
+since a few words make no histogram; its many more characters do.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ COMMON = {
 #: Words of up to 3, of 4 to 7 and of more characters, with their shares in prose.
 SHORT, MIDDLE = 3, 7
 LENGTH_SHARES = (0.42, 0.40, 0.18)
-MIN_WORDS_FOR_SHARES = 75
+MIN_WORDS_FOR_WORD_SHARES = 75
 #: A text fails beyond either distance of the first pair, or beyond both of the second.
 #: Nearly all prose stays below a word distance of 0.32; without any common word it is 0.34.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.32
@@ -161,12 +161,12 @@ def judge(docs: DataFrame, languages: dict[str, dict[str, float]] = COMMON) -> D
         F.round(distance([short, 1 - short - long, long], LENGTH_SHARES), 6).alias("length_distance"),
     )
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    long_enough = F.col("n_words") >= MIN_WORDS_FOR_SHARES
-    no_language = (F.col("word_distance") > MAX_WORD_DISTANCE) & (F.col("length_distance") > MAX_LENGTH_DISTANCE)
+    long_enough = F.col("n_words") >= MIN_WORDS_FOR_WORD_SHARES
+    no_language = long_enough & (F.col("word_distance") > MAX_WORD_DISTANCE) & (F.col("length_distance") > MAX_LENGTH_DISTANCE)
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | no_language | (
         (F.col("class_distance") > SUSPECT_CLASS_DISTANCE) & (F.col("word_distance") > SUSPECT_WORD_DISTANCE)
     )
-    return measured.withColumn("base_failed", base).withColumn("kept", ~base & ~(long_enough & far))
+    return measured.withColumn("base_failed", base).withColumn("kept", ~base & ~far)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

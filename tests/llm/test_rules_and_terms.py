@@ -56,7 +56,7 @@ def test_prose_of_any_language_stays_and_keywords_go(spark):
     texts = [*PROSE.values(), KEYWORDS, KEYWORDS, "the of and", "", "a " * 10_000 + "bcdefghij"]
     rows = {r.doc_id: r for r in text_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
     assert [rows[i].kept for i in range(5)] == [True, True, True, False, False] and not rows[3].base_failed
-    assert all(rows[i].n_words >= text_rules.MIN_WORDS_FOR_SHARES for i in range(5))
+    assert all(rows[i].n_words >= text_rules.MIN_WORDS_FOR_WORD_SHARES for i in range(5))
     for i, text in enumerate(texts):
         assert all(abs(a - b) < 2e-6 for a, b in zip((rows[i].word_distance, rows[i].length_distance), plain_distances(text)))
 
