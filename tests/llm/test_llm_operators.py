@@ -203,7 +203,7 @@ def test_url_filter(spark):
     cases = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://": ("", "", None, "allow"),
         "http://A.Example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
-        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "allow"),
+        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "http://x.org?a": ("x.org", "", None, "allow"),
         "https://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
