@@ -207,3 +207,23 @@ def test_overlong_response_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(pl, "SEQ_STRIDE", 1)
     with pytest.raises(Exception, match="more than 1 periods"):
         pl.solar_archive_rows(read_table(spark, data_dir("odd"), "fetch_payloads")).collect()
+
+
+def test_collectors_take_request_ids_of_any_size(spark, scratch):
+    from gridcast.plans import jobs
+
+    # Made-up responses under ids up to the greatest there is.
+    answers = [(endpoint, 200, '[{"period_end":"2026-01-01T00:05:00Z"},{"period_end":"2026-01-01T00:10:00Z"}]')
+               for endpoint in ("solar_forecast", "solar_live", "met_forecast") for _ in range(3)]
+    rows = _payload_rows(spark, answers).withColumns({
+        "request_id": F.lit((1 << 63) - 1) - F.col("request_id") * (1 << 59), "site_name": F.col("request_id").cast("string")})
+    rows.write.parquet(f"{scratch}/fetch_payloads.parquet")
+    for job, n in ((jobs.ingest_payload_stream_job, 12),):
+        numbers = [r.ingest_seq for r in job(spark, scratch).select("ingest_seq").collect()]
+        assert len(numbers) == len(set(numbers)) == n
+
+    # A request keeps its number, and later ones get others.
+    few = rows.where("site_name < '4'")
+    before = {r.request_id: r.row_id for r in pl.with_row_ids(few, f"{scratch}/ids").collect()}
+    after = {r.request_id: r.row_id for r in pl.with_row_ids(rows, f"{scratch}/ids").collect()}
+    assert before.items() <= after.items() and len(set(after.values())) == len(answers)
