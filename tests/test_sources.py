@@ -218,7 +218,7 @@ def test_collectors_take_request_ids_of_any_size(spark, scratch):
     rows = _payload_rows(spark, answers).withColumns({
         "request_id": F.lit((1 << 63) - 1) - F.col("request_id") * (1 << 59), "site_name": F.col("request_id").cast("string")})
     rows.write.parquet(f"{scratch}/fetch_payloads.parquet")
-    for job, n in ((jobs.collect_solar_forecast_job, 12), (jobs.collect_met_forecast_job, 6),
+    for job, n in ((jobs.collect_solar_forecast_job, 12), (jobs.collect_solar_live_job, 6), (jobs.collect_met_forecast_job, 6),
                    (jobs.ingest_payload_stream_job, 12)):
         numbers = [r.ingest_seq for r in job(spark, scratch).select("ingest_seq").collect()]
         assert len(numbers) == len(set(numbers)) == n
