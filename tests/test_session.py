@@ -24,3 +24,10 @@ def test_plain_local_session(data_root):
     run = subprocess.run([sys.executable, "-c", EXAMPLE, f"{data_root}/sf0.001"], env={**os.environ, "PYTHONPATH": root},
                          capture_output=True, text=True, timeout=200)
     assert run.returncode == 0, run.stderr[-2000:]
+
+
+def test_long_methods_are_split_so_that_java_compiles_them(spark):
+    from gridcast import session
+
+    session.prepare(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
