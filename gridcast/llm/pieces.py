@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from gridcast.llm import texts
 
 SPACE_MARK = "▁"
-# What an encoder remembers, about 40 MB: it lives as long as its Python process.
-WORDS_KEPT = 100_000
+# What an encoder remembers, about 100 MB: it lives as long as its Python process.
+WORDS_KEPT = 200_000  # twice: the newest ones and those before them
 PAIRS_KEPT = 200_000
 
 
@@ -87,6 +87,7 @@ class Encoder:
         # the start of a word, and words can be encoded one by one.
         self.by_word = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in vocabulary.scores)
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.characters = {p for p in vocabulary.scores if len(p) == 1}
         self.n_pairs = 0
         self.edges: dict[tuple[str, int], list[tuple[str, float, float]] | None] = {}
@@ -258,11 +259,14 @@ class Encoder:
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
     def word(self, word: str) -> bytes:
-        """The ids of a word after one space, kept for the next time."""
-        ids = self.ids(self.split(SPACE_MARK + word))
+        """The ids of a word after one space, kept for the next time.
+
+        When the newest words are many, they replace the older ones. Words that
+        are met again move back to the newest, so common ones are never lost."""
+        ids = self.words.get(word) or self.older_words.get(word) or self.ids(self.split(SPACE_MARK + word))
         if len(word) < 64:
-            if len(self.words) > WORDS_KEPT:
-                self.words.clear()
+            if len(self.words) >= WORDS_KEPT:
+                self.older_words, self.words = self.words, {}
             self.words[word] = ids
         return ids
 

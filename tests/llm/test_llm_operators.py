@@ -150,6 +150,17 @@ def test_pieces_equal_the_library(docs, nothing):
     assert pieces.encode(nothing, vocabulary).count() == 0
 
 
+def test_encoder_keeps_words_that_return(monkeypatch):
+    monkeypatch.setattr(pieces, "WORDS_KEPT", 3)
+    encoder = pieces.Encoder(pieces.load(pieces.default_vocabulary()))
+    split, asked = encoder.split, []
+    encoder.split = lambda text: asked.append(text) or split(text)
+    for i in range(20):
+        encoder.encode(f"the new{i}")
+        encoder.encode("so the")
+    assert asked.count(pieces.SPACE_MARK + "the") == 1
+
+
 def test_pieces_with_the_best_sum():
     scores = {"a": (1, -2.0), "b": (2, -2.0), "ab": (3, -3.0), "aba": (4, -3.5), "ba": (5, -1.5)}
     unigram = pieces.Vocabulary(scores, [b""] * 6, (), 0, False, False)
