@@ -94,7 +94,7 @@ def sun_exposure(grid: DataFrame, steps: DataFrame, speed_kmh: float = 60.0) ->
 def departure_sun_exposure_job(spark: SparkSession, data_dir: str, speed_kmh: float = 60.0) -> DataFrame:
     session.prepare(spark)
     g = jobs.GridInputs(spark, data_dir)
-    dni = gp.regrid(g.current, g.scaffold, g.params, measures={"dni": ("dni", F.col("dni"))}).select(*gp.GRID_KEY, "dni")
+    dni = gp.regrid(g.current, g.scaffold, g.params, sites=g.sites, measures={"dni": ("dni", F.col("dni"))}).select(*gp.GRID_KEY, "dni")
     grid = gp.pad_route_ends(dni, g.route_points, bounds=gp.route_bounds(g.scaffold, g.route_points))
     return sun_exposure(session.cut_lineage(grid, "direct-sun"), g.params, speed_kmh)
 
@@ -133,7 +133,7 @@ def weather_grid_daylight_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(F.struct("latitude", "longitude"), "seq").alias("at")).select("route_id", "distance_km", "at.*")
     stations = session.cut_lineage(
         g.current.select("route_id", "distance_km").distinct().join(vertices, ["route_id", "distance_km"]), "stations")
-    grid = gp.weather_grid(g.current, g.scaffold, g.params, g.route_points,
+    grid = gp.weather_grid(g.current, g.scaffold, g.params, g.route_points, sites=g.sites,
                            adjust_knots=lambda knots: add_night_knots(knots, stations))
     # Refraction only lifts a sun that is above this elevation.
     night = F.col("sun_elevation_deg") < SUNRISE_ELEVATION_DEG

@@ -72,6 +72,20 @@ def test_regrid_inside_and_on_knots(spark):
     assert got[(100.0, 0)] == pytest.approx(100)
 
 
+@pytest.mark.parametrize("complete", [True, False])
+def test_cells_are_made_from_their_ticks(spark, complete):
+    sites = spark.createDataFrame([("r", d, 0.0, 0.0) for d in (50.0, 150.0, 150.0, 200.0)],
+                                  "route_id string, distance_km double, latitude double, longitude double")
+    current, params = _current(spark, [(d, m, {"dni": v}) for d, m, v in KNOTS]), _params(spark, -50, 25, 5)
+    scaffold = grid.grid_scaffold(sites, params)
+    made, joined = (grid.regrid(current, scaffold, params, {"dni": ("dni", F.col("dni"))}, complete, sites=s)
+                    for s in (sites, None))
+    assert made.columns == joined.columns
+    assert sorted(made.collect()) == sorted(joined.collect()) and made.count() == 15
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(_places")]  # no shuffle of the cells
+
+
 def test_regrid_holds_edges(spark):
     got = _regrid_dni(spark, KNOTS, [(50, 50), (250, 50), (150, -50)])
     assert got[(50.0, 50)] == pytest.approx(200)
