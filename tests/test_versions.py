@@ -117,3 +117,12 @@ def test_folders_that_nobody_reads(spark, scratch):
     assert unread() == []  # b is still read from the first folder
     versions.publish_checked(grid(spark, square("b", 2)), scratch)
     assert len(unread()) == 1 and os.path.isdir(unread()[0])
+
+
+def test_clustered_grids_are_published_alike(spark, scratch):
+    rows = [("r", hour(5), float(d), hour(t)) for d in range(3) for t in range(2)]
+    cells = spark.createDataFrame(rows, "route_id string, generated_at timestamp, distance_km double, valid_time timestamp").drop("generated_at")
+    for name, clustered in (("a", False), ("b", True)):
+        publish_grid(cells, f"{scratch}/{name}", hour(5), clustered=clustered)
+    a, b = (spark.read.parquet(f"{scratch}/{name}/history") for name in "ab")
+    assert sorted(a.collect()) == sorted(b.collect()) and b.count() == 6
