@@ -322,6 +322,15 @@ def test_latest_by_picks_greatest_order(spark):
     assert latest_by(df, ["k"], ["o"]).first().v == "b"
 
 
+def test_latest_by_ships_each_column_once(spark):
+    df = spark.createDataFrame([("a", 1, 5, "x"), ("a", 2, 4, "y"), ("a", 2, 3, "z")], "k string, o int, p int, v string")
+    newest = latest_by(df, ["k"], ["o", -F.col("p")])
+    assert newest.collect() == [("a", 2, 3, "z")]
+    assert latest_by(df, ["k"], ["o", "p", "v"]).collect() == [("a", 2, 4, "y")]
+    assert latest_by(df, ["k"], ["o", "p"], columns=["v"]).collect() == [("a", "y")]
+    assert "_row, struct(p, p#" in newest._jdf.queryExecution().optimizedPlan().toString()
+
+
 
 def test_blended_grid_fills_solar_gaps_from_met(spark):
     solar = _current(spark, [(100, 0, {"dni": 1, "air_temp_c": 10}),
