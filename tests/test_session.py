@@ -31,3 +31,19 @@ def test_long_methods_are_split_so_that_java_compiles_them(spark):
 
     session.prepare(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_tasks_read_what_their_memory_can_hold(spark):
+    from gridcast import session
+
+    names = ["spark.sql.files.maxPartitionBytes"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for asked, most in (("128m", [32 << 20]), ("1m", [1 << 20])):
+            for name in names:
+                spark.conf.set(name, asked)
+            session.prepare(spark)
+            assert [int(spark.conf.get(name).removesuffix("b")) for name in names] == most
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
