@@ -36,10 +36,10 @@ def test_long_methods_are_split_so_that_java_compiles_them(spark):
 def test_tasks_read_what_their_memory_can_hold(spark):
     from gridcast import session
 
-    names = ["spark.sql.files.maxPartitionBytes"]
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
     before = {name: spark.conf.get(name) for name in names}
     try:
-        for asked, most in (("128m", [32 << 20]), ("1m", [1 << 20])):
+        for asked, most in (("128m", [32 << 20, 8 << 20]), ("1m", [1 << 20, 1 << 20])):
             for name in names:
                 spark.conf.set(name, asked)
             session.prepare(spark)
