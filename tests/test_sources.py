@@ -81,6 +81,12 @@ def test_archive_rows_from_responses(spark):
     assert (got[1].dni, got[1].dni10, got[1].is_live) == (5.0, None, True)
 
 
+def test_responses_are_read_once(spark):
+    rows = _payload_rows(spark, [("solar_live", 200, '[{"period_end":"2026-01-01T00:00:00Z","dni":5}]')])  # made up
+    plan = pl.solar_archive_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # the array, and its elements
+
+
 def test_approx_distinct_spots_within_five_percent(spark):
     folder = data_dir("sf0.01")
     solar = read_solar_archive(spark, f"{folder}/solar_feed.parquet")
