@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast import schemas
 from gridcast.functions import columns as fc
 from gridcast.functions.sun import with_solar_coordinates, with_sun_position
-from gridcast.operators.interpolate import fill_linear
+from gridcast.operators.interpolate import fill_linear, interpolate_steps
 from gridcast.operators.latest import latest_by
 from gridcast.operators.snap import nearest_by_distance
 from gridcast.plans import current as cur
@@ -356,6 +356,18 @@ def test_knots_outside_the_ticks_still_bracket_the_edges(spark):
     assert got[(100.0, 25)] == pytest.approx(150)
 
 
+def test_knots_make_the_steps_up_to_the_next_one(spark):
+    # Knots at 10 (twice, each with one of the values), 20 and 40; steps at 0, 8, ... 48.
+    knots = spark.createDataFrame(
+        [("r", 10, 1.0, None), ("r", 10, None, 5.0), ("r", 20, 3.0, None), ("r", 40, 7.0, 11.0)],
+        "k string, t long, a double, b double").withColumns({
+            "_s": F.lit(0).cast("long"), "_step": F.lit(8).cast("long"), "_n": F.lit(7).cast("long")})
+    got = sorted(interpolate_steps(knots, ["k"], "t", ["a", "b"]).collect())
+    assert [r.t for r in got] == [0, 8, 16, 24, 32, 40, 48]
+    assert [r.a for r in got] == pytest.approx([1, 1, 2.2, 3.8, 5.4, 7, 7])
+    assert [r.b for r in got] == pytest.approx([5, 5, 6.2, 7.8, 9.4, 11, 11])
+
+
 def test_periods_of_two_lengths_count_stations_once(spark):
     # Station 100 has two rows centred on minute 50, station 200 none: incomplete.
     rows = _current(spark, [(100, 0, {"dni": 1}), (200, 0, {"dni": 2}), (100, 50, {"dni": 3})])
