@@ -366,6 +366,8 @@ def regrid(current_solar: DataFrame, scaffold: DataFrame, params: DataFrame,
             "route_id", "distance_km", F.unix_micros("valid_time").alias("_t"),
             *[expr.alias(name) for name, (_, expr) in measures.items()],
         ), params, names)
+    if adjust_knots is not None:
+        knots = adjust_knots(knots)
     ticks = params.where("n_ticks > 0").select(
         "route_id", F.unix_micros("start_utc").alias("_s"),
         (F.col("step_minutes").cast("long") * 60_000_000).alias("_step"), F.col("n_ticks").alias("_n"))

@@ -368,6 +368,15 @@ def test_knots_make_the_steps_up_to_the_next_one(spark):
     assert [r.b for r in got] == pytest.approx([5, 5, 6.2, 7.8, 9.4, 11, 11])
 
 
+def test_regridding_uses_adjusted_knots(spark):
+    current = _current(spark, [(100, 0, {"dni": 100}), (100, 100, {"dni": 300})])
+    middle = lambda knots: knots.unionByName(knots.where("dni = 100").withColumns({
+        "_t": F.col("_t") + 50 * 60_000_000, "dni": F.lit(0.0)}))
+    out = grid.regrid(current, _scaffold(spark, [(100, 25), (100, 50)]), _params(spark, 0, 25, 5),
+                      measures={"dni": ("dni", F.col("dni"))}, adjust_knots=middle)
+    assert sorted(r.dni for r in out.collect()) == [0, 50]
+
+
 def test_periods_of_two_lengths_count_stations_once(spark):
     # Station 100 has two rows centred on minute 50, station 200 none: incomplete.
     rows = _current(spark, [(100, 0, {"dni": 1}), (200, 0, {"dni": 2}), (100, 50, {"dni": 3})])
